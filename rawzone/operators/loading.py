@@ -20,7 +20,7 @@ from rawzone.sources.workbooks import parse_workbook_rows
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-LOADED_COLUMNS = ["file_path", "raw_row_variant", "modification_time"]
+LOADED_COLUMNS = ["file_path", "raw_row_variant", "modification_time", "split_start", "row_seq"]
 
 
 def folder_of(landing_root: str, spec: FeedSpec) -> str:
@@ -52,7 +52,8 @@ def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None =
     mtimes = files.select("path", F.col("modificationTime").alias("modification_time"))
     rows = (parsed.where(F.col("readable") & F.col("row_number").isNotNull())
             .join(mtimes, "path")
-            .select(F.col("path").alias("file_path"), "raw_row_variant", "modification_time"))
+            .select(F.col("path").alias("file_path"), "raw_row_variant", "modification_time",
+                    F.lit(0).cast("bigint").alias("split_start"), F.col("row_number").cast("bigint").alias("row_seq")))
     bad = parsed.where(~F.col("readable")).select("path", "error")
     return rows, bad
 
@@ -100,11 +101,11 @@ def feed_rows(spark: SparkSession, spec: FeedSpec, landing_root: str, at: dt.dat
     """
     files = list_files(spark, folder_of(landing_root, spec)) if files is None else files
     rows, _ = load_files(spark, spec, files)
-    stamped = stamp(rows, at=at, keep=["modification_time"])
+    stamped = stamp(rows, at=at, keep=["modification_time", "split_start", "row_seq"])
     return stamped.select(
         F.lit(spec.folder_name).alias("feed"), *ENVELOPE_COLUMNS,
         relative_path(F.col("file_path"), landing_root).alias("path"),
-        "modification_time",
+        "modification_time", "split_start", "row_seq",
     )
 
 

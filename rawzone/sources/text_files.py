@@ -44,6 +44,9 @@ CSV_READ_OPTIONS = {
 
 BOM = "\ufeff"
 
+LOADED_DDL = ("file_path string, raw_row_variant string, modification_time timestamp, "
+              "split_start bigint, row_seq bigint")
+
 
 def parse_header_line(line: str) -> list[str]:
     """Split one CSV header line into raw field texts (byte-order mark removed)."""
@@ -125,6 +128,9 @@ def _with_file_columns(df: DataFrame, payload) -> DataFrame:
         F.col("_metadata.file_path").alias("file_path"),
         payload.alias("raw_row_variant"),
         F.col("_metadata.file_modification_time").alias("modification_time"),
+        # Row order inside a file: splits by offset, rows of one split in order.
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("row_seq"),
     )
 
 
@@ -143,7 +149,7 @@ def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None =
 
 def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], "file_path string, raw_row_variant string, modification_time timestamp")
+        return spark.createDataFrame([], LOADED_DDL)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
