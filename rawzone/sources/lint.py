@@ -1,0 +1,76 @@
+"""Record-level checks of text files that the native readers do not report.
+
+Spark's CSV reader pads short records and drops surplus fields silently, and
+its JSON reader turns a broken line into nulls.  To reconcile and quarantine
+such input we re-read each file's bytes in ``mapInArrow`` tasks and report
+per-record facts: the physical line a record starts on, its field count, and
+whether a JSON line is a complete object.  Output is one small row per record
+(never the whole file as one value).
+"""
+
+from __future__ import annotations
+
+import csv
+import io
+import json
+import re
+
+from pyspark.sql import DataFrame
+
+CSV_RECORD_SCHEMA = ("path string, kind string, line_number int, fields int, header_fields int, raw string, "
+                     "physical_lines bigint")
+JSON_LINE_SCHEMA = "path string, line_number int, complete boolean, raw string"
+
+_LINE_END = re.compile(r"\r\n|\n")
+
+
+def csv_records(path: str, content: bytes):
+    """Header and data records of one CSV file with their start line and field count.
+
+    Yields one ``kind='file'`` row carrying the count of non-blank physical
+    lines after the header, then one ``kind='record'`` row per data record.
+    """
+    text = (content or b"").decode("utf-8", errors="replace")
+    if text.startswith("\ufeff"):
+        text = text[1:]
+    lines = _LINE_END.split(text)
+    if lines and lines[-1] == "":
+        lines.pop()
+    physical = sum(1 for ln in lines[1:] if ln.strip() != "")
+    yield {"path": path, "kind": "file", "physical_lines": physical}
+    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True)
+    header_fields = None
+    start = 1
+    for rec in reader:
+        end = reader.line_num
+        if rec:
+            if header_fields is None:
+                header_fields = len(rec)
+            else:
+                raw = "\n".join(lines[start - 1:end]) if end <= len(lines) else "\n".join(lines[start - 1:])
+                yield {"path": path, "kind": "record", "line_number": start, "fields": len(rec),
+                       "header_fields": header_fields, "raw": raw}
+        start = end + 1
+
+
+def json_lines(path: str, content: bytes):
+    """Every non-blank line of a JSON Lines file and whether it is a complete object."""
+    text = (content or b"").decode("utf-8", errors="replace")
+    for i, line in enumerate(_LINE_END.split(text), start=1):
+        if line.strip() == "":
+            continue
+        try:
+            ok = isinstance(json.loads(line), dict)
+        except ValueError:
+            ok = False
+        yield {"path": path, "line_number": i, "complete": ok, "raw": line}
+
+
+def lint_csv(files: DataFrame) -> DataFrame:
+    from rawzone.sources.workbooks import _arrow_mapper
+    return files.select("path", "content").mapInArrow(_arrow_mapper(csv_records, CSV_RECORD_SCHEMA), CSV_RECORD_SCHEMA)
+
+
+def lint_json(files: DataFrame) -> DataFrame:
+    from rawzone.sources.workbooks import _arrow_mapper
+    return files.select("path", "content").mapInArrow(_arrow_mapper(json_lines, JSON_LINE_SCHEMA), JSON_LINE_SCHEMA)
