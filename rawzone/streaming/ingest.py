@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
-from rawzone.functions.paths import escape_glob
+from rawzone.functions.paths import escape_glob, relative_path
 from rawzone.operators.loading import BINARY_FILE_SCHEMA, folder_of, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
 
@@ -51,9 +51,23 @@ def quarantine_location(table_root: str, spec: FeedSpec) -> str:
     return f"{table_root.rstrip('/')}/{spec.database}/{spec.table}__quarantine"
 
 
+def _table_location(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return rows[0]["data_type"] if rows else None
+
+
 def register_table(spark: SparkSession, spec: FeedSpec, location: str) -> None:
-    """Create the feed's database and its bronze table over ``location``."""
+    """Create the feed's database and its bronze table over ``location``.
+
+    The table is external: if the name already points elsewhere, the entry is
+    replaced (the old files stay where they are).
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
+    name = f"`{spec.database}`.`{spec.table}`"
+    if spark.catalog.tableExists(spec.table, spec.database):
+        current = _table_location(spark, name) or ""
+        if current.rstrip("/").replace("file:", "") != location.rstrip("/").replace("file:", ""):
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS `{spec.database}`.`{spec.table}` ({ENVELOPE_DDL}, batch_id BIGINT) "
         f"USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'"
@@ -79,15 +93,25 @@ def file_stream(spark: SparkSession, folder: str, with_content: bool, max_files_
     return stream.select(*cols)
 
 
+def files_location(table_root: str, spec: FeedSpec) -> str:
+    """Log of the files each batch loaded (path, modification time, batch)."""
+    return f"{table_root.rstrip('/')}/{spec.database}/{spec.table}__files"
+
+
 def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_root: str, checkpoint: str, *,
                 max_files_per_trigger: int = 1000, stamp_per: str = "run", register: bool = True,
-                fail_after_write_of_batch: int | None = None) -> IngestResult:
+                fail_after_write_of_batch: int | None = None, skip_paths: DataFrame | None = None,
+                on_batch=None) -> IngestResult:
     """Run one feed until its folder is drained (``availableNow``) and report what was added.
 
     ``stamp_per='run'`` gives every row of this run one ``extracted_at``;
     ``'batch'`` gives each micro-batch its own processing time.
     ``fail_after_write_of_batch`` stops the run right after that batch's rows
     are written and before the batch is committed (for recovery drills).
+    ``skip_paths`` (a DataFrame with a ``path`` column of paths below the
+    landing root) names files that must not be loaded, e.g. ones already
+    present from an archive.  ``on_batch(batch_id, rows, quarantined, files)``
+    is called after each batch is written, for running reports.
     """
     location = table_location(table_root, spec)
     qlocation = quarantine_location(table_root, spec)
@@ -97,6 +121,11 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     run_at = dt.datetime.now() if stamp_per == "run" else None
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if skip_paths is not None:
+            rel = relative_path(F.col("path"), landing_root)
+            batch = (batch.withColumn("_rel", rel)
+                     .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
+                     .drop("_rel"))
         paths = [r["path"] for r in batch.select("path").collect()] if spec.file_format != "workbook" else None
         rows, bad = load_files(spark, spec, batch, paths=paths)
         out = stamp(rows, at=run_at).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -104,9 +133,13 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
         out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
         if spec.file_format != "csv" and spec.file_format != "json":
             bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{qlocation}/batch_id={batch_id}")
+        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").parquet(f"{files_location(table_root, spec)}/batch_id={batch_id}"))
         written = spark.read.parquet(target).count()
         result.rows += written
         result.batches.append(batch_id)
+        if on_batch is not None:
+            on_batch(batch_id, spark.read.parquet(target), bad, batch)
         if fail_after_write_of_batch is not None and batch_id == fail_after_write_of_batch:
             raise RuntimeError(f"stopping after writing batch {batch_id} (recovery drill)")
 
