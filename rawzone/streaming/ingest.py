@@ -64,7 +64,7 @@ def register_table(spark: SparkSession, spec: FeedSpec, location: str) -> None:
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
     name = f"`{spec.database}`.`{spec.table}`"
-    if spark.catalog.tableExists(spec.table, spec.database):
+    if spark.catalog.tableExists(f"{spec.database}.{spec.table}"):
         current = _table_location(spark, name) or ""
         if current.rstrip("/").replace("file:", "") != location.rstrip("/").replace("file:", ""):
             spark.sql(f"DROP TABLE {name}")
