@@ -176,3 +176,40 @@ def load_jsonl_files(spark: SparkSession, paths: list[str], keys: list[str] | No
     df = spark.read.schema(all_text_schema(keys)).option("mode", "PERMISSIVE").json(_read_paths(paths))
     payload = pack_row_json(keys) if keys else F.lit("{}")
     return _with_file_columns(df, payload)
+
+
+def scan_csv_declared(spark: SparkSession, paths: list[str], declared: list[str],
+                      options: dict | None = None) -> DataFrame:
+    """CSV files read under a declared all-text schema, fields bound by header name.
+
+    Each declared column takes the field under the header of the same name,
+    ignoring case (the first such header); a column the file lacks is null and
+    extra file columns are dropped.  Values are never converted.  Adds
+    ``file_path`` (URI).
+    """
+    parts = []
+    for names, group_paths in csv_layout_groups(spark, paths).items():
+        by_lower: dict[str, str] = {}
+        for n in names:
+            by_lower.setdefault(n.lower(), n)
+        df = read_csv_layout(spark, group_paths, names, options)
+        cols = [(F.col(f"`{by_lower[d.lower()]}`") if d.lower() in by_lower else F.lit(None).cast("string")).alias(d)
+                for d in declared]
+        parts.append(df.select(*cols, F.col("_metadata.file_path").alias("file_path")))
+    if not parts:
+        return spark.createDataFrame([], all_text_schema(declared).add("file_path", T.StringType()))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def scan_jsonl_declared(spark: SparkSession, paths: list[str], declared: list[str]) -> DataFrame:
+    """JSON Lines under a declared all-text schema; keys match exactly, no inference.
+
+    Strings are decoded; numbers, booleans and nested objects keep their source
+    text; a line that is not a complete object reads as all nulls.  Adds
+    ``file_path`` (URI).
+    """
+    df = spark.read.schema(all_text_schema(declared)).option("mode", "PERMISSIVE").json(_read_paths(paths))
+    return df.select(*[F.col(f"`{d}`") for d in declared], F.col("_metadata.file_path").alias("file_path"))

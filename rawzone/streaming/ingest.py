@@ -111,7 +111,9 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     ``skip_paths`` (a DataFrame with a ``path`` column of paths below the
     landing root) names files that must not be loaded, e.g. ones already
     present from an archive.  ``on_batch(batch_id, rows, quarantined, files)``
-    is called after each batch is written, for running reports.
+    is called after each batch is written, for running reports; ``rows`` holds
+    the envelope plus ``modification_time`` and the row-order columns, and is
+    cached for the duration of the call.
     """
     location = table_location(table_root, spec)
     qlocation = quarantine_location(table_root, spec)
@@ -128,7 +130,9 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
                      .drop("_rel"))
         paths = [r["path"] for r in batch.select("path").collect()] if spec.file_format != "workbook" else None
         rows, bad = load_files(spark, spec, batch, paths=paths)
-        out = stamp(rows, at=run_at).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq"])
+        if on_batch is not None:
+            out = out.persist()
         target = f"{location}/batch_id={batch_id}"
         out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
         if spec.file_format != "csv" and spec.file_format != "json":
@@ -139,7 +143,8 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
         result.rows += written
         result.batches.append(batch_id)
         if on_batch is not None:
-            on_batch(batch_id, spark.read.parquet(target), bad, batch)
+            on_batch(batch_id, out, bad, batch)
+            out.unpersist()
         if fail_after_write_of_batch is not None and batch_id == fail_after_write_of_batch:
             raise RuntimeError(f"stopping after writing batch {batch_id} (recovery drill)")
 

@@ -97,3 +97,35 @@ def append_stream(stream: DataFrame, table: str, location: str, checkpoint: str)
              .option("checkpointLocation", checkpoint).option("path", location)
              .trigger(availableNow=True).toTable(table))
     query.awaitTermination()
+
+
+def _latest_version(spark: SparkSession, location: str) -> int | None:
+    try:
+        v = spark.read.parquet(location).agg(F.max("version")).first()[0]
+    except Exception:  # no version written yet
+        return None
+    return v
+
+
+def merge_snapshot(spark: SparkSession, location: str, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Merge ``updates`` into a versioned table: rows of every key in ``updates`` are replaced.
+
+    The merged table is written as a new ``version=<n>`` folder, so readers of
+    the previous version are never disturbed; returns the new version.
+    """
+    current = _latest_version(spark, location)
+    if current is None:
+        merged = updates
+        new = 0
+    else:
+        base = spark.read.parquet(f"{location}/version={current}")
+        merged = base.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates.select(*base.columns))
+        new = current + 1
+    merged.write.mode("errorifexists").parquet(f"{location}/version={new}")
+    return spark.read.parquet(f"{location}/version={new}")
+
+
+def save_table(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
+    """Write a report as a Parquet table (a fresh folder) and read it back."""
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
