@@ -8,6 +8,8 @@ folder had nothing new).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rawzone.plans.feeds import FeedSpec
@@ -21,16 +23,25 @@ def checkpoint_of(checkpoint_root: str, spec: FeedSpec) -> str:
 
 
 def run_feeds(spark: SparkSession, specs: list[FeedSpec], landing_root: str, table_root: str,
-              checkpoint_root: str, **ingest_options) -> DataFrame:
-    """Load each feed's new files into its table; one report row per feed."""
-    report = []
-    for spec in specs:
+              checkpoint_root: str, parallel: int = 4, **ingest_options) -> DataFrame:
+    """Load each feed's new files into its table; one report row per feed.
+
+    Up to ``parallel`` feeds run at once (each is its own streaming query), so
+    small feeds do not leave the cluster idle while a large one runs.
+    """
+    for db in sorted({s.database for s in specs}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{db}`")
+
+    def run(spec: FeedSpec):
         try:
             res = ingest_feed(spark, spec, landing_root, table_root, checkpoint_of(checkpoint_root, spec),
                               **ingest_options)
-            report.append((spec.feed, spec.domain, spec.target_table, res.rows, None))
+            return (spec.feed, spec.domain, spec.target_table, res.rows, None)
         except Exception as exc:  # a failing feed must not stop the others
-            report.append((spec.feed, spec.domain, spec.target_table, None, f"{type(exc).__name__}: {exc}"[:1000]))
+            return (spec.feed, spec.domain, spec.target_table, None, f"{type(exc).__name__}: {exc}"[:1000])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+        report = list(pool.map(run, specs))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

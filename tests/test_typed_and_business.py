@@ -67,3 +67,23 @@ def test_sample_is_bounded_reproducible_and_real(spark):
     assert all(r["raw_row_variant"] in all_payloads for r in s1)
     small = sample_rows_per_file(rows.where("row_seq < 3"), k=5, seed=3).count()
     assert small == 3
+
+
+def test_resubmission_audit_counts_archive_and_earlier_files(spark):
+    from rawzone.operators.profiling import resubmission_audit
+
+    def row(path, minute, h):
+        return ("claims", path, dt.datetime(2024, 1, 1, 0, minute), h)
+    rows = spark.createDataFrame([
+        row("/landing/d/claims/a", 0, "h1"), row("/landing/d/claims/a", 0, "h1"), row("/landing/d/claims/a", 0, "h2"),
+        row("/landing/d/claims/b", 5, "h1"), row("/landing/d/claims/b", 5, "h2"),
+        row("/landing/d/claims/c", 9, "h3"),
+    ], "feed string, path string, modification_time timestamp, source_row_hash string")
+    archive = spark.createDataFrame([("/landing/d/claims/old", "h3"), ("/landing/d/policy/x", "h2")],
+                                    "file_path string, source_row_hash string")
+    files = spark.createDataFrame([(p,) for p in ["/landing/d/claims/a", "/landing/d/claims/b", "/landing/d/claims/c",
+                                                  "/landing/d/claims/empty"]], "path string")
+    out = {r["path"]: (r["rows"], r["in_archive"], r["in_earlier_file"], r["resent"])
+           for r in resubmission_audit(rows, archive, files).collect()}
+    assert out == {"/landing/d/claims/a": (3, 0, 0, False), "/landing/d/claims/b": (2, 0, 2, True),
+                   "/landing/d/claims/c": (1, 1, 0, True), "/landing/d/claims/empty": (0, 0, 0, False)}
