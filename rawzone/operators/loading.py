@@ -38,9 +38,10 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             .load(escape_glob(folder)))
 
 
-def load_text_files(spark: SparkSession, spec: FeedSpec, paths: list[str]) -> DataFrame:
+def load_text_files(spark: SparkSession, spec: FeedSpec, paths: list[str],
+                    sizes: dict[str, int] | None = None) -> DataFrame:
     if spec.file_format == "csv":
-        return load_csv_files(spark, paths)
+        return load_csv_files(spark, paths, sizes=sizes)
     if spec.file_format == "json":
         return load_jsonl_files(spark, paths)
     raise ValueError(f"not a text feed: {spec.feed}")
@@ -69,9 +70,11 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
     """
     empty_bad = spark.createDataFrame([], "path string, error string")
     if spec.is_text:
+        listed = files.select("path", "length").collect()
+        sizes = {r["path"]: r["length"] for r in listed}
         if paths is None:
-            paths = [r["path"] for r in files.select("path").collect()]
-        return load_text_files(spark, spec, paths), empty_bad
+            paths = [r["path"] for r in listed]
+        return load_text_files(spark, spec, paths, sizes), empty_bad
     if spec.is_workbook:
         return load_workbook_files(files, spec)
     if spec.file_format == "mixed":
@@ -79,7 +82,8 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
         if paths is None:
             paths = [r["path"] for r in files.select("path").collect()]
         csv_paths = [p for p in paths if p.lower().endswith(".csv")]
-        csv_rows = load_csv_files(spark, csv_paths) if csv_paths else None
+        sizes = {r["path"]: r["length"] for r in files.select("path", "length").collect()}
+        csv_rows = load_csv_files(spark, csv_paths, sizes=sizes) if csv_paths else None
         wb_rows, wb_bad = load_workbook_files(files.where(ext == "xlsx"), spec)
         other = files.where((ext != "xlsx") & (ext != "csv")).select("path", F.lit("unsupported extension").alias("error"))
         rows = wb_rows if csv_rows is None else wb_rows.unionByName(csv_rows)

@@ -1,0 +1,152 @@
+"""Reading very large CSV files in parallel even when quoted fields span lines.
+
+Spark reads a CSV file whose quoted values may hold newlines (``multiLine``)
+as one task, so one huge file would be parsed by one core.  For files above a
+size threshold we read them as text instead -- split across tasks like any
+text file -- and rebuild records:
+
+1. Per split (a file's byte range), the parity of its quote characters: a
+   cheap JVM aggregate, one row per split.  A running parity over a file's
+   splits tells whether each split starts inside a quoted field.
+2. One sequential pass per split (``mapInArrow``, vectorised with Arrow and
+   NumPy) marks each line's state -- inside quotes or not -- and where records
+   start.  Doubled quotes inside a field count twice, so parity is enough.
+3. Records on a single line (nearly all) are parsed where they are with
+   ``from_csv``; only lines of multi-line records are shuffled, grouped by the
+   record they belong to, re-joined with ``\\n`` and parsed.
+
+The first record of each file is its header and is dropped; empty lines
+outside quotes are not records.  Output matches the native reader's.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+LINE_STATE_SCHEMA = ("file_path string, split_start bigint, seq bigint, value string, start_inside int, "
+                     "state_before int, state_after int, record_split bigint, record_seq bigint, is_header boolean")
+
+# Splits whose start states are joined to the lines by broadcast; above this
+# many splits the join is a regular shuffle join.
+BROADCAST_SPLITS = 200_000
+
+
+def _quotes(col):
+    return F.length(col) - F.length(F.regexp_replace(col, '"', ""))
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return (spark.read.text(paths)
+            .select(F.col("_metadata.file_path").alias("file_path"),
+                    F.col("_metadata.file_block_start").alias("split_start"),
+                    F.col("_metadata.file_modification_time").alias("modification_time"),
+                    F.monotonically_increasing_id().alias("seq"), "value"))
+
+
+def split_start_states(lines: DataFrame) -> DataFrame:
+    """(file_path, split_start, start_inside): whether each split starts inside quotes."""
+    per_split = lines.groupBy("file_path", "split_start").agg((F.sum(_quotes(F.col("value"))) % 2).alias("parity"))
+    w = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    return per_split.select("file_path", "split_start",
+                            (F.coalesce(F.sum("parity").over(w), F.lit(0)) % 2).cast("int").alias("start_inside"))
+
+
+def _mark_lines(batches):
+    """Per line: quote state before/after it and the record it belongs to (within its split)."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    carry = None  # (file, split, state, record_seq, header_seen) across Arrow batches
+    for batch in batches:
+        files = batch.column("file_path").to_pylist()
+        splits = batch.column("split_start").to_numpy(zero_copy_only=False)
+        seqs = batch.column("seq").to_numpy(zero_copy_only=False)
+        values = batch.column("value")
+        starts_inside = batch.column("start_inside").to_numpy(zero_copy_only=False)
+        quotes = pc.count_substring(values, '"').fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        empty = pc.equal(pc.fill_null(values, ""), "").to_numpy(zero_copy_only=False)
+        n = len(files)
+        before = np.empty(n, dtype=np.int32)
+        after = np.empty(n, dtype=np.int32)
+        rec_split = np.empty(n, dtype=np.int64)
+        rec_seq = np.empty(n, dtype=np.int64)
+        rec_known = np.zeros(n, dtype=bool)
+        header = np.zeros(n, dtype=bool)
+        for i in range(n):
+            key = (files[i], int(splits[i]))
+            if carry is None or carry[0] != key:
+                carry = [key, int(starts_inside[i]), None, None, False]
+            state = carry[1]
+            before[i] = state
+            if state == 0 and not empty[i]:
+                carry[2], carry[3] = int(splits[i]), int(seqs[i])
+                if key[1] == 0 and not carry[4]:
+                    header[i] = True
+                    carry[4] = True
+            elif state == 0 and empty[i]:
+                carry[2] = carry[3] = None
+            if carry[3] is not None:
+                rec_split[i], rec_seq[i], rec_known[i] = carry[2], carry[3], True
+            state = (state + int(quotes[i])) % 2
+            after[i] = state
+            carry[1] = state
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("file_path"), batch.column("split_start"), batch.column("seq"), values,
+             batch.column("start_inside"), pa.array(before), pa.array(after),
+             pa.array(rec_split, mask=~rec_known), pa.array(rec_seq, mask=~rec_known), pa.array(header)],
+            schema=_state_schema())
+
+
+def _state_schema():
+    import pyarrow as pa
+    return pa.schema([("file_path", pa.string()), ("split_start", pa.int64()), ("seq", pa.int64()),
+                      ("value", pa.string()), ("start_inside", pa.int32()), ("state_before", pa.int32()),
+                      ("state_after", pa.int32()), ("record_split", pa.int64()), ("record_seq", pa.int64()),
+                      ("is_header", pa.bool_())])
+
+
+def read_csv_records(spark: SparkSession, paths: list[str], schema_ddl: str, options: dict) -> DataFrame:
+    """Parsed records of large CSV files sharing one header: ``rec`` (struct), file columns, order."""
+    lines = _lines(spark, paths)
+    states = split_start_states(lines)
+    n_splits = states.count()
+    joined = lines.join(F.broadcast(states) if n_splits <= BROADCAST_SPLITS else states, ["file_path", "split_start"])
+    if n_splits > BROADCAST_SPLITS:
+        joined = joined.repartition("file_path", "split_start").sortWithinPartitions("file_path", "split_start", "seq")
+    mtimes = lines.select("file_path", "modification_time").distinct()
+    marked = joined.select("file_path", "split_start", "seq", "value", "start_inside").mapInArrow(
+        _mark_lines, LINE_STATE_SCHEMA)
+    marked = marked.where(~F.col("is_header"))
+    opts = {k: v for k, v in options.items() if k not in ("header", "multiLine", "encoding")}
+
+    single = (marked.where((F.col("state_before") == 0) & (F.col("state_after") == 0) & (F.col("value") != ""))
+              .select("file_path", F.col("split_start"), F.col("seq").alias("row_seq"), F.col("value").alias("record")))
+
+    multi_lines = marked.where(~((F.col("state_before") == 0) & (F.col("state_after") == 0)))
+    # Lines at the head of a split that continue a record begun in an earlier split.
+    # The latest record start of each split (ordered by split, then line), carried
+    # forward over every later split -- including splits wholly inside one record.
+    last_open = (multi_lines.where(F.col("record_seq").isNotNull())
+                 .groupBy("file_path", "split_start")
+                 .agg(F.max(F.struct("record_split", "record_seq")).alias("last")))
+    w = Window.partitionBy("file_path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (states.select("file_path", "split_start").join(last_open, ["file_path", "split_start"], "left")
+               .select("file_path", "split_start", F.max("last").over(w).alias("prev")))
+    heads = (multi_lines.where(F.col("record_seq").isNull())
+             .join(carried, ["file_path", "split_start"], "left")
+             .select("file_path", "split_start", "seq", "value",
+                     F.col("prev.record_split").alias("record_split"), F.col("prev.record_seq").alias("record_seq")))
+    tails = multi_lines.where(F.col("record_seq").isNotNull()).select(
+        "file_path", "split_start", "seq", "value", "record_split", "record_seq")
+    grouped = (heads.unionByName(tails).where(F.col("record_seq").isNotNull())
+               .groupBy("file_path", "record_split", "record_seq")
+               .agg(F.array_sort(F.collect_list(F.struct("split_start", "seq", "value"))).alias("parts")))
+    multi = grouped.select("file_path", F.col("record_split").alias("split_start"), F.col("record_seq").alias("row_seq"),
+                           F.array_join(F.transform("parts", lambda p: p["value"]), "\n").alias("record"))
+
+    records = single.unionByName(multi)
+    return (records.join(F.broadcast(mtimes) if n_splits <= BROADCAST_SPLITS else mtimes, "file_path")
+            .select("file_path", "modification_time", "split_start", "row_seq",
+                    F.from_csv("record", schema_ddl, opts).alias("rec")))

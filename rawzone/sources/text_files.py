@@ -134,19 +134,44 @@ def _with_file_columns(df: DataFrame, payload) -> DataFrame:
     )
 
 
-def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None = None) -> DataFrame:
+# Files larger than this are read with the splittable reader of
+# rawzone.sources.split_csv instead of one task per file.
+LARGE_CSV_BYTES = 256 * 1024 * 1024
+
+
+def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None = None,
+                   sizes: dict[str, int] | None = None, large_bytes: int = LARGE_CSV_BYTES) -> DataFrame:
     """Compact payloads of every data record of the given CSV files.
 
     Columns: ``file_path`` (percent-encoded URI), ``raw_row_variant``,
-    ``modification_time``.  Files without a header line give no rows.
+    ``modification_time`` and the row-order columns.  Files without a header
+    line give no rows.  ``sizes`` (plain path -> bytes, e.g. from the file
+    listing) routes files of ``large_bytes`` or more to the splittable reader.
     """
-    parts = [
-        _with_file_columns(read_csv_layout(spark, group_paths, names, options), pack_row_json(names))
-        for names, group_paths in csv_layout_groups(spark, paths).items()
-    ]
+    plain_sizes = {uri_to_plain(k): v for k, v in (sizes or {}).items()}
+    parts = []
+    for names, group_paths in csv_layout_groups(spark, paths).items():
+        big = [p for p in group_paths if plain_sizes.get(uri_to_plain(p), 0) >= large_bytes]
+        small = [p for p in group_paths if p not in set(big)]
+        if small:
+            parts.append(_with_file_columns(read_csv_layout(spark, small, names, options), pack_row_json(names)))
+        if big:
+            parts.append(load_large_csv(spark, big, names, options))
     return _union_all(spark, parts)
 
 
+def load_large_csv(spark: SparkSession, paths: list[str], names, options: dict | None = None) -> DataFrame:
+    """Large files of one layout through the splittable reader, packed like the native path."""
+    from rawzone.sources.split_csv import read_csv_records
+
+    opts = dict(CSV_READ_OPTIONS)
+    opts.update(options or {})
+    ddl = ", ".join(f"`{n.replace('`', '``')}` STRING" for n in names)
+    recs = read_csv_records(spark, [escape_glob(p) for p in paths], ddl, opts)
+    payload = F.to_json(F.struct(*[F.col("rec").getField(n).alias(n) for n in sorted(names)]))
+    return recs.select("file_path", payload.alias("raw_row_variant"), "modification_time", "split_start", "row_seq")
+
+
 def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], LOADED_DDL)

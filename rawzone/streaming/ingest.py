@@ -128,8 +128,7 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
             batch = (batch.withColumn("_rel", rel)
                      .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
                      .drop("_rel"))
-        paths = [r["path"] for r in batch.select("path").collect()] if spec.file_format != "workbook" else None
-        rows, bad = load_files(spark, spec, batch, paths=paths)
+        rows, bad = load_files(spark, spec, batch)
         out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq"])
         if on_batch is not None:
             out = out.persist()

@@ -1,0 +1,82 @@
+import collections
+import os
+
+from rawzone.functions.paths import uri_to_plain
+from rawzone.sources.text_files import load_csv_files
+from tests.helpers import csv_payloads, write_file
+
+# Made-up statement rows with quoted commas, doubled quotes, fields spanning
+# several lines (some longer than a split), blank lines and ragged rows.
+def _content(seed: int) -> bytes:
+    lines = ["id,note,amt"]
+    for i in range(60):
+        if i % 7 == 0:
+            note = '"line one\nline two, with comma\n\nline four ""quoted"""'
+        elif i % 11 == 0:
+            note = '"' + "\n".join(f"part {k}" for k in range(30)) + '"'
+        elif i % 5 == 0:
+            note = ""
+        else:
+            note = f"plain {seed}-{i}"
+        lines.append(f"{seed}{i},{note},{i}.50")
+        if i % 13 == 0:
+            lines.append("")
+        if i % 17 == 0:
+            lines.append(f"short{i}")
+    return ("\r\n" if seed % 2 else "\n").join(lines).encode()
+
+
+def test_splittable_reader_matches_per_file_reader(spark, workdir):
+    paths = []
+    expected = collections.Counter()
+    for seed in range(3):
+        data = _content(seed)
+        path = write_file(workdir, f"in/f{seed}.csv", data)
+        paths.append(path)
+        for p in csv_payloads(data):
+            expected[(path, p)] += 1
+    old_max = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    old_open = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        sizes = {p: os.path.getsize(p) for p in paths}
+        big = load_csv_files(spark, paths, sizes=sizes, large_bytes=0)
+        rows = big.collect()
+        splits = {(r["file_path"], r["split_start"]) for r in rows}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old_max)
+        spark.conf.set("spark.sql.files.openCostInBytes", old_open)
+    assert len(splits) > 10
+    got = collections.Counter((uri_to_plain(r["file_path"]), r["raw_row_variant"]) for r in rows)
+    assert got == expected
+    native = collections.Counter((uri_to_plain(r["file_path"]), r["raw_row_variant"])
+                                 for r in load_csv_files(spark, paths).collect())
+    assert native == expected
+    ordered = sorted(rows, key=lambda r: (r["file_path"], r["split_start"], r["row_seq"]))
+    first = [r["raw_row_variant"] for r in ordered if r["file_path"].endswith("f0.csv")][:2]
+    assert first == csv_payloads(_content(0))[:2]
+
+
+def test_feed_routes_large_files_to_splittable_reader(spark, workdir, monkeypatch):
+    from rawzone.operators.loading import feed_rows
+    from rawzone.plans.feeds import FeedSpec
+    from rawzone.sources import text_files
+
+    spec = FeedSpec("feed_t", "t", "/landing/t/stmts", "csv", None, "compact", "t.stmts")
+    data = _content(4)
+    write_file(workdir, "landing/t/stmts/big.csv", data)
+    write_file(workdir, "landing/t/stmts/small.csv", b"id,amt\n1,2\n")
+    calls = []
+    real = text_files.load_large_csv
+
+    def spy(spark_, paths, names, options=None):
+        calls.append([os.path.basename(p) for p in paths])
+        return real(spark_, paths, names, options)
+
+    monkeypatch.setattr(text_files, "load_large_csv", spy)
+    monkeypatch.setattr(text_files, "LARGE_CSV_BYTES", 1000)
+    monkeypatch.setattr(text_files.load_csv_files, "__defaults__", (None, None, 1000))
+    rows = feed_rows(spark, spec, workdir).collect()
+    assert calls == [["big.csv"]]
+    assert sorted(r["raw_row_variant"] for r in rows) == sorted(csv_payloads(data) + ['{"amt":"2","id":"1"}'])
