@@ -47,9 +47,18 @@ def load_text_files(spark: SparkSession, spec: FeedSpec, paths: list[str],
     raise ValueError(f"not a text feed: {spec.feed}")
 
 
-def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """Workbook rows and unreadable files from a binary file DataFrame."""
+def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None = None,
+                        cached: list | None = None) -> tuple[DataFrame, DataFrame]:
+    """Workbook rows and unreadable files from a binary file DataFrame.
+
+    Both come from one parse; when ``cached`` is given the parse is persisted
+    (and appended to it) so rows and quarantine do not parse files twice --
+    the caller unpersists.
+    """
     parsed = parse_workbook_rows(files, spec.header_rule or "null", dialect or spec.payload_dialect)
+    if cached is not None:
+        parsed = parsed.persist()
+        cached.append(parsed)
     mtimes = files.select("path", F.col("modificationTime").alias("modification_time"))
     rows = (parsed.where(F.col("readable") & F.col("row_number").isNotNull())
             .join(mtimes, "path")
@@ -60,13 +69,14 @@ def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None =
 
 
 def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: list[str] | None = None,
-               csv_dialect_for_mixed: str = "compact") -> tuple[DataFrame, DataFrame]:
+               cached: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Loaded rows (``file_path``, ``raw_row_variant``, ``modification_time``) and
     quarantined files (``path``, ``error``) for the given binary file listing.
 
     ``paths`` is the listing's paths when the caller already holds them (a
     micro-batch); otherwise they are collected from ``files`` -- file paths
-    only, never contents.
+    only, never contents.  ``cached`` collects DataFrames persisted for the
+    caller to unpersist.
     """
     empty_bad = spark.createDataFrame([], "path string, error string")
     if spec.is_text:
@@ -76,7 +86,7 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
             paths = [r["path"] for r in listed]
         return load_text_files(spark, spec, paths, sizes), empty_bad
     if spec.is_workbook:
-        return load_workbook_files(files, spec)
+        return load_workbook_files(files, spec, cached=cached)
     if spec.file_format == "mixed":
         ext = extension(F.col("path"))
         if paths is None:
@@ -84,7 +94,7 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
         csv_paths = [p for p in paths if p.lower().endswith(".csv")]
         sizes = {r["path"]: r["length"] for r in files.select("path", "length").collect()}
         csv_rows = load_csv_files(spark, csv_paths, sizes=sizes) if csv_paths else None
-        wb_rows, wb_bad = load_workbook_files(files.where(ext == "xlsx"), spec)
+        wb_rows, wb_bad = load_workbook_files(files.where(ext == "xlsx"), spec, cached=cached)
         other = files.where((ext != "xlsx") & (ext != "csv")).select("path", F.lit("unsupported extension").alias("error"))
         rows = wb_rows if csv_rows is None else wb_rows.unionByName(csv_rows)
         return rows, wb_bad.unionByName(other)

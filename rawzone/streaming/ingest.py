@@ -128,7 +128,8 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
             batch = (batch.withColumn("_rel", rel)
                      .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
                      .drop("_rel"))
-        rows, bad = load_files(spark, spec, batch)
+        cached: list = []
+        rows, bad = load_files(spark, spec, batch, cached=cached)
         out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq"])
         if on_batch is not None:
             out = out.persist()
@@ -144,6 +145,8 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
         if on_batch is not None:
             on_batch(batch_id, out, bad, batch)
             out.unpersist()
+        for df in cached:
+            df.unpersist()
         if fail_after_write_of_batch is not None and batch_id == fail_after_write_of_batch:
             raise RuntimeError(f"stopping after writing batch {batch_id} (recovery drill)")
 
