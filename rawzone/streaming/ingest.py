@@ -32,6 +32,9 @@ from rawzone.plans.feeds import FeedSpec
 # has seen; bronze must load late files too, so make it effectively unbounded.
 MAX_FILE_AGE = "36500d"
 
+# Load ids of one micro-batch are batch_id * LOADS_PER_BATCH + k.
+LOADS_PER_BATCH = 100_000
+
 
 @dataclass
 class IngestResult:
@@ -101,7 +104,7 @@ def files_location(table_root: str, spec: FeedSpec) -> str:
 def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_root: str, checkpoint: str, *,
                 max_files_per_trigger: int = 1000, stamp_per: str = "run", register: bool = True,
                 fail_after_write_of_batch: int | None = None, skip_paths: DataFrame | None = None,
-                on_batch=None) -> IngestResult:
+                on_batch=None, files_per_load: int | None = None) -> IngestResult:
     """Run one feed until its folder is drained (``availableNow``) and report what was added.
 
     ``stamp_per='run'`` gives every row of this run one ``extracted_at``;
@@ -113,7 +116,10 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     present from an archive.  ``on_batch(batch_id, rows, quarantined, files)``
     is called after each batch is written, for running reports; ``rows`` holds
     the envelope plus ``modification_time`` and the row-order columns, and is
-    cached for the duration of the call.
+    cached for the duration of the call.  ``files_per_load`` splits each
+    micro-batch into loads of that many files, taken strictly in
+    (modification time, path) order -- Spark's file source orders by time
+    only -- each written (and, with ``stamp_per='batch'``, stamped) on its own.
     """
     location = table_location(table_root, spec)
     qlocation = quarantine_location(table_root, spec)
@@ -122,31 +128,45 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     result = IngestResult(feed=spec.feed, table=spec.target_table)
     run_at = dt.datetime.now() if stamp_per == "run" else None
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if skip_paths is not None:
-            rel = relative_path(F.col("path"), landing_root)
-            batch = (batch.withColumn("_rel", rel)
-                     .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
-                     .drop("_rel"))
+    def write_load(batch: DataFrame, load_id: int) -> None:
         cached: list = []
         rows, bad = load_files(spark, spec, batch, cached=cached)
         out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq"])
         if on_batch is not None:
             out = out.persist()
-        target = f"{location}/batch_id={batch_id}"
+        target = f"{location}/batch_id={load_id}"
         out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
         if spec.file_format != "csv" and spec.file_format != "json":
-            bad.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{qlocation}/batch_id={batch_id}")
-        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{files_location(table_root, spec)}/batch_id={batch_id}"))
+            bad.withColumn("batch_id", F.lit(load_id)).write.mode("overwrite").parquet(f"{qlocation}/batch_id={load_id}")
+        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(load_id))
+         .write.mode("overwrite").parquet(f"{files_location(table_root, spec)}/batch_id={load_id}"))
         written = spark.read.parquet(target).count()
         result.rows += written
-        result.batches.append(batch_id)
+        result.batches.append(load_id)
         if on_batch is not None:
-            on_batch(batch_id, out, bad, batch)
+            on_batch(load_id, out, bad, batch)
             out.unpersist()
         for df in cached:
             df.unpersist()
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        if skip_paths is not None:
+            rel = relative_path(F.col("path"), landing_root)
+            batch = (batch.withColumn("_rel", rel)
+                     .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
+                     .drop("_rel"))
+        if files_per_load is None:
+            write_load(batch, batch_id)
+        else:
+            # Load the micro-batch's files in (modification time, path) order, a
+            # few at a time; each load gets its own id derived from the batch id,
+            # so a replayed batch rewrites exactly the same loads.
+            listed = sorted((r["modificationTime"], r["path"]) for r in batch.select("modificationTime", "path").collect())
+            chunks = [listed[i:i + files_per_load] for i in range(0, len(listed), files_per_load)]
+            if len(chunks) >= LOADS_PER_BATCH:
+                raise ValueError(f"{len(chunks)} loads exceed {LOADS_PER_BATCH} per micro-batch")
+            for k, chunk in enumerate(chunks):
+                write_load(batch.where(F.col("path").isin([p for _, p in chunk])), batch_id * LOADS_PER_BATCH + k)
         if fail_after_write_of_batch is not None and batch_id == fail_after_write_of_batch:
             raise RuntimeError(f"stopping after writing batch {batch_id} (recovery drill)")
 

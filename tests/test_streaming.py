@@ -105,3 +105,18 @@ def test_snapshot_merge_replaces_keys(spark, workdir):
     b = spark.createDataFrame([("P1", 1, "C")], "policy string, seq int, status string")
     out = merge_snapshot(spark, loc, b, ["policy"])
     assert sorted((r["policy"], r["seq"], r["status"]) for r in out.collect()) == [("P1", 1, "C"), ("P2", 1, "A")]
+
+
+def test_ordered_loads_break_time_ties_by_path_and_stamp_each_load(spark, workdir):
+    from rawzone.streaming.stamps import batch_stamp_report
+    base = os.path.join(workdir, "landing/testing/statements")
+    for name, mtime in [("c.csv", 1_700_000_000), ("a.csv", 1_700_000_000), ("b.csv", 1_600_000_000), ("_x.csv", 1)]:
+        write_file(base, name, f"id\n{name}\n".encode(), mtime=mtime)
+    tables = f"{workdir}/tables"
+    ingest_feed(spark, CSV, workdir, tables, f"{workdir}/ckpt", stamp_per="batch", files_per_load=1)
+    report = batch_stamp_report(spark.read.parquet(table_location(tables, CSV)), workdir).orderBy("batch_order").collect()
+    assert [os.path.basename(r["path"]) for r in report] == ["b.csv", "a.csv", "c.csv"]
+    assert all(r["stamps"] == 1 and r["stamp_not_null"] for r in report)
+    stamps = (spark.read.parquet(table_location(tables, CSV)).groupBy("batch_id").agg(F.max("extracted_at").alias("t"))
+              .orderBy("batch_id").collect())
+    assert [r["t"] for r in stamps] == sorted(r["t"] for r in stamps)
