@@ -29,24 +29,41 @@ def to_uri(path: str) -> str:
     return "file:" + quote(path, safe="/~!$&'()*+,;=:@-._")
 
 
+def strip_scheme(path: str) -> str:
+    """A plain path without a ``file:`` scheme; nothing is decoded."""
+    p = path[5:] if path.startswith("file:") else path
+    while p.startswith("//"):
+        p = p[1:]
+    return p
+
+
 def uri_to_plain(uri: str) -> str:
-    """``file:/x/a%20b.csv`` -> ``/x/a b.csv``."""
+    """A percent-encoded URI to a plain path: ``file:/x/a%20b.csv`` -> ``/x/a b.csv``."""
     p = uri[5:] if uri.startswith("file:") else uri
     while p.startswith("//"):
         p = p[1:]
     return unquote(p)
 
 
+def strip_scheme_col(col: Column) -> Column:
+    """Column version of :func:`strip_scheme`."""
+    return F.regexp_replace(col, r"^file:(//)?", "")
+
+
 def plain_path(col: Column) -> Column:
     """Column version of :func:`uri_to_plain` (handles ``file:`` and ``%xx``)."""
     no_scheme = F.regexp_replace(col, r"^file:(//)?", "")
     return F.url_decode(F.regexp_replace(no_scheme, r"\+", "%2B"))
 
 
-def relative_path(col: Column, root: str) -> Column:
-    """Path below ``root`` (a plain local path or URI), always starting with ``/``."""
-    root_plain = uri_to_plain(root).rstrip("/")
-    p = plain_path(col)
+def relative_path(col: Column, root: str, encoded: bool = True) -> Column:
+    """Path below the plain path ``root``, starting with ``/``.
+
+    ``encoded`` says whether ``col`` is a percent-encoded URI (the text readers'
+    ``_metadata.file_path``) or already a plain path (``binaryFile``'s ``path``).
+    """
+    root_plain = strip_scheme(root).rstrip("/")
+    p = plain_path(col) if encoded else strip_scheme_col(col)
     return F.when(p.startswith(root_plain), F.substring(p, len(root_plain) + 1, 1 << 30)).otherwise(p)
 
 

@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import ENVELOPE_COLUMNS, envelope
-from rawzone.functions.paths import escape_glob, extension, relative_path, uri_to_plain
+from rawzone.functions.paths import escape_glob, extension, relative_path, strip_scheme, strip_scheme_col
 from rawzone.plans.feeds import FeedSpec
 from rawzone.sources.text_files import load_csv_files, load_jsonl_files
 from rawzone.sources.workbooks import parse_workbook_rows
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-LOADED_COLUMNS = ["file_path", "raw_row_variant", "modification_time", "split_start", "row_seq"]
+LOADED_COLUMNS = ["file_path", "raw_row_variant", "modification_time", "split_start", "row_seq", "source_path"]
 
 
 def folder_of(landing_root: str, spec: FeedSpec) -> str:
-    return uri_to_plain(landing_root).rstrip("/") + spec.landing_folder
+    return strip_scheme(landing_root).rstrip("/") + spec.landing_folder
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +63,8 @@ def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None =
     rows = (parsed.where(F.col("readable") & F.col("row_number").isNotNull())
             .join(mtimes, "path")
             .select(F.col("path").alias("file_path"), "raw_row_variant", "modification_time",
-                    F.lit(0).cast("bigint").alias("split_start"), F.col("row_number").cast("bigint").alias("row_seq")))
+                    F.lit(0).cast("bigint").alias("split_start"), F.col("row_number").cast("bigint").alias("row_seq"),
+                    strip_scheme_col(F.col("path")).alias("source_path")))
     bad = parsed.where(~F.col("readable")).select("path", "error")
     return rows, bad
 
@@ -115,10 +116,10 @@ def feed_rows(spark: SparkSession, spec: FeedSpec, landing_root: str, at: dt.dat
     """
     files = list_files(spark, folder_of(landing_root, spec)) if files is None else files
     rows, _ = load_files(spark, spec, files)
-    stamped = stamp(rows, at=at, keep=["modification_time", "split_start", "row_seq"])
+    stamped = stamp(rows, at=at, keep=["modification_time", "split_start", "row_seq", "source_path"])
     return stamped.select(
         F.lit(spec.folder_name).alias("feed"), *ENVELOPE_COLUMNS,
-        relative_path(F.col("file_path"), landing_root).alias("path"),
+        relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
         "modification_time", "split_start", "row_seq",
     )
 
@@ -126,4 +127,4 @@ def feed_rows(spark: SparkSession, spec: FeedSpec, landing_root: str, at: dt.dat
 def quarantined_files(spark: SparkSession, spec: FeedSpec, landing_root: str) -> DataFrame:
     files = list_files(spark, folder_of(landing_root, spec))
     _, bad = load_files(spark, spec, files)
-    return bad.select(relative_path(F.col("path"), landing_root).alias("path"), "error")
+    return bad.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"), "error")

@@ -30,7 +30,7 @@ def mixed_rows(spark: SparkSession, files: DataFrame, landing_root: str, workboo
         "raw_row_variant")
     wb = parse_workbook_rows(files.where(extension(F.col("path")) == "xlsx"), header_rule, workbook_dialect)
     wb_rows = (wb.where(F.col("readable") & F.col("row_number").isNotNull())
-               .select(F.lit("workbook").alias("kind"), relative_path(F.col("path"), landing_root).alias("path"),
+               .select(F.lit("workbook").alias("kind"), relative_path(F.col("path"), landing_root, encoded=False).alias("path"),
                        "raw_row_variant"))
     return csv_rows.unionByName(wb_rows).withColumn("source_row_hash", source_row_hash())
 
@@ -55,11 +55,11 @@ def header_inventory(spark: SparkSession, files: DataFrame, landing_root: str, f
     csv_files = (csv_cols.join(csv_counts, "path", "left")
                  .select("path", F.lit("csv").alias("kind"), "columns", F.coalesce("rows", F.lit(0)).alias("rows")))
     inv = workbook_inventory(files.where(extension(F.col("path")) == "xlsx")).where("readable")
-    wb_files = inv.select(relative_path(F.col("path"), landing_root).alias("path"), F.lit("workbook").alias("kind"),
+    wb_files = inv.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"), F.lit("workbook").alias("kind"),
                           F.col("headers_null").alias("columns"), F.col("data_rows").alias("rows"))
     per_file = csv_files.unionByName(wb_files)
     times = (file_times if file_times is not None else
-             files.select(relative_path(F.col("path"), landing_root).alias("path"),
+             files.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"),
                           F.col("modificationTime").alias("modification_time")))
     per_file = per_file.join(times, "path", "left")
     names = per_file.select("path", "kind", "rows", "modification_time",

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawzone.functions.envelope import pack_row_json
-from rawzone.functions.paths import escape_glob, uri_to_plain
+from rawzone.functions.paths import escape_glob, plain_path, strip_scheme, uri_to_plain
 
 # Reader options every CSV feed shares: a header line, every value text,
 # RFC 4180 quoting (doubled quotes inside quoted fields), and quoted fields that
@@ -45,7 +45,7 @@ CSV_READ_OPTIONS = {
 BOM = "\ufeff"
 
 LOADED_DDL = ("file_path string, raw_row_variant string, modification_time timestamp, "
-              "split_start bigint, row_seq bigint")
+              "split_start bigint, row_seq bigint, source_path string")
 
 
 def parse_header_line(line: str) -> list[str]:
@@ -84,7 +84,7 @@ def _case_sensitive(spark: SparkSession) -> bool:
 
 
 def _read_paths(paths: list[str]) -> list[str]:
-    return [escape_glob(uri_to_plain(p)) for p in paths]
+    return [escape_glob(strip_scheme(p)) for p in paths]
 
 
 def discover_csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -101,14 +101,87 @@ def discover_csv_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
     return lines.groupBy("file_path").agg(F.min_by("value", "line_no").alias("header_line"))
 
 
-def csv_layout_groups(spark: SparkSession, paths: list[str]) -> "OrderedDict[tuple, list[str]]":
-    """Map of column-name tuple -> plain paths of the files using that layout."""
+HEAD_BYTES = 64 * 1024
+
+
+def _open_fs(path: str):
+    """Arrow file system and inner path for a plain path (``file:`` scheme allowed)."""
+    from pyarrow import fs as pafs
+
+    if path.startswith("file:") or path.startswith("/"):
+        local = path[len("file:"):] if path.startswith("file:") else path
+        while local.startswith("//"):
+            local = local[1:]
+        return pafs.LocalFileSystem(), local
+    return pafs.FileSystem.from_uri(path)
+
+
+def _first_lines(batches):
+    """First non-blank line of each file, read from its first bytes only."""
+    import pyarrow as pa
+
+    for batch in batches:
+        out_paths, out_lines = [], []
+        for path in batch.column("path").to_pylist():
+            filesystem, inner = _open_fs(path)
+            data = b""
+            with filesystem.open_input_stream(inner) as stream:
+                while True:
+                    chunk = stream.read(HEAD_BYTES)
+                    data += chunk
+                    text = data.decode("utf-8", errors="ignore")
+                    lines = [ln for ln in text.replace("\r\n", "\n").replace("\r", "\n").split("\n")]
+                    complete = lines[:-1] if chunk else lines
+                    found = next((ln for ln in complete if ln != "" and ln != BOM), None)
+                    if found is not None or not chunk:
+                        break
+            out_paths.append(inner if isinstance(filesystem, type(_local_fs())) else path)
+            out_lines.append(found[len(BOM):] if found is not None and found.startswith(BOM) else found)
+        yield pa.RecordBatch.from_pydict({"plain_path": out_paths, "header_line": out_lines})
+
+
+def _local_fs():
+    from pyarrow import fs as pafs
+    return pafs.LocalFileSystem()
+
+
+def _ranged_reads_work(path: str) -> bool:
+    try:
+        filesystem, inner = _open_fs(path)
+        filesystem.get_file_info(inner)
+        return True
+    except Exception:  # storage this Arrow build cannot open
+        return False
+
+
+def discover_csv_headers_ranged(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Header lines read from each file's first bytes in executor tasks (no full scan)."""
+    n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
+    listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
+    return listing.mapInArrow(_first_lines, "plain_path string, header_line string").where("header_line IS NOT NULL")
+
+
+def csv_layout_groups(spark: SparkSession, paths: list[str], method: str = "auto") -> "OrderedDict[tuple, list[str]]":
+    """Map of column-name tuple -> plain paths of the files using that layout.
+
+    ``method='ranged'`` reads only each file's first bytes through Arrow's
+    file systems; ``'scan'`` uses Spark's text reader over whole files (works
+    on any storage Spark can read); ``'auto'`` picks ranged reads when Arrow can
+    open the files.
+    """
     cs = _case_sensitive(spark)
     groups: "OrderedDict[tuple, list[str]]" = OrderedDict()
-    rows = discover_csv_headers(spark, paths).collect()
-    for r in sorted(rows, key=lambda r: r["file_path"]):
-        names = tuple(header_names(parse_header_line(r["header_line"]), cs))
-        groups.setdefault(names, []).append(uri_to_plain(r["file_path"]))
+    if not paths:
+        return groups
+    if method == "auto":
+        method = "ranged" if _ranged_reads_work(paths[0]) else "scan"
+    if method == "ranged":
+        found = [(r["plain_path"], r["header_line"]) for r in discover_csv_headers_ranged(spark, paths).collect()]
+    else:
+        found = [(uri_to_plain(r["file_path"]), r["header_line"]) for r in discover_csv_headers(spark, paths).collect()]
+    for plain, line in sorted(found):
+        names = tuple(header_names(parse_header_line(line), cs))
+        groups.setdefault(names, []).append(plain)
     return groups
 
 
@@ -131,6 +204,7 @@ def _with_file_columns(df: DataFrame, payload) -> DataFrame:
         # Row order inside a file: splits by offset, rows of one split in order.
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("row_seq"),
+        plain_path(F.col("_metadata.file_path")).alias("source_path"),
     )
 
 
@@ -148,10 +222,10 @@ def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None =
     line give no rows.  ``sizes`` (plain path -> bytes, e.g. from the file
     listing) routes files of ``large_bytes`` or more to the splittable reader.
     """
-    plain_sizes = {uri_to_plain(k): v for k, v in (sizes or {}).items()}
+    plain_sizes = {strip_scheme(k): v for k, v in (sizes or {}).items()}
     parts = []
     for names, group_paths in csv_layout_groups(spark, paths).items():
-        big = [p for p in group_paths if plain_sizes.get(uri_to_plain(p), 0) >= large_bytes]
+        big = [p for p in group_paths if plain_sizes.get(strip_scheme(p), 0) >= large_bytes]
         small = [p for p in group_paths if p not in set(big)]
         if small:
             parts.append(_with_file_columns(read_csv_layout(spark, small, names, options), pack_row_json(names)))
@@ -169,7 +243,8 @@ def load_large_csv(spark: SparkSession, paths: list[str], names, options: dict |
     ddl = ", ".join(f"`{n.replace('`', '``')}` STRING" for n in names)
     recs = read_csv_records(spark, [escape_glob(p) for p in paths], ddl, opts)
     payload = F.to_json(F.struct(*[F.col("rec").getField(n).alias(n) for n in sorted(names)]))
-    return recs.select("file_path", payload.alias("raw_row_variant"), "modification_time", "split_start", "row_seq")
+    return recs.select("file_path", payload.alias("raw_row_variant"), "modification_time", "split_start", "row_seq",
+                       plain_path(F.col("file_path")).alias("source_path"))
 
 
 def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:

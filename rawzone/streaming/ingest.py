@@ -131,7 +131,7 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     def write_load(batch: DataFrame, load_id: int) -> None:
         cached: list = []
         rows, bad = load_files(spark, spec, batch, cached=cached)
-        out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq"])
+        out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq", "source_path"])
         if on_batch is not None:
             out = out.persist()
         target = f"{location}/batch_id={load_id}"
@@ -151,7 +151,7 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if skip_paths is not None:
-            rel = relative_path(F.col("path"), landing_root)
+            rel = relative_path(F.col("path"), landing_root, encoded=False)
             batch = (batch.withColumn("_rel", rel)
                      .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
                      .drop("_rel"))

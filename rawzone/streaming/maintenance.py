@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
-from rawzone.functions.paths import plain_path, relative_path
+from rawzone.functions.paths import plain_path, strip_scheme_col
 from rawzone.operators.loading import folder_of, list_files, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
 from rawzone.streaming.ingest import files_location, table_location
@@ -49,7 +49,8 @@ def current_rows(spark: SparkSession, spec: FeedSpec, table_root: str) -> DataFr
     """The table's live rows: every batch, minus rows superseded by a later reload."""
     rows = _read_or_empty(spark, table_location(table_root, spec), f"{ENVELOPE_DDL}, batch_id BIGINT")
     tombs = _read_or_empty(spark, tombstone_location(table_root, spec), "path string, batch_id bigint")
-    keyed = rows.withColumn("_plain", plain_path(F.col("file_path")))
+    keyed = rows.withColumn("_plain", plain_path(F.col("file_path")) if spec.is_text
+                            else strip_scheme_col(F.col("file_path")))
     dead = tombs.select(F.col("path").alias("_plain"), F.col("batch_id").alias("_tomb_batch"))
     live = keyed.join(dead, (keyed["_plain"] == dead["_plain"]) & (keyed["batch_id"] < dead["_tomb_batch"]), "left_anti")
     return live.select(*ENVELOPE_COLUMNS)
@@ -82,7 +83,7 @@ def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: st
         f"{table_location(table_root, spec)}/batch_id={batch_id}")
     changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
         f"{files_location(table_root, spec)}/batch_id={batch_id}")
-    (changed.select(plain_path(F.col("path")).alias("path")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    (changed.select(strip_scheme_col(F.col("path")).alias("path")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("append").parquet(tombstone_location(table_root, spec)))
     return len(paths)
 
