@@ -17,6 +17,8 @@ import re
 
 from pyspark.sql import DataFrame
 
+from rawzone.sources.arrow_tasks import file_mapper
+
 CSV_RECORD_SCHEMA = ("path string, kind string, line_number int, fields int, header_fields int, raw string, "
                      "physical_lines bigint")
 JSON_LINE_SCHEMA = "path string, line_number int, complete boolean, raw string"
@@ -67,10 +69,8 @@ def json_lines(path: str, content: bytes):
 
 
 def lint_csv(files: DataFrame) -> DataFrame:
-    from rawzone.sources.workbooks import _arrow_mapper
-    return files.select("path", "content").mapInArrow(_arrow_mapper(csv_records, CSV_RECORD_SCHEMA), CSV_RECORD_SCHEMA)
+    return files.select("path", "content").mapInArrow(file_mapper(csv_records, CSV_RECORD_SCHEMA), CSV_RECORD_SCHEMA)
 
 
 def lint_json(files: DataFrame) -> DataFrame:
-    from rawzone.sources.workbooks import _arrow_mapper
-    return files.select("path", "content").mapInArrow(_arrow_mapper(json_lines, JSON_LINE_SCHEMA), JSON_LINE_SCHEMA)
+    return files.select("path", "content").mapInArrow(file_mapper(json_lines, JSON_LINE_SCHEMA), JSON_LINE_SCHEMA)

@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import pack_entries_json
-
-OUTPUT_BATCH_ROWS = 4096
+from rawzone.sources.arrow_tasks import file_mapper
 
 RECORD_SCHEMA = (
     "path string, readable boolean, error string, row_number int, "
@@ -37,64 +36,6 @@ CELL_SCHEMA = (
 )
 
 
-def _batches(rows, schema_fields):
-    import pyarrow as pa
-
-    buf = {f: [] for f in schema_fields}
-    n = 0
-    for row in rows:
-        for f in schema_fields:
-            buf[f].append(row.get(f))
-        n += 1
-        if n >= OUTPUT_BATCH_ROWS:
-            yield buf
-            buf = {f: [] for f in schema_fields}
-            n = 0
-    if n:
-        yield buf
-
-
-def _arrow_mapper(row_fn, schema_ddl):
-    """Wrap ``row_fn(path, content) -> iterable of dict`` as a mapInArrow function."""
-    from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
-
-    fields = [part.strip().split(" ")[0] for part in _split_ddl(schema_ddl)]
-    arrow_schema = to_arrow_schema(_parse_datatype_string(schema_ddl))
-
-    def mapper(batches):
-        import pyarrow as pa
-
-        def rows():
-            for batch in batches:
-                paths = batch.column("path").to_pylist()
-                contents = batch.column("content")
-                for i, path in enumerate(paths):
-                    content = contents[i].as_py()
-                    yield from row_fn(path, content)
-
-        for buf in _batches(rows(), fields):
-            yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
-
-    return mapper
-
-
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    parts.append(cur)
-    return parts
-
-
 def _record_rows(header_rule: str, dialect: str):
     def fn(path, content):
         from rawzone.sources import xlsx
@@ -124,7 +65,7 @@ def parse_workbook_rows(files: DataFrame, header_rule: str = "null", dialect: st
     ``dialect='compact'`` packs like the text feeds (nulls omitted, literal
     UTF-8), so a workbook row can be matched with the same row sent as CSV.
     """
-    parsed = files.select("path", "content").mapInArrow(_arrow_mapper(_record_rows(header_rule, dialect), RECORD_SCHEMA),
+    parsed = files.select("path", "content").mapInArrow(file_mapper(_record_rows(header_rule, dialect), RECORD_SCHEMA),
                                                         RECORD_SCHEMA)
     payload = F.col("spaced") if dialect == "spaced" else pack_entries_json(F.col("entries"))
     return parsed.select("path", "readable", "error", "row_number",
@@ -151,7 +92,7 @@ def _inventory_rows(path, content):
 
 def workbook_inventory(files: DataFrame) -> DataFrame:
     """One row per file: readability, sheet names, active sheet, size and header names."""
-    return files.select("path", "content").mapInArrow(_arrow_mapper(_inventory_rows, INVENTORY_SCHEMA), INVENTORY_SCHEMA)
+    return files.select("path", "content").mapInArrow(file_mapper(_inventory_rows, INVENTORY_SCHEMA), INVENTORY_SCHEMA)
 
 
 def _cell_rows(header_rule: str):
@@ -180,4 +121,4 @@ def workbook_cell_table(files: DataFrame, header_rule: str = "null") -> DataFram
     ``formula`` holds the formula text of a cell whose formula has no cached
     result (those cells load as null).
     """
-    return files.select("path", "content").mapInArrow(_arrow_mapper(_cell_rows(header_rule), CELL_SCHEMA), CELL_SCHEMA)
+    return files.select("path", "content").mapInArrow(file_mapper(_cell_rows(header_rule), CELL_SCHEMA), CELL_SCHEMA)
