@@ -32,10 +32,11 @@ def file_mapper(row_fn, schema_ddl):
     Arrow batches of at most ``OUTPUT_BATCH_ROWS`` rows.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
-    from pyspark.sql.types import _parse_datatype_string
+    from pyspark.sql.types import StructType
 
-    fields = [part.strip().split(" ")[0] for part in _split_ddl(schema_ddl)]
-    arrow_schema = to_arrow_schema(_parse_datatype_string(schema_ddl))
+    struct = StructType.fromDDL(schema_ddl)
+    fields = struct.fieldNames()
+    arrow_schema = to_arrow_schema(struct)
 
     def mapper(batches):
         import pyarrow as pa
@@ -52,19 +53,3 @@ def file_mapper(row_fn, schema_ddl):
             yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
 
     return mapper
-
-
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch == "<":
-            depth += 1
-        elif ch == ">":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    parts.append(cur)
-    return parts
