@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rawzone.functions.paths import feed_folder
 from rawzone.functions.typed import agency_number
-from rawzone.operators.typed_views import COMMISSION_FIELDS, commission_view, policy_view
+from rawzone.operators.typed_views import COMMISSION_FIELDS, claims_view, commission_view, endorsement_view, policy_view
 
 ROW_ORDER = ["modification_time", "path", "split_start", "row_seq"]
 
@@ -111,6 +111,14 @@ def policy_status_history(policies: DataFrame) -> DataFrame:
         F.lead(F.col("first.extract_month")).over(wr).alias("valid_to"), "rows")
 
 
+def orphan_claims_from(landing_claims: DataFrame, landing_policies: DataFrame, archive: DataFrame) -> DataFrame:
+    """Orphan claims over claims and policy rows loaded now or archived."""
+    cols = ["claim_id", "policy_id"]
+    claims = (claims_view(landing_claims).select(*cols)
+              .unionByName(claims_view(archive_rows(archive, "claims")).select(*cols)))
+    return orphan_claims(claims, policy_rows(landing_policies, archive).select("carrier_policy_id"))
+
+
 def orphan_claims(claims: DataFrame, policy_ids: DataFrame) -> DataFrame:
     """Claims whose policy id (trimmed, case kept) is in no policy extract."""
     c = (claims.select(F.trim("claim_id").alias("claim_id"), F.trim("policy_id").alias("policy_id"))
@@ -120,12 +128,13 @@ def orphan_claims(claims: DataFrame, policy_ids: DataFrame) -> DataFrame:
             .groupBy("claim_id", "policy_id").agg(F.count(F.lit(1)).alias("rows")))
 
 
-def endorsement_history(typed: DataFrame) -> DataFrame:
+def endorsement_history(rows: DataFrame) -> DataFrame:
     """Endorsements per policy in effective-date order with a running premium change.
 
-    ``typed`` carries ``modification_time`` and ``path``; a repeated
-    endorsement keeps its row from the latest file.
+    ``rows`` are endorsement feed rows; a repeated endorsement keeps its row
+    from the latest file (modification time, then path).
     """
+    typed = endorsement_view(rows, extra=ROW_ORDER)
     latest = (typed.where(F.col("endorsement_id").isNotNull())
               .groupBy("endorsement_id")
               .agg(F.max_by(F.struct("policy_id", "effective_date", "premium_change"),
@@ -138,10 +147,10 @@ def endorsement_history(typed: DataFrame) -> DataFrame:
         .cast("decimal(24,2)").alias("running_change"))
 
 
-def claim_development(typed: DataFrame) -> DataFrame:
+def claim_development(feed_rows: DataFrame) -> DataFrame:
     """Per claim: versions, first/last file time, first/last/max paid, last status, reopened."""
     order = F.struct(*ROW_ORDER)
-    rows = typed.where(F.col("claim_id").isNotNull())
+    rows = claims_view(feed_rows, extra=ROW_ORDER).where(F.col("claim_id").isNotNull())
     return (rows.groupBy("claim_id").agg(
         F.count(F.lit(1)).alias("versions"),
         F.min("modification_time").alias("first_seen"),

@@ -64,6 +64,15 @@ def header_words(name):
     return F.transform(words, lambda w: F.coalesce(F.element_at(mapping, w), w))
 
 
+def match_folder_headers(spark: SparkSession, files: DataFrame, landing_root: str) -> DataFrame:
+    """Match the headers of a folder of CSV and workbook submissions."""
+    from rawzone.operators.mixed import mixed_rows
+
+    rows = mixed_rows(spark, files, landing_root)
+    cells = rows.select("path", F.explode(F.from_json("raw_row_variant", "map<string,string>")).alias("name", "value"))
+    return match_headers(spark, cells)
+
+
 def match_headers(spark: SparkSession, cells: DataFrame) -> DataFrame:
     """Best common field for every header name, with its score and evidence."""
     profiles = header_profiles(cells).withColumn("words", F.array_distinct(header_words(F.col("name"))))

@@ -39,6 +39,43 @@ def json_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     return keys.groupBy("file_path").agg(F.array_sort(F.collect_set("k")).alias("columns"))
 
 
+def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times: DataFrame | None = None) -> DataFrame:
+    """Column lists of every visible file of the given text feeds.
+
+    Columns: ``feed`` (folder name), ``path`` (below the landing root),
+    ``kind`` (csv or json), ``columns`` and ``modification_time`` -- from the
+    listing, or from ``file_times`` (``path``, ``modification_time``) when given.
+    """
+    from rawzone.functions.paths import relative_path
+    from rawzone.operators.loading import folder_of, list_files
+
+    parts = []
+    for spec in specs:
+        listing = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime")
+        paths = [r["path"] for r in listing.select("path").collect()]
+        cols = csv_file_columns(spark, paths) if spec.file_format == "csv" else json_file_columns(spark, paths)
+        part = cols.select(F.lit(spec.folder_name).alias("feed"), relative_path(F.col("file_path"), landing_root).alias("path"),
+                           F.lit(spec.file_format).alias("kind"), "columns")
+        if file_times is None:
+            times = listing.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"),
+                                   F.col("modificationTime").alias("modification_time"))
+            part = part.join(times, "path", "left")
+        parts.append(part)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    if file_times is not None:
+        out = out.join(file_times.select("path", "modification_time"), "path", "left")
+    return out
+
+
+def save_layouts(spark: SparkSession, files: DataFrame, location: str) -> DataFrame:
+    """Discovered layouts with their ids, kept as a table for later runs."""
+    out = assign_layout_ids(files).select("feed", "path", "columns", "layout_id")
+    out.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
+
+
 def assign_layout_ids(files: DataFrame) -> DataFrame:
     """``layout_id``: 1-based rank of a file's column list among its feed's lists,
     ordered by the earliest file (modification time, then path) holding each."""

@@ -181,3 +181,26 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     if register:
         spark.sql(f"ALTER TABLE `{spec.database}`.`{spec.table}` RECOVER PARTITIONS")
     return result
+
+
+def rows_by_run(spark: SparkSession, spec: FeedSpec, table_root: str, runs: list[IngestResult]) -> DataFrame:
+    """The table's rows with the 1-based number of the run that appended them."""
+    batches = spark.createDataFrame([(b, i + 1) for i, r in enumerate(runs) for b in r.batches],
+                                    "batch_id bigint, run int")
+    rows = spark.read.parquet(table_location(table_root, spec))
+    return rows.join(F.broadcast(batches), "batch_id").select("run", *ENVELOPE_COLUMNS)
+
+
+def run_with_restart(spark: SparkSession, spec: FeedSpec, landing_root: str, table_root: str, checkpoint: str,
+                     fail_after_batch: int, **options) -> IngestResult:
+    """Recovery drill: the run stops after writing ``fail_after_batch`` and before
+    committing it, then restarts on the same checkpoint and runs to the end."""
+    try:
+        ingest_feed(spark, spec, landing_root, table_root, checkpoint, fail_after_write_of_batch=fail_after_batch,
+                    **options)
+    except Exception as exc:  # the stop the drill asked for
+        if "recovery drill" not in str(exc):
+            raise
+    else:
+        raise RuntimeError("the first run did not reach the batch to stop after")
+    return ingest_feed(spark, spec, landing_root, table_root, checkpoint, **options)

@@ -130,3 +130,36 @@ def save_table(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
     """Write a report as a Parquet table (a fresh folder) and read it back."""
     df.write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
+
+
+def reload_feeds(spark: SparkSession, specs: list[FeedSpec], landing_root: str, table_root: str) -> DataFrame:
+    """Reload rewritten files of each feed; the feeds' live rows with ``feed`` (folder name)."""
+    out = None
+    for spec in specs:
+        reload_rewritten_files(spark, spec, landing_root, table_root)
+        rows = current_rows(spark, spec, table_root).select(F.lit(spec.folder_name).alias("feed"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def backfill_feeds(spark: SparkSession, specs: list[FeedSpec], archive: DataFrame, landing_root: str,
+                   table_root: str, checkpoint_root: str, load_landing: set[str]) -> DataFrame:
+    """Seed each feed's table with its archived rows, then load landing files not archived.
+
+    Archive rows go to the feed named by the folder in their ``file_path``,
+    unchanged.  Feeds in ``load_landing`` then load their landing folder,
+    skipping every file whose path below the landing root is an archived path.
+    """
+    from rawzone.functions.paths import feed_folder
+    from rawzone.streaming.ingest import ingest_feed
+
+    archived_paths = archive.select(F.col("file_path").alias("path")).distinct()
+    out = None
+    for spec in specs:
+        seed_table(spark, spec, archive.where(feed_folder(F.col("file_path")) == spec.folder_name), table_root)
+        if spec.feed in load_landing:
+            ingest_feed(spark, spec, landing_root, table_root, f"{checkpoint_root.rstrip('/')}/{spec.feed}",
+                        skip_paths=archived_paths)
+        rows = current_rows(spark, spec, table_root).select(F.lit(spec.folder_name).alias("feed"), "*")
+        out = rows if out is None else out.unionByName(rows)
+    return out
