@@ -26,7 +26,7 @@ def csv_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     lines = [r["header_line"] for r in headers.select("header_line").distinct().collect()]
     names = spark.createDataFrame([(line, header_names(parse_header_line(line), cs)) for line in lines],
                                   "header_line string, columns array<string>")
-    return headers.join(F.broadcast(names), "header_line").select("file_path", "columns")
+    return headers.join(names, "header_line").select("file_path", "columns")
 
 
 def json_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
