@@ -87,3 +87,69 @@ def test_resubmission_audit_counts_archive_and_earlier_files(spark):
            for r in resubmission_audit(rows, archive, files).collect()}
     assert out == {"/landing/d/claims/a": (3, 0, 0, False), "/landing/d/claims/b": (2, 0, 2, True),
                    "/landing/d/claims/c": (1, 1, 0, True), "/landing/d/claims/empty": (0, 0, 0, False)}
+
+
+def _feed_rows(spark, items):
+    """items: (path, minute, payload); rows in the listed order within a file."""
+    data = [(p, dt.datetime(2024, 1, 1, 0, m), 0, i, payload, 100 + i) for i, (p, m, payload) in enumerate(items)]
+    return (spark.createDataFrame(data, "path string, modification_time timestamp, split_start bigint, row_seq bigint, "
+                                        "raw_row_variant string, ingestion_id bigint")
+            .withColumn("file_path", F.col("path")).withColumn("source_row_hash", F.sha2("raw_row_variant", 256)))
+
+
+def test_claim_development_and_current_claims(spark):
+    rows = _feed_rows(spark, [
+        ("/b", 5, '{"claim_id":"C1","paid_amount":"20.00","status":"open"}'),
+        ("/a", 1, '{"claim_id":"C1","paid_amount":"10.00","status":"OPEN","policy_id":"P1"}'),
+        ("/a", 1, '{"claim_id":"C1","status":" reopened "}'),
+        ("/c", 9, '{"claim_id":"C2","paid_amount":"N/A"}'),
+        ("/c", 9, '{"status":"no id"}'),
+    ])
+    dev = {r["claim_id"]: r for r in business.claim_development(rows).collect()}
+    c1 = dev["C1"]
+    assert (c1["versions"], c1["first_paid"], c1["last_paid"], c1["max_paid"], c1["last_status"], c1["reopened"]) == (
+        3, Decimal("10.00"), Decimal("20.00"), Decimal("20.00"), "open", True)
+    assert (dev["C2"]["versions"], dev["C2"]["max_paid"], dev["C2"]["reopened"]) == (1, None, False)
+    current = {r["claim_id"]: r for r in business.claims_current(rows).collect()}
+    # A later version replaces the whole row: policy_id from the earlier file does not carry over.
+    assert (current["C1"]["status"], current["C1"]["paid_amount"], current["C1"]["policy_id"], current["C1"]["source_path"]) == (
+        "open", "20.00", None, "/b")
+    assert set(current) == {"C1", "C2"}
+
+
+def test_latest_policy_version_ordering(spark):
+    def pol(pid, month, origin, minute, h, path):
+        return (pid, month, "A", None, None, None, path, h, origin, dt.datetime(2024, 1, 1, 0, minute))
+    df = spark.createDataFrame([
+        pol("P1", "2024-05", 0, 50, "h9", "/arch"),   # archived, same month: older than any landing row
+        pol("P1", "2024-05", 1, 10, "h5", "/l1"),
+        pol("P1", "2024-05", 1, 10, "h2", "/l1"),     # same file: smallest hash wins
+        pol("P1", None, 1, 59, "h0", "/l9"),          # null month sorts lowest
+        pol("P2", "2024-01", 0, 1, "h1", "/arch"),
+        pol(None, "2025-01", 1, 1, "h1", "/x"),       # no id: dropped
+    ], "carrier_policy_id string, extract_month string, policy_status string, agency_code string, "
+       "effective_date date, written_premium decimal(14,2), file_path string, source_row_hash string, "
+       "origin_rank int, file_time timestamp")
+    out = {r["carrier_policy_id"]: (r["extract_month"], r["file_path"]) for r in business.latest_policy_version(df).collect()}
+    assert out == {"P1": ("2024-05", "/l1"), "P2": ("2024-01", "/arch")}
+    chosen = business.latest_policy_version(df.where("source_row_hash != 'h5' OR carrier_policy_id != 'P1'"))
+    assert chosen.where("carrier_policy_id = 'P1'").count() == 1
+
+
+def test_period_rollforward_and_endorsement_running_totals(spark):
+    period = spark.createDataFrame([
+        ("mtd ", "0042", Decimal("10.00"), dt.date(2024, 1, 31)), ("YTD", "42", Decimal("30.00"), dt.date(2024, 1, 31)),
+        ("TTM", "42", Decimal("25.00"), dt.date(2024, 1, 31)), ("MTD", "7", Decimal("1.00"), dt.date(2024, 1, 31)),
+        ("MTD", "X9", Decimal("1.00"), dt.date(2024, 1, 31)), ("MTD", "7", None, dt.date(2024, 1, 31)),
+    ], "period string, agency_id string, written_premium decimal(16,2), as_of_date date")
+    out = {r["agency"]: (r["mtd"], r["ytd"], r["ttm"], r["ordered"]) for r in business.period_rollforward(period).collect()}
+    assert out == {42: (Decimal("10.00"), Decimal("30.00"), Decimal("25.00"), False), 7: (Decimal("1.00"), None, None, None)}
+    rows = _feed_rows(spark, [
+        ("/a", 1, '{"endorsement_id":"E2","policy_id":"P1","effective_date":"2024-02-01","premium_change":"5.00"}'),
+        ("/a", 1, '{"endorsement_id":"E1","policy_id":"P1","effective_date":"2024-01-01","premium_change":"N/A"}'),
+        ("/b", 3, '{"endorsement_id":"E2","policy_id":"P1","effective_date":"2024-02-01","premium_change":"7.00"}'),
+        ("/b", 3, '{"endorsement_id":"E3","policy_id":"P1","premium_change":"1.00"}'),
+    ])
+    hist = [(r["endorsement_id"], r["seq"], r["running_change"]) for r in
+            business.endorsement_history(rows).orderBy("seq").collect()]
+    assert hist == [("E1", 1, Decimal("0.00")), ("E2", 2, Decimal("7.00")), ("E3", 3, Decimal("8.00"))]
