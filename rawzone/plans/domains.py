@@ -23,7 +23,7 @@ def checkpoint_of(checkpoint_root: str, spec: FeedSpec) -> str:
 
 
 def run_feeds(spark: SparkSession, specs: list[FeedSpec], landing_root: str, table_root: str,
-              checkpoint_root: str, parallel: int = 4, **ingest_options) -> DataFrame:
+              checkpoint_root: str, parallel: int = 8, **ingest_options) -> DataFrame:
     """Load each feed's new files into its table; one report row per feed.
 
     Up to ``parallel`` feeds run at once (each is its own streaming query), so
