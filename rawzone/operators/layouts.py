@@ -12,31 +12,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rawzone.sources.text_files import _case_sensitive, _read_paths, discover_csv_headers, header_names, parse_header_line
+from rawzone.functions.paths import plain_path
+from rawzone.sources.text_files import _case_sensitive, _read_paths, header_lines, header_names, parse_header_line
 
-COLUMNS_SCHEMA = "file_path string, columns array<string>"
+COLUMNS_SCHEMA = "source_path string, columns array<string>"
 
 
 def csv_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_path`` (URI) and the header's column names in file order."""
+    """``source_path`` (plain) and the header's column names in file order.
+
+    Only the distinct header lines are named on the driver; the per-file
+    mapping stays a DataFrame.
+    """
     if not paths:
         return spark.createDataFrame([], COLUMNS_SCHEMA)
-    headers = discover_csv_headers(spark, paths)
+    headers = header_lines(spark, paths)
     cs = _case_sensitive(spark)
     lines = [r["header_line"] for r in headers.select("header_line").distinct().collect()]
     names = spark.createDataFrame([(line, header_names(parse_header_line(line), cs)) for line in lines],
                                   "header_line string, columns array<string>")
-    return headers.join(names, "header_line").select("file_path", "columns")
+    return headers.join(names, "header_line").select("source_path", "columns")
 
 
 def json_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``file_path`` (URI) and the distinct keys of its complete-object lines, code-point order."""
+    """``source_path`` (plain) and the distinct keys of its complete-object lines, code-point order."""
     if not paths:
         return spark.createDataFrame([], COLUMNS_SCHEMA)
     keys = (spark.read.text(_read_paths(paths))
-            .select(F.col("_metadata.file_path").alias("file_path"),
+            .select(plain_path(F.col("_metadata.file_path")).alias("source_path"),
                     F.explode(F.json_object_keys("value")).alias("k")))
-    return keys.groupBy("file_path").agg(F.array_sort(F.collect_set("k")).alias("columns"))
+    return keys.groupBy("source_path").agg(F.array_sort(F.collect_set("k")).alias("columns"))
 
 
 def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times: DataFrame | None = None) -> DataFrame:
@@ -54,7 +59,8 @@ def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times:
         listing = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime")
         paths = [r["path"] for r in listing.select("path").collect()]
         cols = csv_file_columns(spark, paths) if spec.file_format == "csv" else json_file_columns(spark, paths)
-        part = cols.select(F.lit(spec.folder_name).alias("feed"), relative_path(F.col("file_path"), landing_root).alias("path"),
+        part = cols.select(F.lit(spec.folder_name).alias("feed"),
+                           relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
                            F.lit(spec.file_format).alias("kind"), "columns")
         if file_times is None:
             times = listing.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"),

@@ -48,7 +48,7 @@ def header_inventory(spark: SparkSession, files: DataFrame, landing_root: str, f
     """Header names used across the folder: files per kind, their data rows, first file."""
     csv_paths = _csv_paths(files)
     csv_cols = csv_file_columns(spark, csv_paths).select(
-        relative_path(F.col("file_path"), landing_root).alias("path"), "columns")
+        relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"), "columns")
     csv_counts = (load_csv_files(spark, csv_paths)
                   .select(relative_path(F.col("file_path"), landing_root).alias("path"))
                   .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))

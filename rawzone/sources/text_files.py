@@ -4,8 +4,9 @@ Spark binds CSV fields by position, so one schema for a folder whose senders
 reorder, add or rename columns would silently swap values.  Instead each file's
 own header decides its keys:
 
-1. ``discover_csv_headers`` reads the first non-blank line of every file with the
-   text reader (splittable, no CSV parsing) -- one short line per file.
+1. ``header_lines`` finds the first non-blank line of every file -- from the
+   file's first bytes in executor tasks, or with Spark's text reader where
+   Arrow cannot open the storage -- one short line per file.
 2. Files with the same header line form a layout group; the driver sees only the
    distinct header lines and the paths of the files being loaded.
 3. Each group is read with the native CSV reader under an all-text schema named
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rawzone.functions.envelope import pack_row_json
-from rawzone.functions.paths import escape_glob, plain_path, strip_scheme, uri_to_plain
+from rawzone.functions.paths import escape_glob, plain_path, strip_scheme
 
 # Reader options every CSV feed shares: a header line, every value text,
 # RFC 4180 quoting (doubled quotes inside quoted fields), and quoted fields that
@@ -161,6 +162,21 @@ def discover_csv_headers_ranged(spark: SparkSession, paths: list[str]) -> DataFr
     return listing.mapInArrow(_first_lines, "plain_path string, header_line string").where("header_line IS NOT NULL")
 
 
+def header_lines(spark: SparkSession, paths: list[str], method: str = "auto") -> DataFrame:
+    """``source_path`` (plain) and ``header_line`` of every file that has one.
+
+    ``method='ranged'`` reads only each file's first bytes through Arrow's
+    file systems; ``'scan'`` uses Spark's text reader over whole files (works
+    on any storage Spark can read); ``'auto'`` picks ranged reads when Arrow can
+    open the files.
+    """
+    if method == "auto":
+        method = "ranged" if paths and _ranged_reads_work(paths[0]) else "scan"
+    if method == "ranged":
+        return discover_csv_headers_ranged(spark, paths).withColumnRenamed("plain_path", "source_path")
+    return discover_csv_headers(spark, paths).select(plain_path(F.col("file_path")).alias("source_path"), "header_line")
+
+
 def csv_layout_groups(spark: SparkSession, paths: list[str], method: str = "auto") -> "OrderedDict[tuple, list[str]]":
     """Map of column-name tuple -> plain paths of the files using that layout.
 
@@ -173,12 +189,7 @@ def csv_layout_groups(spark: SparkSession, paths: list[str], method: str = "auto
     groups: "OrderedDict[tuple, list[str]]" = OrderedDict()
     if not paths:
         return groups
-    if method == "auto":
-        method = "ranged" if _ranged_reads_work(paths[0]) else "scan"
-    if method == "ranged":
-        found = [(r["plain_path"], r["header_line"]) for r in discover_csv_headers_ranged(spark, paths).collect()]
-    else:
-        found = [(uri_to_plain(r["file_path"]), r["header_line"]) for r in discover_csv_headers(spark, paths).collect()]
+    found = [(r["source_path"], r["header_line"]) for r in header_lines(spark, paths, method).collect()]
     for plain, line in sorted(found):
         names = tuple(header_names(parse_header_line(line), cs))
         groups.setdefault(names, []).append(plain)
