@@ -21,17 +21,20 @@ COLUMNS_SCHEMA = "source_path string, columns array<string>"
 def csv_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``source_path`` (plain) and the header's column names in file order.
 
-    Only the distinct header lines are named on the driver; the per-file
-    mapping stays a DataFrame.
+    One short header line per file comes back to the driver (file metadata,
+    like Spark's own file listing); each distinct line is named once.
     """
     if not paths:
         return spark.createDataFrame([], COLUMNS_SCHEMA)
-    headers = header_lines(spark, paths)
     cs = _case_sensitive(spark)
-    lines = [r["header_line"] for r in headers.select("header_line").distinct().collect()]
-    names = spark.createDataFrame([(line, header_names(parse_header_line(line), cs)) for line in lines],
-                                  "header_line string, columns array<string>")
-    return headers.join(names, "header_line").select("source_path", "columns")
+    named: dict[str, list[str]] = {}
+    rows = []
+    for r in header_lines(spark, paths).collect():
+        line = r["header_line"]
+        if line not in named:
+            named[line] = header_names(parse_header_line(line), cs)
+        rows.append((r["source_path"], named[line]))
+    return spark.createDataFrame(rows, COLUMNS_SCHEMA)
 
 
 def json_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
