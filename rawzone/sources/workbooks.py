@@ -103,14 +103,10 @@ def _cell_rows(header_rule: str):
             sheet = xlsx.read_active_sheet(content or b"")
         except xlsx.NotAWorkbook:
             return
-        if sheet.height < 1:
-            return
-        headers = xlsx.header_row(sheet, header_rule)
-        for r in range(2, sheet.height + 1):
-            values = sheet.row_values(r)
+        for r, headers, values, formulas in xlsx.data_rows(sheet, header_rule):
             for j, (name, v) in enumerate(zip(headers, values)):
                 yield {"path": path, "row_number": r, "position": j, "column_letter": xlsx.column_letter(j + 1),
-                       "name": name, "value": xlsx.cell_text(v), "formula": sheet.formulas.get((r, j + 1))}
+                       "name": name, "value": xlsx.cell_text(v), "formula": formulas.get(j + 1)}
 
     return fn
 

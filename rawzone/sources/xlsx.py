@@ -12,7 +12,9 @@ spreadsheet library does with "cached values only":
 * a formula without a cached result, and an empty cell, are ``None``.
 
 Rows are numbered from 1.  Missing rows inside the sheet come back blank, and
-every row is padded with ``None`` to the sheet's widest row.
+every row is padded with ``None`` to the sheet's widest row.  The sheet is read
+in two streaming passes (its size, then its rows), so memory holds one row at a
+time rather than the whole sheet.
 """
 
 from __future__ import annotations
@@ -91,18 +93,41 @@ def cell_text(value) -> str | None:
 
 @dataclass
 class Sheet:
-    """The active sheet of a workbook, as typed values."""
+    """The active sheet of a workbook; rows are read on demand, one at a time."""
 
     sheet_names: list[str]
     active_name: str
-    rows: dict[int, dict[int, object]] = field(default_factory=dict)
-    formulas: dict[tuple[int, int], str] = field(default_factory=dict)  # uncached formulas
+    xml: bytes = b""
+    shared: list = field(default_factory=list)
+    date_styles: set = field(default_factory=set)
+    date1904: bool = False
     height: int = 0
     width: int = 0
 
+    def iter_rows(self):
+        """``(row_number, values, uncached_formulas)`` for rows 1..height, padded to width.
+
+        ``uncached_formulas`` maps a 1-based column to the formula text of a
+        cell whose formula has no cached result.  Missing rows come back blank.
+        """
+        expected = 1
+        for r, cells, formulas in _parse_rows(self.xml, self.shared, self.date_styles, self.date1904):
+            while expected < r:
+                yield expected, [None] * self.width, {}
+                expected += 1
+            if r < expected:
+                continue
+            yield r, [cells.get(c) for c in range(1, self.width + 1)], formulas
+            expected = r + 1
+        while expected <= self.height:
+            yield expected, [None] * self.width, {}
+            expected += 1
+
     def row_values(self, r: int) -> list:
-        cells = self.rows.get(r, {})
-        return [cells.get(c) for c in range(1, self.width + 1)]
+        for n, values, _ in self.iter_rows():
+            if n == r:
+                return values
+        return [None] * self.width
 
 
 def _rels(z: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -173,8 +198,10 @@ def read_active_sheet(content: bytes) -> Sheet:
         sheet_part = rels.get(sheets[active][1], (None, ""))[0]
         if sheet_part is None or sheet_part not in names:
             raise NotAWorkbook("active sheet part missing")
-        sheet = Sheet(sheet_names=[s[0] for s in sheets], active_name=sheets[active][0])
-        _read_cells(z.read(sheet_part), sheet, shared, date_styles, date1904)
+        xml = z.read(sheet_part)
+        sheet = Sheet(sheet_names=[s[0] for s in sheets], active_name=sheets[active][0], xml=xml,
+                      shared=shared, date_styles=date_styles, date1904=date1904)
+        sheet.width, sheet.height = _sheet_size(xml)
         return sheet
     except NotAWorkbook:
         raise
@@ -208,26 +235,45 @@ def _number(text: str):
     return int(text)
 
 
-def _read_cells(xml: bytes, sheet: Sheet, shared: list[str], date_styles: set[int], date1904: bool) -> None:
-    row_no = 0
+def _sheet_size(xml: bytes) -> tuple[int, int]:
+    """Widest row and last row of a sheet, from cell and row references only."""
+    width = height = row_no = 0
     for _, el in ET.iterparse(io.BytesIO(xml), events=("end",)):
-        tag = el.tag
-        if tag == NS_MAIN + "row":
+        if el.tag == NS_MAIN + "row":
             r = el.get("r")
             row_no = int(r) if r else row_no + 1
-            sheet.height = max(sheet.height, row_no)
+            height = max(height, row_no)
             col_no = 0
             for c in el.findall(NS_MAIN + "c"):
                 ref = c.get("r")
                 m = _CELL_REF.match(ref) if ref else None
                 col_no = column_index(m.group(1)) if m else col_no + 1
-                sheet.width = max(sheet.width, col_no)
-                value, uncached = _cell_value(c, shared, date_styles, date1904)
-                if value is not None:
-                    sheet.rows.setdefault(row_no, {})[col_no] = value
-                if uncached is not None:
-                    sheet.formulas[(row_no, col_no)] = uncached
+                width = max(width, col_no)
             el.clear()
+    return width, height
+
+
+def _parse_rows(xml: bytes, shared, date_styles, date1904):
+    """Rows as they appear: ``(row_number, {column: value}, {column: uncached formula})``."""
+    row_no = 0
+    for _, el in ET.iterparse(io.BytesIO(xml), events=("end",)):
+        if el.tag != NS_MAIN + "row":
+            continue
+        r = el.get("r")
+        row_no = int(r) if r else row_no + 1
+        cells, formulas = {}, {}
+        col_no = 0
+        for c in el.findall(NS_MAIN + "c"):
+            ref = c.get("r")
+            m = _CELL_REF.match(ref) if ref else None
+            col_no = column_index(m.group(1)) if m else col_no + 1
+            value, uncached = _cell_value(c, shared, date_styles, date1904)
+            if value is not None:
+                cells[col_no] = value
+            if uncached is not None:
+                formulas[col_no] = uncached
+        el.clear()
+        yield row_no, cells, formulas
 
 
 def _cell_value(c, shared, date_styles, date1904):
@@ -275,14 +321,20 @@ def header_row(sheet: Sheet, rule: str) -> list[str]:
     return [header_name(v, j, rule) for j, v in enumerate(sheet.row_values(1))]
 
 
+def data_rows(sheet: Sheet, rule: str):
+    """``(row_number, headers, values, uncached_formulas)`` for every row after the header."""
+    headers = None
+    for r, values, formulas in sheet.iter_rows():
+        if headers is None:
+            headers = [header_name(v, j, rule) for j, v in enumerate(values)]
+            continue
+        yield r, headers, values, formulas
+
+
 def data_records(sheet: Sheet, rule: str):
     """``(row_number, {name: text})`` for every sheet row after the header.
 
     Cells pair with headers by position; a repeated header keeps its last cell.
     """
-    if sheet.height < 1:
-        return
-    headers = header_row(sheet, rule)
-    for r in range(2, sheet.height + 1):
-        values = sheet.row_values(r)
+    for r, headers, values, _ in data_rows(sheet, rule):
         yield r, {h: cell_text(v) for h, v in zip(headers, values)}
