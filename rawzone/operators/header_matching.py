@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 COMMON_FIELDS = [
     ("insured_name", ["insured", "account", "name", "client", "company", "applicant"], "text"),
     ("premium", ["premium", "quoted", "estimated", "amount", "price"], "number"),
-    ("line_of_business", ["segment", "line", "business", "lob", "coverage", "class"], "text"),
+    ("line_of_business", ["segment", "line", "business", "lob", "coverage"], "text"),
     ("effective_date", ["effective", "inception", "start", "date"], "date"),
     ("agency_code", ["agency", "agent", "producer"], "code"),
     ("territory", ["territory", "state", "region", "nation", "country"], "code"),
@@ -89,3 +89,42 @@ def match_headers(spark: SparkSession, cells: DataFrame) -> DataFrame:
     return (profiles.join(best, "name", "left")
             .select("name", F.when(F.col("score") >= MIN_SCORE, F.col("field")).alias("field"),
                     F.round(F.coalesce("score", F.lit(0.0)), 3).alias("score"), "value_kind", "files", "values"))
+
+
+def typed_submissions(spark: SparkSession, rows: DataFrame, matches: DataFrame) -> DataFrame:
+    """Submission rows as common, typed fields, whatever each sender called them.
+
+    ``rows`` are submission payloads (``raw_row_variant``, ``file_path``,
+    ``ingestion_id``); ``matches`` is the header map from :func:`match_headers`.
+    The header map is small (one row per distinct header name) and is applied
+    as a literal map; where several headers of a row map to one field, the
+    best-scoring header with a value wins.
+    """
+    from rawzone.functions.typed import to_date, to_decimal
+
+    pairs = [(r["name"], r["field"], float(r["score"])) for r in
+             matches.where(F.col("field").isNotNull()).select("name", "field", "score").collect()]
+    if not pairs:
+        return rows.select(*[F.lit(None).cast("string").alias(f) for f, _, _ in COMMON_FIELDS], "ingestion_id", "file_path")
+    field_of = F.create_map(*[x for n, f, _ in pairs for x in (F.lit(n), F.lit(f))])
+    score_of = F.create_map(*[x for n, _, sc in pairs for x in (F.lit(n), F.lit(sc))])
+    entries = F.map_entries(F.from_json("raw_row_variant", "map<string,string>"))
+    tagged = F.transform(entries, lambda e: F.struct(
+        (-F.element_at(score_of, e["key"])).alias("rank"), F.element_at(field_of, e["key"]).alias("field"),
+        e["value"].alias("value")))
+    usable = F.array_sort(F.filter(tagged, lambda t: t["field"].isNotNull() & t["value"].isNotNull()))
+    parsed = rows.select("ingestion_id", "file_path", usable.alias("_t"))
+
+    def pick(field):
+        return F.get(F.filter("_t", lambda t: t["field"] == F.lit(field)), 0)["value"]
+
+    kinds = {f: k for f, _, k in COMMON_FIELDS}
+    cols = []
+    for f, _, _ in COMMON_FIELDS:
+        v = pick(f)
+        if kinds[f] == "number":
+            v = to_decimal(F.regexp_replace(v, r"[$,]", ""), 14, 2)
+        elif kinds[f] == "date":
+            v = to_date(v, allow_midnight_time=True)
+        cols.append(v.alias(f))
+    return parsed.select(*cols, "ingestion_id", "file_path")
