@@ -163,3 +163,25 @@ def backfill_feeds(spark: SparkSession, specs: list[FeedSpec], archive: DataFram
         rows = current_rows(spark, spec, table_root).select(F.lit(spec.folder_name).alias("feed"), "*")
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+def feed_table_rows(spark: SparkSession, spec: FeedSpec, table_root: str, landing_root: str) -> DataFrame:
+    """A feed's live bronze rows with ``feed``, ``path`` (below the landing root) and
+    ``modification_time`` of the file each row came from.
+
+    The bronze table keeps only the five envelope columns; the file log written
+    with every batch supplies where and when each file landed, so reports can
+    run on stored tables instead of re-reading landing files.  Row positions
+    inside a file are not stored.
+    """
+    from rawzone.functions.paths import relative_path
+
+    rows = current_rows(spark, spec, table_root)
+    key = plain_path(F.col("file_path")) if spec.is_text else strip_scheme_col(F.col("file_path"))
+    files = _read_or_empty(spark, files_location(table_root, spec),
+                           "path string, modificationTime timestamp, length bigint, batch_id bigint")
+    latest = (files.select(strip_scheme_col(F.col("path")).alias("_plain"), "modificationTime")
+              .groupBy("_plain").agg(F.max("modificationTime").alias("modification_time")))
+    return (rows.withColumn("_plain", key).join(latest, "_plain", "left")
+            .select(F.lit(spec.folder_name).alias("feed"), *ENVELOPE_COLUMNS,
+                    relative_path(F.col("_plain"), landing_root, encoded=False).alias("path"), "modification_time"))

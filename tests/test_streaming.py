@@ -120,3 +120,15 @@ def test_ordered_loads_break_time_ties_by_path_and_stamp_each_load(spark, workdi
     stamps = (spark.read.parquet(table_location(tables, CSV)).groupBy("batch_id").agg(F.max("extracted_at").alias("t"))
               .orderBy("batch_id").collect())
     assert [r["t"] for r in stamps] == sorted(r["t"] for r in stamps)
+
+
+def test_stored_table_rows_match_a_fresh_load(spark, workdir):
+    from rawzone.streaming.maintenance import feed_table_rows
+    base = os.path.join(workdir, "landing/testing/statements")
+    write_file(base, "2024-01/a b.csv", b"id,amt\n1,10\n1,10\n", mtime=1_700_000_000)
+    write_file(base, "2024-02/c.csv", b"amt,id\n5,2\n", mtime=1_700_100_000)
+    ingest_feed(spark, CSV, workdir, f"{workdir}/t", f"{workdir}/c")
+    cols = ["feed", "ingestion_id", "file_path", "source_row_hash", "raw_row_variant", "path", "modification_time"]
+    stored = sorted(map(tuple, feed_table_rows(spark, CSV, f"{workdir}/t", workdir).select(*cols).collect()))
+    fresh = sorted(map(tuple, feed_rows(spark, CSV, workdir).select(*cols).collect()))
+    assert stored == fresh and len(stored) == 3
