@@ -52,12 +52,18 @@ def agency_number(c: Column) -> Column:
 
 
 def payload_entries(payload: Column) -> Column:
-    """The payload's key/value pairs as ``array<struct<key,value>>`` (text values)."""
-    return F.map_entries(F.from_json(payload, "map<string,string>"))
+    """The payload's pairs as ``array<struct<key,value>>`` with keys lower-cased once.
+
+    Text values; feeds keys to :func:`field_ci`.
+    """
+    entries = F.map_entries(F.from_json(payload, "map<string,string>"))
+    return F.transform(entries, lambda e: F.struct(F.lower(e["key"]).alias("key"), e["value"].alias("value")))
 
 
 def field_ci(entries: Column, name: str) -> Column:
-    """Value of the first key equal to ``name`` ignoring case, else null."""
-    lowered = name.lower()
-    hit = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(lowered))
+    """Value of the first key equal to ``name`` ignoring case, else null.
+
+    ``entries`` come from :func:`payload_entries` (keys already lower-cased).
+    """
+    hit = F.filter(entries, lambda e: e["key"] == F.lit(name.lower()))
     return F.get(hit, 0)["value"]
