@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rawzone.functions.paths import plain_path
+from rawzone.functions.paths import plain_path, strip_scheme_col
 from rawzone.sources.text_files import _case_sensitive, _read_paths, header_lines, header_names, parse_header_line
 
 COLUMNS_SCHEMA = "source_path string, columns array<string>"
@@ -62,19 +62,20 @@ def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times:
         listing = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime")
         paths = [r["path"] for r in listing.select("path").collect()]
         cols = csv_file_columns(spark, paths) if spec.file_format == "csv" else json_file_columns(spark, paths)
-        part = cols.select(F.lit(spec.folder_name).alias("feed"),
-                           relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
-                           F.lit(spec.file_format).alias("kind"), "columns")
-        if file_times is None:
-            times = listing.select(relative_path(F.col("path"), landing_root, encoded=False).alias("path"),
-                                   F.col("modificationTime").alias("modification_time"))
-            part = part.join(times, "path", "left")
+        # Every listed file appears; one without a header or a complete object has no columns.
+        files = listing.select(strip_scheme_col(F.col("path")).alias("source_path"), "modificationTime")
+        part = (files.join(cols, "source_path", "left").select(
+            F.lit(spec.folder_name).alias("feed"),
+            relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
+            F.lit(spec.file_format).alias("kind"),
+            F.coalesce("columns", F.array().cast("array<string>")).alias("columns"),
+            F.col("modificationTime").alias("modification_time")))
         parts.append(part)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     if file_times is not None:
-        out = out.join(file_times.select("path", "modification_time"), "path", "left")
+        out = out.drop("modification_time").join(file_times.select("path", "modification_time"), "path", "left")
     return out
 
 

@@ -30,9 +30,10 @@ def folder_of(landing_root: str, spec: FeedSpec) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files as the ``binaryFile`` source lists them, recursively.
 
-    Names starting with ``_`` or ``.`` are skipped by Spark's file listing.
-    Only the columns a caller selects are read: ``content`` is not loaded unless
-    used.
+    Names starting with ``_`` or ``.`` are skipped by Spark's file listing, and
+    a file of zero bytes gives no row (Spark makes no split for it; it holds no
+    data row either).  Only the columns a caller selects are read: ``content``
+    is not loaded unless used.
     """
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
             .load(escape_glob(folder)))
@@ -71,8 +72,8 @@ def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None =
 
 def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: list[str] | None = None,
                cached: list | None = None) -> tuple[DataFrame, DataFrame]:
-    """Loaded rows (``file_path``, ``raw_row_variant``, ``modification_time``) and
-    quarantined files (``path``, ``error``) for the given binary file listing.
+    """Loaded rows (``LOADED_COLUMNS``) and quarantined files (``path``,
+    ``error``) for the given binary file listing.
 
     ``paths`` is the listing's paths when the caller already holds them (a
     micro-batch); otherwise they are collected from ``files`` -- file paths
