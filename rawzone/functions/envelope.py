@@ -108,3 +108,19 @@ def envelope(df: DataFrame, payload="raw_row_variant", path="file_path",
         F.col("raw_row_variant"),
         *[F.col(quote_name(k)) for k in keep],
     )
+
+
+def canonical_order(df: DataFrame) -> DataFrame:
+    """The same columns in code-point order of their names (top level, case kept).
+
+    Two files whose headers are permutations of each other give the same
+    column order, hence the same payloads and hashes.
+    """
+    return df.select(*[F.col(quote_name(n)) for n in sorted_names(df.columns)])
+
+
+def with_file_path(df: DataFrame, source: str = "reader") -> DataFrame:
+    """Attach ``file_path``: the reader's ``_metadata.file_path`` (percent-encoded
+    URI) for text readers, or the ``path`` column of a ``binaryFile`` listing."""
+    col = F.col("_metadata.file_path") if source == "reader" else F.col("path")
+    return df.withColumn("file_path", col)

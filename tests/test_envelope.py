@@ -63,3 +63,13 @@ def test_source_column_named_file_path_stays_in_payload(spark):
     out = envelope(rows, "p", "src").first()
     assert out["raw_row_variant"] == '{"file_path":"x"}'
     assert out["file_path"] == "/real/path"
+
+
+def test_canonical_order_and_file_path(spark, tmp_path):
+    from rawzone.functions.envelope import canonical_order, with_file_path
+    df = spark.createDataFrame([(1, 2, 3, 4)], "`b` int, `A` int, `_x` int, `é` int")
+    assert canonical_order(df).columns == ["A", "_x", "b", "é"]
+    p = tmp_path / "a b.csv"
+    p.write_text("id\n1\n")
+    read = with_file_path(spark.read.option("header", True).csv(str(p)))
+    assert read.first()["file_path"].endswith("/a%20b.csv")
