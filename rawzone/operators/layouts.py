@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rawzone.functions.paths import plain_path, strip_scheme_col
+from rawzone.functions.paths import plain_path, strip_scheme
 from rawzone.sources.text_files import _case_sensitive, _read_paths, header_lines, header_names, parse_header_line
 
 COLUMNS_SCHEMA = "source_path string, columns array<string>"
@@ -59,11 +59,12 @@ def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times:
 
     parts = []
     for spec in specs:
-        listing = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime")
-        paths = [r["path"] for r in listing.select("path").collect()]
+        listed = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime").collect()
+        paths = [r["path"] for r in listed]
         cols = csv_file_columns(spark, paths) if spec.file_format == "csv" else json_file_columns(spark, paths)
         # Every listed file appears; one without a header or a complete object has no columns.
-        files = listing.select(strip_scheme_col(F.col("path")).alias("source_path"), "modificationTime")
+        files = spark.createDataFrame([(strip_scheme(r["path"]), r["modificationTime"]) for r in listed],
+                                      "source_path string, modificationTime timestamp")
         part = (files.join(cols, "source_path", "left").select(
             F.lit(spec.folder_name).alias("feed"),
             relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
