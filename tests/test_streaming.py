@@ -132,3 +132,19 @@ def test_stored_table_rows_match_a_fresh_load(spark, workdir):
     stored = sorted(map(tuple, feed_table_rows(spark, CSV, f"{workdir}/t", workdir).select(*cols).collect()))
     fresh = sorted(map(tuple, feed_rows(spark, CSV, workdir).select(*cols).collect()))
     assert stored == fresh and len(stored) == 3
+
+
+def test_command_line_loads_configured_feeds(spark, workdir, capsys):
+    from rawzone.__main__ import main
+    _claims_folder(workdir, 2)
+    config = os.path.join(workdir, "config")
+    spark.createDataFrame([("feed_test_claims", "testing", "/landing/testing/claims", "json", None, "compact",
+                            "testing.bronze_claims")],
+                          "feed string, domain string, landing_folder string, file_format string, header_rule string, "
+                          "payload_dialect string, target_table string").write.parquet(config)
+    args = ["--config", config, "--landing-root", workdir, "--table-root", f"{workdir}/t",
+            "--checkpoint-root", f"{workdir}/c"]
+    assert main(args) == 0
+    assert capsys.readouterr().out.strip() == "feed_test_claims\ttesting.bronze_claims\t5"
+    assert main(args) == 0
+    assert capsys.readouterr().out.strip().endswith("\t0")
