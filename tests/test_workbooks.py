@@ -62,6 +62,7 @@ def test_rows_padded_to_widest_row_and_header_only_sheet(spark):
         ("/w/wide.xlsx", {"a": "1", "col_1": "2", "col_2": "3"})]
 
 
+# Deliberately broken or foreign bytes, made up for the test.
 @pytest.mark.parametrize("content", [b"", b"Name,Premium\nA,1\n", b"PK\x03\x04 not really a zip", b"%PDF-1.4"])
 def test_not_a_workbook_is_reported_not_raised(spark, content):
     rows = parse_workbook_rows(_files(spark, [("/w/x.xlsx", content)]), "null", "spaced").collect()
