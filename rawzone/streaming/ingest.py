@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,6 @@ class IngestResult:
     table: str
     rows: int = 0
     batches: list[int] = field(default_factory=list)
-    files: int = 0
-    quarantined: int = 0
 
 
 def table_location(table_root: str, spec: FeedSpec) -> str:
@@ -172,8 +171,13 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
 
     folder = folder_of(landing_root, spec)
     with_content = spec.file_format in ("workbook", "mixed")
-    query = (file_stream(spark, folder, with_content, max_files_per_trigger)
-             .writeStream.foreachBatch(write_batch)
+    try:
+        files = file_stream(spark, folder, with_content, max_files_per_trigger)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return result  # nothing has landed yet; a later run starts the stream
+    query = (files.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

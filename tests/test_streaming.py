@@ -148,3 +148,9 @@ def test_command_line_loads_configured_feeds(spark, workdir, capsys):
     assert capsys.readouterr().out.strip() == "feed_test_claims\ttesting.bronze_claims\t5"
     assert main(args) == 0
     assert capsys.readouterr().out.strip().endswith("\t0")
+
+
+def test_feed_without_landing_folder_loads_nothing_until_files_arrive(spark, workdir):
+    assert ingest_feed(spark, CLAIMS, workdir, f"{workdir}/t", f"{workdir}/c").rows == 0
+    _claims_folder(workdir, 1)
+    assert ingest_feed(spark, CLAIMS, workdir, f"{workdir}/t", f"{workdir}/c").rows == 2
