@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rawzone.functions.envelope import pack_row_json
+from rawzone.functions.envelope import pack_row_json, quote_name
 from rawzone.functions.paths import escape_glob, plain_path, strip_scheme
 
 # Reader options every CSV feed shares: a header line, every value text,
@@ -304,7 +304,7 @@ def scan_csv_declared(spark: SparkSession, paths: list[str], declared: list[str]
         for n in names:
             by_lower.setdefault(n.lower(), n)
         df = read_csv_layout(spark, group_paths, names, options)
-        cols = [(F.col(f"`{by_lower[d.lower()]}`") if d.lower() in by_lower else F.lit(None).cast("string")).alias(d)
+        cols = [(F.col(quote_name(by_lower[d.lower()])) if d.lower() in by_lower else F.lit(None).cast("string")).alias(d)
                 for d in declared]
         parts.append(df.select(*cols, F.col("_metadata.file_path").alias("file_path")))
     if not parts:
@@ -323,4 +323,4 @@ def scan_jsonl_declared(spark: SparkSession, paths: list[str], declared: list[st
     ``file_path`` (URI).
     """
     df = spark.read.schema(all_text_schema(declared)).option("mode", "PERMISSIVE").json(_read_paths(paths))
-    return df.select(*[F.col(f"`{d}`") for d in declared], F.col("_metadata.file_path").alias("file_path"))
+    return df.select(*[F.col(quote_name(d)) for d in declared], F.col("_metadata.file_path").alias("file_path"))
