@@ -48,6 +48,7 @@ def test_streamed_state_equals_batch_result(spark, workdir):
     _claims_folder(workdir)
     current = ClaimsCurrent(spark, f"{workdir}/current", workdir)
     seen = FirstSeenHashes(spark, f"{workdir}/seen", workdir)
+    other = FirstSeenHashes(spark, f"{workdir}/seen", workdir)
 
     def both(batch_id, rows, bad, files):
         current.recorder()(batch_id, rows, bad, files)
@@ -57,8 +58,16 @@ def test_streamed_state_equals_batch_result(spark, workdir):
     batch = feed_rows(spark, CLAIMS, workdir)
     assert sorted(map(tuple, current.current().collect())) == sorted(map(tuple, claims_current(batch).collect()))
     assert sorted(map(tuple, seen.result().collect())) == sorted(map(tuple, first_seen_hashes(batch).collect()))
+    # Compacting the logs, then streaming more files, keeps the same answers.
+    assert current.compact() is not None and all(b is not None for b in seen.compact())
+    write_file(os.path.join(workdir, "landing/testing/claims"), "2025-01/late.jsonl",
+               b'{"claim_id": "C0", "status": "LATE"}', mtime=1_800_000_000)
+    ingest_feed(spark, CLAIMS, workdir, f"{workdir}/tables", f"{workdir}/ckpt", max_files_per_trigger=2, on_batch=both)
+    batch = feed_rows(spark, CLAIMS, workdir)
+    assert sorted(map(tuple, current.current().collect())) == sorted(map(tuple, claims_current(batch).collect()))
+    assert sorted(map(tuple, seen.result().collect())) == sorted(map(tuple, first_seen_hashes(batch).collect()))
     latest = {r["claim_id"]: r["status"] for r in current.current().collect()}
-    assert latest == {"C0": "S6", "C1": "S5", "C2": "S5"}
+    assert latest == {"C0": "LATE", "C1": "S5", "C2": "S5"}
 
 
 def test_reload_replaces_rewritten_file_and_seed_is_kept(spark, workdir):
@@ -154,3 +163,25 @@ def test_feed_without_landing_folder_loads_nothing_until_files_arrive(spark, wor
     assert ingest_feed(spark, CLAIMS, workdir, f"{workdir}/t", f"{workdir}/c").rows == 0
     _claims_folder(workdir, 1)
     assert ingest_feed(spark, CLAIMS, workdir, f"{workdir}/t", f"{workdir}/c").rows == 2
+
+
+def test_first_seen_state_keeps_feeds_apart_across_compaction(spark, workdir):
+    claims_base = _claims_folder(workdir, 3)
+    csv_base = os.path.join(workdir, "landing/testing/statements")
+    for i in range(6):
+        write_file(csv_base, f"s{i}.csv", f"id\n{i}\n".encode(), mtime=1_700_000_000 + i)
+    seen = FirstSeenHashes(spark, f"{workdir}/seen", workdir)
+    run = [(CSV, "statements", 1), (CLAIMS, "claims", 1)]
+    for spec, name, per in run:
+        ingest_feed(spark, spec, workdir, f"{workdir}/t", f"{workdir}/c/{name}", max_files_per_trigger=per,
+                    on_batch=seen.recorder(name))
+    seen.compact()
+    write_file(claims_base, "2025-02/new.jsonl", b'{"claim_id": "C9"}', mtime=1_800_000_000)
+    ingest_feed(spark, CLAIMS, workdir, f"{workdir}/t", f"{workdir}/c/claims", on_batch=seen.recorder("claims"))
+    reopened = FirstSeenHashes(spark, f"{workdir}/seen", workdir, feeds=["statements", "claims"])
+    got = {(r["feed"], r["source_row_hash"]): (r["first_path"], r["copies"], r["files"]) for r in reopened.result().collect()}
+    claims_rows = feed_rows(spark, CLAIMS, workdir).withColumn("feed", F.lit("claims"))
+    csv_rows = feed_rows(spark, CSV, workdir).withColumn("feed", F.lit("statements"))
+    want = {(r["feed"], r["source_row_hash"]): (r["first_path"], r["copies"], r["files"])
+            for r in first_seen_hashes(claims_rows.unionByName(csv_rows)).collect()}
+    assert got == want and len(got) == 6 + 7
