@@ -185,3 +185,48 @@ def test_first_seen_state_keeps_feeds_apart_across_compaction(spark, workdir):
     want = {(r["feed"], r["source_row_hash"]): (r["first_path"], r["copies"], r["files"])
             for r in first_seen_hashes(claims_rows.unionByName(csv_rows)).collect()}
     assert got == want and len(got) == 6 + 7
+
+
+def test_running_counts_are_replay_safe(spark, workdir):
+    from rawzone.streaming.stamps import RunningCounts
+    counts = RunningCounts(spark, f"{workdir}/counts")
+    record = counts.recorder(CLAIMS)
+    rows = spark.createDataFrame([("{}",), ('{"a":"1"}',)], "raw_row_variant string")
+    files = spark.createDataFrame([("/x/a.jsonl",), ("/x/b.jsonl",)], "path string")
+    bad = spark.createDataFrame([("/x/b.jsonl",)], "path string")
+    record(0, rows, bad, files)
+    record(0, rows, bad, files)  # the same batch replayed after a restart
+    record(1, rows.limit(1), bad.limit(0), files.limit(1))
+    out = {r["feed"]: (r["files"], r["rows"], r["empty_payloads"]) for r in counts.totals([CLAIMS, CSV]).collect()}
+    assert out == {"feed_test_claims": (2, 3, 2), "feed_test_csv": (0, 0, 0)}
+
+
+def test_rows_are_attributed_to_the_run_that_loaded_them(spark, workdir):
+    from rawzone.streaming.ingest import rows_by_run
+    base = os.path.join(workdir, "landing/testing/statements")
+    write_file(base, "a.csv", b"id\n1\n2\n", mtime=1_700_000_000)
+    tables, ckpt = f"{workdir}/t", f"{workdir}/c"
+    run1 = ingest_feed(spark, CSV, workdir, tables, ckpt)
+    write_file(base, "b.csv", b"id\n3\n", mtime=1_600_000_000)  # lands later with an older time
+    run2 = ingest_feed(spark, CSV, workdir, tables, ckpt)
+    run3 = ingest_feed(spark, CSV, workdir, tables, ckpt)
+    assert (run1.rows, run2.rows, run3.rows) == (2, 1, 0)
+    got = sorted((r["run"], r["raw_row_variant"]) for r in rows_by_run(spark, CSV, tables, [run1, run2, run3]).collect())
+    assert got == [(1, '{"id":"1"}'), (1, '{"id":"2"}'), (2, '{"id":"3"}')]
+
+
+def test_mixed_folder_loads_both_kinds_and_quarantines_the_rest(spark, workdir):
+    from rawzone.plans.feeds import with_format
+    from rawzone.streaming.ingest import quarantine_location
+    base = os.path.join(workdir, "landing/books/inbox")
+    write_file(base, "a.CSV", b"Insured,Prem\nAlder,1\n")
+    write_file(base, "b.xlsx", make_xlsx({"S": [["Insured", "Prem"], ["Birch", 2]]}))
+    # Made-up foreign and broken bytes that must not load.
+    write_file(base, "c.pdf", b"%PDF-1.4")
+    write_file(base, "d.xlsx", b"not a workbook")
+    spec = with_format(BOOKS, "mixed")
+    res = ingest_feed(spark, spec, workdir, f"{workdir}/t", f"{workdir}/c")
+    rows = sorted(r["raw_row_variant"] for r in read_bronze(spark, table_location(f"{workdir}/t", spec)).collect())
+    assert res.rows == 2 and rows == ['{"Insured": "Birch", "Prem": "2"}', '{"Insured":"Alder","Prem":"1"}']
+    bad = sorted(os.path.basename(r["path"]) for r in spark.read.parquet(quarantine_location(f"{workdir}/t", spec)).collect())
+    assert bad == ["c.pdf", "d.xlsx"]
