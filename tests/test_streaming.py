@@ -230,3 +230,20 @@ def test_mixed_folder_loads_both_kinds_and_quarantines_the_rest(spark, workdir):
     assert res.rows == 2 and rows == ['{"Insured": "Birch", "Prem": "2"}', '{"Insured":"Alder","Prem":"1"}']
     bad = sorted(os.path.basename(r["path"]) for r in spark.read.parquet(quarantine_location(f"{workdir}/t", spec)).collect())
     assert bad == ["c.pdf", "d.xlsx"]
+
+
+def test_backfill_seeds_archive_rows_and_skips_archived_files(spark, workdir):
+    from rawzone.streaming.maintenance import backfill_feeds
+    base = os.path.join(workdir, "landing/testing/statements")
+    write_file(base, "2024-01/old.csv", b"id\n1\n")      # already in the archive
+    write_file(base, "2024-02/new.csv", b"id\n2\n")
+    archive = spark.createDataFrame([
+        (7, "/landing/testing/statements/2024-01/old.csv", None, "h1", '{"id":"1"}'),
+        (8, "/landing/testing/claims/2023-12/c.jsonl", None, "h2", '{"claim_id":"C1"}'),
+    ], "ingestion_id bigint, file_path string, extracted_at timestamp, source_row_hash string, raw_row_variant string")
+    out = backfill_feeds(spark, [CSV, CLAIMS], archive, workdir, f"{workdir}/t", f"{workdir}/c", load_landing={CSV.feed})
+    got = sorted((r["feed"], r["file_path"].rsplit("/", 2)[-2:][0] + "/" + r["file_path"].rsplit("/", 1)[-1],
+                  r["raw_row_variant"]) for r in out.collect())
+    assert got == [("claims", "2023-12/c.jsonl", '{"claim_id":"C1"}'),
+                   ("statements", "2024-01/old.csv", '{"id":"1"}'),
+                   ("statements", "2024-02/new.csv", '{"id":"2"}')]

@@ -153,3 +153,26 @@ def test_period_rollforward_and_endorsement_running_totals(spark):
     hist = [(r["endorsement_id"], r["seq"], r["running_change"]) for r in
             business.endorsement_history(rows).orderBy("seq").collect()]
     assert hist == [("E1", 1, Decimal("0.00")), ("E2", 2, Decimal("7.00")), ("E3", 3, Decimal("8.00"))]
+
+
+def test_sketch_estimates_stay_within_their_bounds(spark):
+    import random
+
+    from rawzone.operators.profiling import distinct_payload_estimate, payload_length_quantiles
+    rnd = random.Random(11)
+    # Made-up payloads of varied length, with many repeats of a few hot contents.
+    payloads = [f'{{"k":"{"x" * rnd.randint(1, 400)}{i % 3000}"}}' for i in range(20000)] + ['{}'] * 5000
+    rows = spark.createDataFrame([(p,) for p in payloads], "raw_row_variant string").withColumn(
+        "feed", F.lit("f")).withColumn("source_row_hash", F.sha2("raw_row_variant", 256))
+    est = distinct_payload_estimate(rows).first()
+    exact = len(set(payloads))
+    assert est["rows"] == len(payloads) and abs(est["distinct_estimate"] - exact) <= 0.05 * exact
+    q = payload_length_quantiles(rows).first()
+    lengths = sorted(len(p.encode()) for p in payloads)
+    n = len(lengths)
+    for name, frac in (("p50", 0.5), ("p90", 0.9), ("p99", 0.99)):
+        value = q[name]
+        assert value in set(lengths)
+        lo, hi = lengths.index(value), n - 1 - lengths[::-1].index(value)
+        target = frac * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
