@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rawzone.functions.paths import extension, feed_folder, is_hidden_name, month_folder
+from rawzone.functions.paths import feed_folder, is_hidden_name, month_folder
 
 LANDING_TABLES = ("carrier_landing", "period_landing", "new_business_landing")
 MICROS_PER_HOUR = 3_600_000_000

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from rawzone.functions.paths import plain_path, strip_scheme
 from rawzone.sources.text_files import _case_sensitive, _read_paths, header_lines, header_names, parse_header_line
