@@ -198,3 +198,25 @@ def claims_current(rows: DataFrame) -> DataFrame:
     return (versions.groupBy("claim_id")
             .agg(F.max_by(F.struct(*CLAIM_TEXT_KEYS, "source_path", "updated_at"), F.struct(*ROW_ORDER)).alias("r"))
             .select("claim_id", "r.*"))
+
+
+def agency_code_mismatches(policies: DataFrame, lines: DataFrame) -> DataFrame:
+    """Policies whose agency in the policy extracts differs from the agency on their commission lines.
+
+    ``policies`` carry ``carrier_policy_id`` and ``agency_code``; ``lines``
+    carry ``policy_id`` and ``agency_id``.  Codes compare as numbers
+    (``00042`` = ``42``); ids compare as trimmed text.  One row per policy
+    that appears on both sides with differing agency sets.  Both sides are
+    reduced to one row per (policy, agency) before the join.
+    """
+    pol = (policies.select(F.trim("carrier_policy_id").alias("policy_id"), agency_number(F.col("agency_code")).alias("agency"))
+           .where(F.col("policy_id").isNotNull() & F.col("agency").isNotNull())
+           .groupBy("policy_id").agg(F.array_sort(F.collect_set("agency")).alias("policy_agencies")))
+    com = (lines.select(F.trim("policy_id").alias("policy_id"), agency_number(F.col("agency_id")).alias("agency"))
+           .where(F.col("policy_id").isNotNull() & F.col("agency").isNotNull())
+           .groupBy("policy_id", "agency").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("policy_id").agg(F.array_sort(F.collect_list("agency")).alias("commission_agencies"),
+                                     F.sum("n").alias("commission_lines")))
+    return (pol.join(com, "policy_id")
+            .where(F.col("policy_agencies") != F.col("commission_agencies"))
+            .select("policy_id", "policy_agencies", "commission_agencies", "commission_lines"))

@@ -176,3 +176,13 @@ def test_sketch_estimates_stay_within_their_bounds(spark):
         lo, hi = lengths.index(value), n - 1 - lengths[::-1].index(value)
         target = frac * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_agency_code_mismatches(spark):
+    policies = spark.createDataFrame([("P1", "0042"), ("P1", "42"), ("P2", "0007"), ("P3", "9"), (" P4", "1")],
+                                     "carrier_policy_id string, agency_code string")
+    lines = spark.createDataFrame([("P1", "00042"), ("P1", "42"), ("P2", "8"), ("P2", "7"), ("P4 ", "2"), ("P5", "1")],
+                                  "policy_id string, agency_id string")
+    out = {r["policy_id"]: (r["policy_agencies"], r["commission_agencies"], r["commission_lines"])
+           for r in business.agency_code_mismatches(policies, lines).collect()}
+    assert out == {"P2": ([7], [7, 8], 2), "P4": ([1], [2], 1)}
