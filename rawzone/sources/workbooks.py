@@ -95,7 +95,7 @@ def workbook_inventory(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(file_mapper(_inventory_rows, INVENTORY_SCHEMA), INVENTORY_SCHEMA)
 
 
-def _cell_rows(header_rule: str):
+def _cell_rows(header_rule: str, last_per_name: bool):
     def fn(path, content):
         from rawzone.sources import xlsx
 
@@ -104,17 +104,23 @@ def _cell_rows(header_rule: str):
         except xlsx.NotAWorkbook:
             return
         for r, headers, values, formulas in xlsx.data_rows(sheet, header_rule):
-            for j, (name, v) in enumerate(zip(headers, values)):
+            positions = range(len(headers))
+            if last_per_name:
+                positions = sorted({name: j for j, name in enumerate(headers)}.values())
+            for j in positions:
                 yield {"path": path, "row_number": r, "position": j, "column_letter": xlsx.column_letter(j + 1),
-                       "name": name, "value": xlsx.cell_text(v), "formula": formulas.get(j + 1)}
+                       "name": headers[j], "value": xlsx.cell_text(values[j]), "formula": formulas.get(j + 1)}
 
     return fn
 
 
-def workbook_cell_table(files: DataFrame, header_rule: str = "null") -> DataFrame:
+def workbook_cell_table(files: DataFrame, header_rule: str = "null", last_per_name: bool = False) -> DataFrame:
     """One row per data cell (every header position of every row after the header).
 
     ``formula`` holds the formula text of a cell whose formula has no cached
-    result (those cells load as null).
+    result (those cells load as null).  ``last_per_name`` keeps, for a header
+    name used at several positions, only its last position -- the cell a
+    row's record holds -- decided in the parsing task, without a shuffle.
     """
-    return files.select("path", "content").mapInArrow(file_mapper(_cell_rows(header_rule), CELL_SCHEMA), CELL_SCHEMA)
+    mapper = file_mapper(_cell_rows(header_rule, last_per_name), CELL_SCHEMA)
+    return files.select("path", "content").mapInArrow(mapper, CELL_SCHEMA)
