@@ -9,6 +9,7 @@ or a test) do we create a private scratch folder and set it.
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -37,3 +38,21 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
         local = path[5:] if path.startswith("file:") else path
         os.makedirs(local, exist_ok=True)
     return path
+
+
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Functions that run in Python workers are unpickled by import, so a package
+    found only on the driver's path would fail there.
+    """
+    context = spark.sparkContext
+    if context.applicationId in _shipped:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="rawzone-package-")
+    context.addPyFile(shutil.make_archive(f"{folder}/rawzone", "zip", os.path.dirname(package), "rawzone"))
+    _shipped.add(context.applicationId)
