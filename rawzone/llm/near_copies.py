@@ -34,6 +34,17 @@ def _set_key(values: np.ndarray) -> np.uint64:
     return W.mix(np.array([np.sum(W.mix(values ^ np.uint64(0x5851F42D4C957F2D))) + np.uint64(len(values))]))[0]
 
 
+def _parities(values: np.ndarray) -> np.ndarray:
+    """Bitmap of a power of two, at least as many bits as values: whether an odd number of them falls on each.
+
+    Each value that only one of two sets holds changes one bit, so the number of
+    differing bits never exceeds the number of such values.
+    """
+    bits = 1 << max(6, (len(values) - 1).bit_length())
+    counts = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def _profiles(size: int):
     """Per document its id, set size and set hash; per slice of a batch the shingles of several sets."""
 
@@ -42,12 +53,13 @@ def _profiles(size: int):
 
         for batch in batches:
             for texts in W.text_slices(batch.column(2)):
-                counts, keys, sets, known = [], [], [], set()
+                counts, keys, bitmaps, sets, known = [], [], [], [], set()
                 for row in W.row_shingles(W.words_of(texts), size):
                     values = np.unique(row)
                     key = _set_key(values)
                     counts.append(len(values))
                     keys.append(key)
+                    bitmaps.append(_parities(values))
                     if key not in known:
                         known.add(key)
                         sets.append(values)
@@ -58,9 +70,10 @@ def _profiles(size: int):
                 repeated[0], times_of[0] = W.as_long(values[shared]), times[shared].astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(i).slice(texts.first_row, len(texts)) for i in (0, 1)] + [pa.array(counts, pa.int64()),
-                     pa.array(W.as_long(np.array(keys, np.uint64))), pa.array(repeated, pa.list_(pa.int64())),
+                     pa.array(W.as_long(np.array(keys, np.uint64))),
+                     pa.array(bitmaps, pa.list_(pa.int64())), pa.array(repeated, pa.list_(pa.int64())),
                      pa.array(times_of, pa.list_(pa.int32()))],
-                    ["doc_id", "row_key", "n_shingles", "set_key", "repeated", "times"])
+                    ["doc_id", "row_key", "n_shingles", "set_key", "parities", "repeated", "times"])
 
     return run
 
@@ -68,7 +81,8 @@ def _profiles(size: int):
 def shingle_profiles(docs: DataFrame, size: int = 5) -> DataFrame:
     """``doc_id, row_key, n_shingles, set_key`` per document, with each task's repeated shingles beside them."""
     return map_batches(docs.select("doc_id", row_key(), "text"), _profiles(size),
-                       "doc_id long, row_key long, n_shingles long, set_key long, repeated array<long>, times array<int>")
+                       "doc_id long, row_key long, n_shingles long, set_key long, parities array<long>, "
+                       "repeated array<long>, times array<int>")
 
 
 def row_key():
@@ -100,12 +114,12 @@ def _prefixes(size: int, percent: int, common):
                     sizes.append(n)
                 if out:
                     lengths = [len(x) for x in out]
+                    places = np.concatenate([np.arange(x) for x in lengths])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(W.as_long(np.concatenate(out))),
                          pa.array(np.repeat(W.as_long(np.array(keys, np.uint64)), lengths)),
-                         pa.array(np.repeat(np.array(sizes, np.int32), lengths)),
-                         pa.array(np.concatenate([np.arange(x, dtype=np.int32) for x in lengths]))],
-                        ["shingle", "grp", "n", "place"])
+                         pa.array((np.repeat(np.array(sizes, np.int64), lengths) << 32) + places)],
+                        ["shingle", "grp", "n_and_place"])
 
     return run
 
@@ -145,13 +159,29 @@ def _can_be_similar(percent: int) -> str:
     return (f"x.grp <> y.grp and {100 + percent} * least(x.n - x.place, y.n - y.place) >= {percent} * (x.n + y.n)")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose whole sets are similar enough."""
+def _similar(pairs: DataFrame, docs: DataFrame, bitmaps: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose whole sets are similar enough.
+
+    Bitmaps of parities rule out most others first; only texts of the rest are read.
+    """
+    of = lambda side: bitmaps.select(F.col("set_key").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                     F.col("parities").alias(f"of_{side}"), F.col("doc_id").alias(f"doc_{side}"))
+    half = lambda x, n: F.zip_with(F.slice(x, 1, n), F.slice(x, n + 1, n), lambda p, q: p.bitwiseXOR(q))
+    fold = lambda x, y: F.when(F.size(x) > F.size(y), half(x, F.size(y))).otherwise(x)
+    differ = F.aggregate(F.zip_with(fold(F.col("of_a"), F.col("of_b")), fold(F.col("of_b"), F.col("of_a")),
+                                    lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda s, x: s + x)
+    close = save(pairs.join(of("a"), "a").join(of("b"), "b")
+                 .where((100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b")))
+                 .select("a", "b", "doc_a", "doc_b"), "close")
+    chosen = save(close.select(F.explode(F.array("doc_a", "doc_b")).alias("doc_id")).distinct(), "chosen")
+    texts = join_few(docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text"), chosen, "doc_id", "left_semi")
+    sets = save(map_batches(texts.select("text"), _sets(size), "grp long, shingles array<long>"), "sets")
     left = sets.select(F.col("grp").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("grp").alias("b"), F.col("shingles").alias("of_b"))
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(right, "b").join(left, "a")
-            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
+    return save(close.select("a", "b").join(right, "b").join(left, "a")
+                .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct(),
+                "links")
 
 
 def _mixed_runs(runs: DataFrame, found: DataFrame) -> DataFrame:
@@ -178,22 +208,23 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     profiles = save(shingle_profiles(docs, size), "profiles")
     common = _common_shingles(spark, profiles)
     keys = profiles.select("doc_id", "row_key", "n_shingles", "set_key")
-    entries = map_batches(docs.select("text"), _prefixes(size, percent, common), "shingle long, grp long, n int, place int")
-    run = Window.partitionBy("shingle").orderBy("n", "grp")
-    entry = F.struct("grp", "n", "place")
-    runs = save(entries.select("shingle", entry.alias("x"), F.first(entry).over(run).alias("first"),
-                               F.lag(entry).over(run).alias("before")).where("x.grp <> before.grp"), "runs")
+    entries = map_batches(docs.select("text"), _prefixes(size, percent, common), "shingle long, grp long, n_and_place long")
+    run = Window.partitionBy("shingle").orderBy("n_and_place", "grp")
+    beside = {"x": (F.col("grp"), F.col("n_and_place"))} | {
+        name: (of("grp").over(run), of("n_and_place").over(run)) for name, of in (("first", F.first), ("before", F.lag))}
+    entry = lambda name: F.struct(F.col(f"{name}_grp").alias("grp"), F.expr(f"int({name}_at >> 32)").alias("n"),
+                                  F.expr(f"int({name}_at & 2147483647)").alias("place")).alias(name)
+    runs = save(entries.select("shingle", *[c.alias(f"{name}_{part}") for name, of in beside.items()
+                                            for part, c in zip(("grp", "at"), of)])
+                .where("x_grp <> before_grp").select("shingle", *map(entry, beside)), "runs")
     pairs = save(runs.select("x", F.explode(F.array("first", "before")).alias("y")).where(_can_be_similar(percent))
                  .select(F.least("x.grp", "y.grp").alias("a"), F.greatest("x.grp", "y.grp").alias("b")).distinct(),
                  "pairs")
 
-    in_runs = runs.select(F.explode(F.array("x.grp", "first.grp")).alias("grp")).distinct()
-    chosen = save(keys.join(in_runs, keys.set_key == in_runs.grp, "left_semi").groupBy("set_key")
-                  .agg(F.min(F.coalesce("doc_id", F.lit(0))).alias("doc_id")).select("doc_id").distinct(), "chosen")
-    texts = join_few(docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text"), chosen, "doc_id", "left_semi")
-    sets = save(map_batches(texts.select("text"), _sets(size), "grp long, shingles array<long>")
-                .join(in_runs, "grp", "left_semi"), "sets")
-    links = save(_similar(pairs, sets, percent), "links")
+    bitmaps = save(profiles.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min(F.struct(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "n_shingles", "parities")).alias("x"))
+        .select("set_key", "x.*"), "bitmaps")
+    links = _similar(pairs, docs, bitmaps, size, percent)
     found = save(connected_components(links), "components")
 
     for every_pair in (False, True):
@@ -208,7 +239,7 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> D
         rest = save(rest.where(_can_be_similar(percent))
                     .select(F.least("x.grp", "y.grp").alias("a"), F.greatest("x.grp", "y.grp").alias("b")).distinct()
                     .join(pairs, ["a", "b"], "left_anti"), "pairs")
-        more = save(_similar(rest, sets, percent), "links")
+        more = _similar(rest, docs, bitmaps, size, percent)
         if not more.isEmpty():
             pairs, links = pairs.union(rest), links.union(more)
             found = save(connected_components(links), "components")

@@ -165,13 +165,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         .alias("first"), F.when(F.col("behind_only") == 1, F.least("one.last", half - 1)).otherwise(F.col("one.last"))
         .alias("last")).where("first <= last")
     open_ = save(open_.groupBy("doc").agg(F.collect_list(F.struct("first", "last")).alias("parts")), "open")
-    one_each = join_few(texts.select("doc", "text"), open_, "doc").dropDuplicates(["doc"])
+    one_each = join_few(texts.select("doc", "text"), open_, "doc", array="parts").dropDuplicates(["doc"])
     windows = map_batches(one_each.select("doc", "text", "parts"), _windows(length),
                           "window long, doc long, start long")
     equal = Window.partitionBy("window").orderBy("doc", "start")
     exact = (windows.select("*", F.lag("start").over(equal).alias("before"), F.lead("start").over(equal).alias("after"))
-             .where("before is not null or after is not null")
-             .select("doc", F.col("start").alias("first"), (F.col("start") + length).alias("end")))
+             .where("before is not null or after is not null"))
+    # consecutive windows become one span
+    place = F.row_number().over(Window.partitionBy("doc").orderBy("start"))
+    exact = (exact.select("doc", "start", (F.col("start") - place).alias("run")).groupBy("doc", "run")
+             .agg(F.min("start").alias("first"), (F.max("start") + length).alias("end")).drop("run"))
     whole = (segments.join(kinds.where("n > 1").select("least", "hash"), ["least", "hash"], "left_semi")
              .select("doc", "first", (F.col("last") + length).alias("end")))
     return exact.union(whole).groupBy("doc").agg(F.collect_set(F.struct("first", "end")).alias("spans"))
@@ -187,7 +190,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     rows = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("doc", F.xxhash64("doc_id", "text"))
     spans = save(repeated_spans(rows.where(F.octet_length("text") >= length), length), "spans")
-    cut = join_few(rows.select("doc", "text"), spans, "doc").dropDuplicates(["doc"])
+    cut = join_few(rows.select("doc", "text"), spans, "doc", array="spans").dropDuplicates(["doc"])
     cut = save(map_batches(cut.select("doc", "text", "spans"), _remainders,
                            "doc long, n_removed long, n_spans long, kept_sha256 string"), "cut")
     whole = rows.select("doc_id", "doc", F.octet_length("text").cast("long").alias("n_bytes"),

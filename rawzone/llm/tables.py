@@ -29,13 +29,17 @@ def save(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-#: Rows of a join side that are sent to every executor; a larger side is shuffled.
-BROADCAST_ROWS = 500_000
+#: Values of a join side that are sent to every executor; a larger side is shuffled.
+BROADCAST_VALUES = 500_000
 
 
-def join_few(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join wide ``rows`` with a stored narrow table, without shuffling ``rows`` if that table is small."""
-    return rows.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
+def join_few(rows: DataFrame, few: DataFrame, on: str, how: str = "inner", array: str | None = None) -> DataFrame:
+    """Join wide ``rows`` with a stored narrow table, without shuffling ``rows`` if that table is small.
+
+    Its size is counted in rows, or in elements of the column ``array``.
+    """
+    values = few.agg(F.sum(F.size(array))).first()[0] or 0 if array else few.count()
+    return rows.join(F.broadcast(few) if values <= BROADCAST_VALUES else few, on, how)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
