@@ -47,9 +47,11 @@ def fit(x: np.ndarray, y: np.ndarray, steps: int = 1000, rate: float = 0.1, deca
     rng = np.random.default_rng(1)
     parts = [np.zeros(1, np.float32), np.zeros(x.shape[1], np.float32),
              rng.normal(0, 0.05, (x.shape[1], _FACTORS)).astype(np.float32)]
+    if not len(y):
+        return parts
     first, second = [np.zeros_like(p) for p in parts], [np.zeros_like(p) for p in parts]
-    weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) / max(len(y), 1)
-    weight = weight.astype(np.float32)
+    weight = np.where(y > 0, 0.5 / max(y.mean(), 1e-9), 0.5 / max(1 - y.mean(), 1e-9)) 
+    weight = (weight / len(y)).astype(np.float32)
     for step in range(1, steps + 1):
         b, w, v = parts
         off = weight * (1 / (1 + np.exp(-np.clip(b + x @ w + _pair_sums(x, v), -30, 30))) - y)
