@@ -83,7 +83,7 @@ def latest_policy_version(policies: DataFrame) -> DataFrame:
     """Each policy's most recent extract row (month, then newest file, then smallest hash)."""
     w = Window.partitionBy("carrier_policy_id").orderBy(
         F.col("extract_month").desc_nulls_last(), F.col("origin_rank").desc(), F.col("file_time").desc(),
-        F.col("file_path").desc(), F.col("source_row_hash").asc())
+        F.col("source_row_hash").asc(), F.col("file_path").asc())
     return (policies.where(F.col("carrier_policy_id").isNotNull())
             .withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
             .select("carrier_policy_id", "extract_month", "agency_code", "policy_status", "effective_date",

@@ -41,11 +41,12 @@ def _record_rows(header_rule: str, dialect: str):
         from rawzone.sources import xlsx
 
         try:
-            sheet = xlsx.read_active_sheet(content or b"")
-        except xlsx.NotAWorkbook as exc:
-            yield {"path": path, "readable": False, "error": str(exc)[:500]}
+            # all rows before the first goes out: of a damaged workbook none is kept
+            records = list(xlsx.data_records(xlsx.read_active_sheet(content or b""), header_rule))
+        except xlsx.BROKEN as exc:
+            yield {"path": path, "readable": False, "error": f"{type(exc).__name__}: {exc}"}
             return
-        for r, record in xlsx.data_records(sheet, header_rule):
+        for r, record in records:
             out = {"path": path, "readable": True, "row_number": r}
             if dialect == "spaced":
                 out["spaced"] = json.dumps(record, sort_keys=True)
@@ -77,10 +78,10 @@ def _inventory_rows(path, content):
 
     try:
         sheet = xlsx.read_active_sheet(content or b"")
-    except xlsx.NotAWorkbook as exc:
-        yield {"path": path, "readable": False, "error": str(exc)[:500]}
+        first = sheet.row_values(1) if sheet.height >= 1 else []
+    except xlsx.BROKEN as exc:
+        yield {"path": path, "readable": False, "error": f"{type(exc).__name__}: {exc}"}
         return
-    first = sheet.row_values(1) if sheet.height >= 1 else []
     yield {
         "path": path, "readable": True, "sheets": sheet.sheet_names, "active_sheet": sheet.active_name,
         "width": sheet.width, "height": sheet.height, "data_rows": max(sheet.height - 1, 0),

@@ -24,6 +24,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from dataclasses import dataclass, field
 from xml.etree import ElementTree as ET
 
@@ -35,7 +36,16 @@ NS_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 BUILTIN_DATE_FORMAT_IDS = {14, 15, 16, 17, 18, 19, 20, 21, 22, 45, 47}
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
-_FORMAT_NOISE = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]|_.|\*.')
+
+# Parts of a number format: text that is shown as it is, the end of a section, date and time fields.
+_FORMAT_PARTS = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]|(?P<end>;)|(?P<field>[dmyhs])', re.I | re.S)
+
+_DAY = 86_400_000  # milliseconds
+
+
+#: What reading damaged bytes can raise, in the package or in a cell.
+BROKEN = (KeyError, IndexError, ValueError, OverflowError, NotImplementedError, EOFError, ET.ParseError,
+          zipfile.BadZipFile, zlib.error)
 
 
 class NotAWorkbook(ValueError):
@@ -64,26 +74,27 @@ def is_date_format(code: str | None) -> bool:
     Only the first section counts; quoted text, escaped characters, bracketed
     parts (colours, locales, elapsed time) and padding are ignored.
     """
-    if not code:
-        return False
-    first = code.split(";")[0]
-    return re.search(r"[dmyhsDMYHS]", _FORMAT_NOISE.sub("", first)) is not None
+    for part in _FORMAT_PARTS.finditer(code or ""):
+        if part["end"] or part["field"]:
+            return part["field"] is not None
+    return False
 
 
 def serial_to_datetime(value: float, date1904: bool):
-    """Excel serial number to ``datetime`` (or ``time`` for a fraction of a day).
+    """The moment a serial number stands for, to the millisecond; a ``time`` below one day.
 
-    Rounded to milliseconds.  In the 1900 system serials below 60 are shifted by
-    one day, because that system counts a 29 February 1900 that never existed.
+    Serials count days.  Number 0 is 1 January 1904, or in the other system number 1
+    is 1 January 1900; there number 60 is a 29 February that never was, so later
+    numbers run one day ahead.
     """
-    base = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
-    day, frac = divmod(value, 1)
-    delta = dt.timedelta(milliseconds=round(frac * 86400 * 1000))
-    if 0 <= value < 1 and delta.days == 0:
-        return (dt.datetime.min + delta).time()
-    if not date1904 and 0 < value < 60:
-        day += 1
-    return base + dt.timedelta(days=day) + delta
+    millis = round(value * _DAY)
+    since = dt.timedelta(milliseconds=millis)
+    if 0 <= millis < _DAY:
+        return (dt.datetime(1900, 1, 1) + since).time()
+    if date1904:
+        return dt.datetime(1904, 1, 1) + since
+    before_gap = 0 < millis < 60 * _DAY
+    return dt.datetime(1899, 12, 31 if before_gap else 30) + since
 
 
 def cell_text(value) -> str | None:
@@ -205,7 +216,7 @@ def read_active_sheet(content: bytes) -> Sheet:
         return sheet
     except NotAWorkbook:
         raise
-    except (KeyError, ET.ParseError, zipfile.BadZipFile, ValueError, IndexError) as exc:
+    except BROKEN as exc:
         raise NotAWorkbook(f"{type(exc).__name__}: {exc}") from exc
 
 

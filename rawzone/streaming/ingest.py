@@ -28,13 +28,16 @@ from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
 from rawzone.functions.paths import escape_glob, relative_path
 from rawzone.operators.loading import BINARY_FILE_SCHEMA, folder_of, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
+from rawzone.streaming.stored import read_if_written
 
 # The file source forgets files older than this relative to the newest one it
 # has seen; bronze must load late files too, so make it effectively unbounded.
 MAX_FILE_AGE = "36500d"
 
-# Load ids of one micro-batch are batch_id * LOADS_PER_BATCH + k.
-LOADS_PER_BATCH = 100_000
+# Load k of micro-batch b has the id b * LOADS_PER_BATCH + k, however many loads the
+# batch is split into; reloads take ids from the upper half of the last batch's range.
+# So no two ever share a folder, and a replayed batch meets its own again.
+LOADS_PER_BATCH = 1 << 32
 
 
 @dataclass
@@ -78,11 +81,8 @@ def register_table(spark: SparkSession, spec: FeedSpec, location: str) -> None:
 
 def read_bronze(spark: SparkSession, location: str) -> DataFrame:
     """The five envelope columns of a bronze table folder (batch folders hidden)."""
-    try:
-        df = spark.read.schema(f"{ENVELOPE_DDL}, batch_id BIGINT").parquet(location)
-    except Exception:  # no batch written yet
-        return spark.createDataFrame([], ENVELOPE_DDL)
-    return df.select(*ENVELOPE_COLUMNS)
+    df = read_if_written(spark, location, f"{ENVELOPE_DDL}, batch_id BIGINT")
+    return spark.createDataFrame([], ENVELOPE_DDL) if df is None else df.select(*ENVELOPE_COLUMNS)
 
 
 def file_stream(spark: SparkSession, folder: str, with_content: bool, max_files_per_trigger: int) -> DataFrame:
@@ -136,8 +136,8 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
         target = f"{location}/batch_id={load_id}"
         out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
         if spec.file_format != "csv" and spec.file_format != "json":
-            bad.withColumn("batch_id", F.lit(load_id)).write.mode("overwrite").parquet(f"{qlocation}/batch_id={load_id}")
-        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(load_id))
+            bad.withColumn("batch_id", F.lit(load_id).cast("bigint")).write.mode("overwrite").parquet(f"{qlocation}/batch_id={load_id}")
+        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(load_id).cast("bigint"))
          .write.mode("overwrite").parquet(f"{files_location(table_root, spec)}/batch_id={load_id}"))
         written = spark.read.parquet(target).count()
         result.rows += written
@@ -155,15 +155,13 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
                      .join(skip_paths.select(F.col("path").alias("_rel")).distinct(), "_rel", "left_anti")
                      .drop("_rel"))
         if files_per_load is None:
-            write_load(batch, batch_id)
+            write_load(batch, batch_id * LOADS_PER_BATCH)
         else:
             # Load the micro-batch's files in (modification time, path) order, a
             # few at a time; each load gets its own id derived from the batch id,
             # so a replayed batch rewrites exactly the same loads.
             listed = sorted((r["modificationTime"], r["path"]) for r in batch.select("modificationTime", "path").collect())
             chunks = [listed[i:i + files_per_load] for i in range(0, len(listed), files_per_load)]
-            if len(chunks) >= LOADS_PER_BATCH:
-                raise ValueError(f"{len(chunks)} loads exceed {LOADS_PER_BATCH} per micro-batch")
             for k, chunk in enumerate(chunks):
                 write_load(batch.where(F.col("path").isin([p for _, p in chunk])), batch_id * LOADS_PER_BATCH + k)
         if fail_after_write_of_batch is not None and batch_id == fail_after_write_of_batch:

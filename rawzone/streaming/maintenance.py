@@ -22,7 +22,8 @@ from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
 from rawzone.functions.paths import plain_path, strip_scheme_col
 from rawzone.operators.loading import folder_of, list_files, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
-from rawzone.streaming.ingest import files_location, table_location
+from rawzone.streaming.ingest import LOADS_PER_BATCH, files_location, table_location
+from rawzone.streaming.stored import read_if_written
 
 SEED_BATCH = -1
 
@@ -39,10 +40,8 @@ def seed_table(spark: SparkSession, spec: FeedSpec, rows: DataFrame, table_root:
 
 
 def _read_or_empty(spark: SparkSession, location: str, ddl: str) -> DataFrame:
-    try:
-        return spark.read.schema(ddl).parquet(location)
-    except Exception:  # nothing written yet
-        return spark.createDataFrame([], ddl)
+    df = read_if_written(spark, location, ddl)
+    return spark.createDataFrame([], ddl) if df is None else df
 
 
 def current_rows(spark: SparkSession, spec: FeedSpec, table_root: str) -> DataFrame:
@@ -74,14 +73,14 @@ def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: st
     paths = [r["path"] for r in changed.select("path").collect()]
     if not paths:
         return 0
-    max_batch = loaded.agg(F.max("batch_id")).first()[0]
-    batch_id = (max_batch if max_batch is not None else SEED_BATCH) + 1
+    last = loaded.agg(F.max("batch_id")).first()[0]
+    batch_id = max(last + 1, last // LOADS_PER_BATCH * LOADS_PER_BATCH + LOADS_PER_BATCH // 2)
     content = changed if spec.is_text else list_files(spark, folder_of(landing_root, spec)).join(
         changed.select("path"), "path")
     rows, _ = load_files(spark, spec, content, paths=paths if spec.is_text else None)
     stamp(rows, at=at).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
         f"{table_location(table_root, spec)}/batch_id={batch_id}")
-    changed.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
+    changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
         f"{files_location(table_root, spec)}/batch_id={batch_id}")
     (changed.select(strip_scheme_col(F.col("path")).alias("path")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
      .write.mode("append").parquet(tombstone_location(table_root, spec)))
@@ -101,11 +100,8 @@ def append_stream(stream: DataFrame, table: str, location: str, checkpoint: str)
 
 
 def _latest_version(spark: SparkSession, location: str) -> int | None:
-    try:
-        v = spark.read.parquet(location).agg(F.max("version")).first()[0]
-    except Exception:  # no version written yet
-        return None
-    return v
+    versions = read_if_written(spark, location)
+    return None if versions is None else versions.agg(F.max("version")).first()[0]
 
 
 def merge_snapshot(spark: SparkSession, location: str, updates: DataFrame, keys: list[str]) -> DataFrame:

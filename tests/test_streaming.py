@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rawzone.operators.business import claims_current
@@ -8,9 +9,10 @@ from rawzone.operators.profiling import first_seen_hashes
 from rawzone.plans.domains import run_feeds
 from rawzone.plans.feeds import FeedSpec
 from rawzone.sources.text_files import scan_csv_declared
-from rawzone.streaming.ingest import ingest_feed, read_bronze, table_location
+from rawzone.streaming.ingest import ingest_feed, read_bronze, run_with_restart, table_location
 from rawzone.streaming.maintenance import current_rows, merge_snapshot, reload_rewritten_files, seed_table
 from rawzone.streaming.state_tables import ClaimsCurrent, FirstSeenHashes
+from rawzone.streaming.stored import read_if_written
 from tests.helpers import make_xlsx, write_file
 
 CLAIMS = FeedSpec("feed_test_claims", "testing", "/landing/testing/claims", "json", None, "compact", "testing.bronze_claims")
@@ -87,6 +89,30 @@ def test_reload_replaces_rewritten_file_and_seed_is_kept(spark, workdir):
     assert got == ['{"amt":"11","id":"1"}', '{"amt":"30","id":"3"}', '{"id":"0"}']
 
 
+def test_later_loads_never_overwrite_reloaded_or_split_loads(spark, workdir):
+    base = os.path.join(workdir, "landing/testing/statements")
+    tables, ckpt = f"{workdir}/tables", f"{workdir}/ckpt"
+    for i, name in enumerate("abc"):
+        write_file(base, f"{name}.csv", f"id\n{name}1\n".encode(), mtime=1_700_000_000 + i)
+    ingest_feed(spark, CSV, workdir, tables, ckpt, files_per_load=1)
+    write_file(base, "a.csv", b"id\na2\n", mtime=1_700_000_500)  # the sender corrects a.csv
+    assert reload_rewritten_files(spark, CSV, workdir, tables) == 1
+    write_file(base, "d.csv", b"id\nd1\n", mtime=1_700_000_600)
+    ingest_feed(spark, CSV, workdir, tables, ckpt)
+    write_file(base, "e.csv", b"id\ne1\n", mtime=1_700_000_700)
+    run_with_restart(spark, CSV, workdir, tables, ckpt, fail_after_batch=2)
+    got = sorted(r["raw_row_variant"] for r in current_rows(spark, CSV, tables).collect())
+    assert got == [f'{{"id":"{x}"}}' for x in ("a2", "b1", "c1", "d1", "e1")]
+
+
+def test_only_a_missing_table_reads_as_empty(spark, workdir):
+    assert read_if_written(spark, f"{workdir}/none") is None
+    with open(f"{workdir}/broken", "wb") as f:
+        f.write(b"not a table")
+    with pytest.raises(Exception):
+        read_bronze(spark, f"{workdir}/broken").collect()
+
+
 def test_domain_run_reports_each_feed_and_survives_a_failing_one(spark, workdir):
     _claims_folder(workdir, 2)
     write_file(os.path.join(workdir, "landing/books/inbox"), "a.xlsx", make_xlsx({"S": [["x"], ["1"], ["2"]]}))

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 import pytest
@@ -84,3 +85,22 @@ def test_serial_dates():
     assert str(xlsx.serial_to_datetime(0, True)) == "00:00:00"
     assert str(xlsx.serial_to_datetime(1, True)) == "1904-01-02 00:00:00"
     assert xlsx.is_date_format("yyyy-mm-dd") and not xlsx.is_date_format('0.00"d"') and not xlsx.is_date_format("0.00")
+
+
+def test_serials_in_both_date_systems_and_fractions_of_a_day():
+    at = xlsx.serial_to_datetime
+    assert at(1, False) == dt.datetime(1900, 1, 1) and at(59, False) == dt.datetime(1900, 2, 28)
+    assert at(61, False) == dt.datetime(1900, 3, 1) and at(45292, False) == dt.datetime(2024, 1, 1)
+    assert at(1, True) == dt.datetime(1904, 1, 2) and at(0.5, True) == dt.time(12)
+    assert at(45292.75, False) == dt.datetime(2024, 1, 1, 18) and at(0.25, False) == dt.time(6)
+    dates = {"yyyy-mm-dd": True, "h:mm": True, '0.00" days"': False, "[Red]0;yyyy": False, "General": False, None: False}
+    assert {code: xlsx.is_date_format(code) for code in dates} == dates
+
+
+def test_damaged_workbook_keeps_no_row_and_does_not_stop_the_others(spark):
+    good = make_xlsx({"S": [["x"], ["1"]]})
+    middle = len(good) // 3
+    broken = good[:middle] + bytes(64) + good[middle + 64:]  # deliberately corrupted
+    rows = parse_workbook_rows(_files(spark, [("good.xlsx", good), ("broken.xlsx", broken)])).collect()
+    assert [(r["path"], r["readable"]) for r in sorted(rows, key=lambda r: r["path"])] == [
+        ("broken.xlsx", False), ("good.xlsx", True)]
