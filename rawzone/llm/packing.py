@@ -121,10 +121,10 @@ def pack_documents(docs: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                        (F.col("k") * capacity).cast("long").alias("first_word"),
                        F.lit(capacity).cast("long").alias("n_words"), "source")
     rest = F.col("n_words") % capacity
-    rests = rows.where(rest > 0).select("doc_id", "source", (F.col("n_words") - rest).alias("first_word"),
+    rests = rows.where(rest > 0).select("row", "doc_id", "source", (F.col("n_words") - rest).alias("first_word"),
                                         rest.alias("n_words"), "alike")
     shards = max(1, ceil(rests.count() / PIECES_PER_SHARD))
-    packed = (rests.withColumn("shard", F.pmod(F.xxhash64("doc_id", "source", "n_words"), F.lit(shards)))
+    packed = (rests.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)))
               .groupBy("shard").applyInPandas(_pack(capacity), "shard long, bin long, offset long, doc_id long, "
                                                                "first_word long, n_words long, source string"))
     return full.union(packed.select(F.concat_ws("-", "shard", "bin"), "offset", "doc_id", "first_word", "n_words",
