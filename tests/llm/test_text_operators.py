@@ -171,3 +171,15 @@ def test_captures_meet_the_entries_of_their_time(spark):
                 (4, "http://ok.bad.org/", day(7)), (5, "http://ok.bad.org/", day(5)), (6, None, day(6)), (7, "//bad.org", None)]
     rows = judge_captures(spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp"), entries).collect()
     assert {r.page_id: r.blocked for r in rows} == {1: False, 2: True, 3: False, 4: False, 5: True, 6: False, 7: False}
+
+
+def test_copies_of_a_text_with_a_shared_passage_have_one_row_each(spark):
+    rng = random.Random(12)
+    shared = prose(rng, 70)
+    texts = [f"{prose(rng, 60)} {shared}" for _ in range(3)]
+    rows = [(10 * t + k, texts[t], "a") for t in range(3) for k in range(4)]
+    found = find_repeated_passages(docs_of(spark, rows)).collect()
+    whole = [r.doc_id for r in found if r.first_word == 0 and r.end_word == 130]
+    assert sorted(whole) == [i for i, _, _ in rows if i % 10]
+    parts = [r.doc_id for r in found if r.first_word > 0]
+    assert len(set(parts)) == 2 and set(parts) <= {0, 10, 20} and len(found) == len(whole) + len(parts)
