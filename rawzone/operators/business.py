@@ -26,13 +26,16 @@ def archive_rows(archive: DataFrame, folder: str) -> DataFrame:
 
 
 def commission_amount_check(typed: DataFrame) -> DataFrame:
-    """Lines whose commission differs from premium x rate (rounded half up) by over a cent."""
+    """Lines whose commission differs from premium x rate (rounded half up) by over a cent.
+
+    Where ``expected`` or ``difference`` is too large for ``decimal(14,2)`` it is null.
+    """
     base = typed.where(F.col("premium").isNotNull() & F.col("commission_rate").isNotNull()
                        & F.col("commission_amount").isNotNull())
-    expected = F.round(F.col("premium") * F.col("commission_rate"), 2).cast("decimal(14,2)")
-    out = base.withColumn("expected", expected).withColumn(
-        "difference", (F.col("commission_amount") - F.col("expected")).cast("decimal(14,2)"))
+    expected = F.round(F.col("premium") * F.col("commission_rate"), 2)
+    out = base.withColumn("expected", expected).withColumn("difference", F.col("commission_amount") - F.col("expected"))
     return (out.where(F.abs(F.col("difference")) > F.lit(0.01).cast("decimal(3,2)"))
+            .withColumns({c: F.col(c).try_cast("decimal(14,2)") for c in ("expected", "difference")})
             .select("file_path", "ingestion_id", "agency_id", "policy_id", "premium", "commission_rate",
                     "commission_amount", "expected", "difference"))
 

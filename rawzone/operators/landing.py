@@ -83,9 +83,9 @@ def feed_freshness(files: DataFrame, config: DataFrame, as_of: dt.datetime, stal
 
 
 def file_arrival_lag(files: DataFrame, late_days: int = 31) -> DataFrame:
-    """Days from the end of each file's reporting month (its yyyy-MM folder) to landing."""
+    """Days from the end of each file's reporting month (its yyyy-MM folder) to landing; null if there is no such month."""
     month = month_folder(F.col("path"))
-    due = F.add_months(F.to_date(F.concat(month, F.lit("-01"))), 1)
+    due = F.add_months(F.concat(month, F.lit("-01")).try_cast("date"), 1)
     due_micros = F.unix_date(due).cast("bigint") * F.lit(MICROS_PER_DAY)
     lag = F.floor((F.unix_micros("modificationTime") - due_micros) / F.lit(MICROS_PER_DAY)).cast("int")
     return (files.where(month != "")

@@ -186,3 +186,11 @@ def test_agency_code_mismatches(spark):
     out = {r["policy_id"]: (r["policy_agencies"], r["commission_agencies"], r["commission_lines"])
            for r in business.agency_code_mismatches(policies, lines).collect()}
     assert out == {"P2": ([7], [7, 8], 2), "P4": ([1], [2], 1)}
+
+
+def test_commission_too_large_for_its_column_is_flagged(spark):
+    typed = spark.sql("""SELECT 'f' file_path, 1L ingestion_id, 'a' agency_id, 'p' policy_id,
+        cast(999999999999.99 AS decimal(14,2)) premium, cast(50 AS decimal(9,6)) commission_rate,
+        cast(1 AS decimal(14,2)) commission_amount""")
+    [row] = business.commission_amount_check(typed).collect()
+    assert row["expected"] is None and row["difference"] is None
