@@ -141,6 +141,11 @@ def test_license_phrases_and_notices(spark):
     assert got[None].n_words == 0 and 0 <= got[1].score <= 1
 
 
+def test_short_line_with_enough_of_a_notice(spark):
+    row, other = license_labels(docs_of(spark, [(1, "x\nunder CC BY-NC 4.0", "a"), (2, "under nc 4 0", "a")])).orderBy("doc_id").collect()
+    assert row.labels == "cc-by,cc-by-nc" and other.labels == ""
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article():
     page = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><div class="cookie-notice">Accept</div>'
             '<nav><a href=x>Home</a></nav><article><h1>Title &amp; more</h1><p><b>First <i>par</i>agraph<br><p>Second'
