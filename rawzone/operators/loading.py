@@ -20,6 +20,9 @@ from rawzone.sources.workbooks import parse_workbook_rows
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# First bytes of .xlsx (zip) and .xls files.
+WORKBOOK_SIGNATURES = (b"PK\x03\x04", b"\xd0\xcf\x11\xe0")
+
 LOADED_COLUMNS = ["file_path", "raw_row_variant", "modification_time", "split_start", "row_seq", "source_path"]
 
 
@@ -91,13 +94,14 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
         return load_workbook_files(files, spec, cached=cached)
     if spec.file_format == "mixed":
         ext = extension(F.col("path"))
-        if paths is None:
-            paths = [r["path"] for r in files.select("path").collect()]
-        csv_paths = [p for p in paths if p.lower().endswith(".csv")]
-        sizes = {r["path"]: r["length"] for r in files.select("path", "length").collect()}
-        csv_rows = load_csv_files(spark, csv_paths, sizes=sizes) if csv_paths else None
+        is_workbook = F.substring("content", 1, 4).isin(*[F.lit(s) for s in WORKBOOK_SIGNATURES])
+        sizes = {r["path"]: r["length"]
+                 for r in files.where((ext == "csv") & ~is_workbook).select("path", "length").collect()}
+        csv_rows = load_csv_files(spark, list(sizes), sizes=sizes) if sizes else None
         wb_rows, wb_bad = load_workbook_files(files.where(ext == "xlsx"), spec, cached=cached)
-        other = files.where((ext != "xlsx") & (ext != "csv")).select("path", F.lit("unsupported extension").alias("error"))
+        error = (F.when(~ext.isin("xlsx", "csv"), "unsupported extension")
+                 .when((ext == "csv") & is_workbook, "a workbook named .csv"))
+        other = files.select("path", error.alias("error")).where("error is not null")
         rows = wb_rows if csv_rows is None else wb_rows.unionByName(csv_rows)
         return rows, wb_bad.unionByName(other)
     raise ValueError(f"unknown file format {spec.file_format!r}")

@@ -62,21 +62,21 @@ def header_names(fields: list[str], case_sensitive: bool = False) -> list[str]:
 
     An empty name becomes ``_c<position>``; a repeated name (compared ignoring
     case unless ``case_sensitive``) gets its 0-based position appended.  Case is
-    otherwise kept.
+    otherwise kept.  Where that gives a name twice (``a,a,a1``), which Spark
+    refuses, the later column gets its position appended once more.
     """
     norm = (lambda s: s) if case_sensitive else (lambda s: s.lower())
     counts: dict[str, int] = {}
     for f in fields:
         if f:
             counts[norm(f)] = counts.get(norm(f), 0) + 1
-    out = []
+    out, taken = [], set()
     for i, f in enumerate(fields):
-        if not f:
-            out.append(f"_c{i}")
-        elif counts[norm(f)] > 1:
-            out.append(f"{f}{i}")
-        else:
-            out.append(f)
+        name = f"_c{i}" if not f else f"{f}{i}" if counts[norm(f)] > 1 else f
+        while norm(name) in taken:
+            name += str(i)
+        taken.add(norm(name))
+        out.append(name)
     return out
 
 

@@ -250,12 +250,13 @@ def test_mixed_folder_loads_both_kinds_and_quarantines_the_rest(spark, workdir):
     # Made-up foreign and broken bytes that must not load.
     write_file(base, "c.pdf", b"%PDF-1.4")
     write_file(base, "d.xlsx", b"not a workbook")
+    write_file(base, "e.csv", make_xlsx({"S": [["Insured", "Prem"], ["Cedar", 3]]}))
     spec = with_format(BOOKS, "mixed")
     res = ingest_feed(spark, spec, workdir, f"{workdir}/t", f"{workdir}/c")
     rows = sorted(r["raw_row_variant"] for r in read_bronze(spark, table_location(f"{workdir}/t", spec)).collect())
     assert res.rows == 2 and rows == ['{"Insured": "Birch", "Prem": "2"}', '{"Insured":"Alder","Prem":"1"}']
     bad = sorted(os.path.basename(r["path"]) for r in spark.read.parquet(quarantine_location(f"{workdir}/t", spec)).collect())
-    assert bad == ["c.pdf", "d.xlsx"]
+    assert bad == ["c.pdf", "d.xlsx", "e.csv"]
 
 
 def test_backfill_seeds_archive_rows_and_skips_archived_files(spark, workdir):

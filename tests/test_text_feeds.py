@@ -120,3 +120,9 @@ def test_both_header_discovery_methods_agree_on_odd_names(spark, workdir):
     scanned = csv_layout_groups(spark, paths, method="scan")
     assert ranged == scanned
     assert ranged == {("id", "amt"): sorted(paths[:2]), ("x0", "_c1", "x2"): [paths[2]]}
+
+
+def test_header_whose_renamed_columns_would_clash(spark, workdir):
+    write_file(os.path.join(workdir, "landing/testing/statements"), "a.csv", b"a,a,a1\n1,2,3\n")
+    assert [json.loads(r["raw_row_variant"]) for r in feed_rows(spark, CSV_SPEC, workdir).collect()] == [
+        {"a0": "1", "a1": "2", "a12": "3"}]

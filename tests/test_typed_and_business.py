@@ -59,6 +59,10 @@ def test_sample_is_bounded_reproducible_and_real(spark):
     s1 = sample_rows_per_file(rows, k=5, seed=3).collect()
     s2 = sample_rows_per_file(rows, k=5, seed=3).collect()
     assert sorted(r["raw_row_variant"] for r in s1) == sorted(r["raw_row_variant"] for r in s2)
+    # the same files loaded by other tasks, under another root
+    moved = rows.withColumn("row_seq", F.col("row_seq") + (1 << 33)).withColumn("file_path", F.concat(F.lit("/x"), "file_path"))
+    assert {r["raw_row_variant"] for r in sample_rows_per_file(moved, k=5, seed=3).collect()} == {
+        r["raw_row_variant"] for r in s1}
     per_file = {}
     for r in s1:
         per_file[r["file_path"]] = per_file.get(r["file_path"], 0) + 1
