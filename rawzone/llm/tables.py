@@ -12,9 +12,20 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+#: Bytes of text handed to a Python worker at once.
+BATCH_BYTES = 16 << 20
+
+
 def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
-    """``df.mapInArrow`` with this package sent to the executors first."""
+    """``df.mapInArrow`` with this package sent to the executors first.
+
+    Where the session has Spark's default of 64 MB for a batch, which each core holds in
+    the JVM and in Python, it is lowered to ``BATCH_BYTES``; another value stays.
+    """
     ship_package(df.sparkSession)
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if df.sparkSession.conf.get(setting) == f"{64 << 20}b":
+        df.sparkSession.conf.set(setting, str(BATCH_BYTES))
     return df.mapInArrow(function, schema)
 
 
