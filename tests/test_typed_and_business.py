@@ -198,3 +198,12 @@ def test_commission_too_large_for_its_column_is_flagged(spark):
         cast(1 AS decimal(14,2)) commission_amount""")
     [row] = business.commission_amount_check(typed).collect()
     assert row["expected"] is None and row["difference"] is None
+
+
+def test_largest_payloads_count_a_row_in_archive_and_landing_once(spark):
+    from rawzone.operators.profiling import payload_size_outliers
+    rows = spark.createDataFrame([("f", "landing", "/a", "h1", "xxx"), ("f", "archive", "/a", "h1", "xxx"),
+                                  ("f", "landing", "/b", "h1", "xxx"), ("f", "landing", "/a", "h2", "é")],
+                                 "feed string, origin string, file_path string, source_row_hash string, raw_row_variant string")
+    got = [(r["rank"], r["origin"], r["file_path"], r["bytes"]) for r in payload_size_outliers(rows, top=3).collect()]
+    assert got == [(1, "archive", "/a", 3), (2, "landing", "/b", 3), (3, "landing", "/a", 2)]
