@@ -126,6 +126,20 @@ def test_quality_counts_and_boilerplate(spark):
     assert line not in kept[0].text and kept[0].n_chars == len(kept[0].text) and kept[200].text == copies
 
 
+def test_several_boilerplate_lines_in_the_same_texts(spark):
+    rng = random.Random(15)
+    lines = [prose(rng, 15) for _ in range(5)]
+    rows = [(i, "\n".join([*lines, prose(rng, 25)]), "a") for i in range(70)]
+    story = prose(rng, 200).split()
+    for i in range(100, 180):
+        words = list(story)
+        words[rng.randrange(200)] = f"edit{i}"
+        rows.append((i, "\n".join(" ".join(words[k:k + 20]) for k in range(0, 200, 20)), "b"))
+    got = {r.doc.doc_id: r for r in assess(docs_of(spark, rows)).collect()}
+    assert all(len(got[i].removed) == 5 and not got[i].kept for i in range(70))
+    assert all(got[i].removed is None and got[i].kept for i in range(100, 180))
+
+
 def test_one_document_of_each_family_stays(spark):
     text = prose(random.Random(6), 80)
     rows = [(5, text, "a"), (3, text + " more", "a"), (3, text + " more", "a"), (9, "other words here", "b"), *odd_rows()]
