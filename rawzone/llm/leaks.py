@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rawzone.llm import words as W
+from rawzone.llm.near_copies import row_key
 from rawzone.llm.tables import map_batches, read_table
 
 #: Of 64 bits. Windows at similarity 0.75 differ in 11 on average, with a deviation of 3.
@@ -141,8 +142,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.75) -> Da
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without those that hold a benchmark item."""
-    leaked = find_leaks(docs, benchmark).select(F.col("doc_id").alias("_leaked")).distinct()
-    return docs.join(leaked, F.col("doc_id").cast("long").eqNullSafe(F.col("_leaked")), "left_anti")
+    # found by row, as ids can be null or repeated
+    leaked = find_leaks(docs.select(row_key().alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_leaked"))
+    return docs.join(leaked.distinct(), row_key() == F.col("_leaked"), "left_anti")
 
 
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:

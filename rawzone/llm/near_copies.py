@@ -203,6 +203,11 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     with nothing: their component is their own id.  Repeated rows and repeated ids
     give a row each.  A null id takes the smallest id among its copies, else null.
     """
+    return _components(docs, size, percent).drop("component")
+
+
+def _components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
+    """``near_copy_components`` with ``component``, which tells components apart whatever their ids; null without words."""
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     profiles = save(shingle_profiles(docs, size), "profiles")
@@ -248,10 +253,10 @@ def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> D
     labelled = labelled.join(found, labelled.set_key == found.node, "left").select(
         "set_key", "least", F.coalesce("component", "set_key").alias("component"))
     least = labelled.groupBy("component").agg(F.min("least").alias("component_id"))
-    labelled = labelled.join(least, "component").select("set_key", "component_id")
+    labelled = labelled.join(least, "component").select("set_key", "component_id", "component")
     return keys.join(labelled, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-        .alias("component_id"), "row_key")
+        .alias("component_id"), "row_key", "component")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
@@ -259,10 +264,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
     Documents without words are not copies of anything and all stay.
     """
-    found = save(near_copy_components(docs).where("n_shingles > 0"), "components")
-    per_row = found.groupBy("component_id", "doc_id", "row_key").agg(F.count("*").alias("times"))
-    best = per_row.groupBy("component_id").agg(F.min(F.struct("doc_id", "row_key")).alias("kept"))
-    judged = save(per_row.join(best, per_row.component_id.eqNullSafe(best.component_id))
+    found = save(_components(docs).where("n_shingles > 0"), "components")
+    per_row = found.groupBy("component", "doc_id", "row_key").agg(F.count("*").alias("times"))
+    best = per_row.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("kept"))
+    judged = save(per_row.join(best, "component")
                   .select("row_key", "times", (F.col("kept.row_key") == F.col("row_key")).alias("kept"))
                   .where("not kept or times > 1"), "judged")
     rows = join_few(docs.select(F.struct("*").alias("doc"), row_key()), judged, "row_key", "left")

@@ -202,3 +202,13 @@ def test_copies_of_a_text_with_a_shared_passage_have_one_row_each(spark):
     assert sorted(whole) == [i for i, _, _ in rows if i % 10]
     parts = [r.doc_id for r in found if r.first_word > 0]
     assert len(set(parts)) == 2 and set(parts) <= {0, 10, 20} and len(found) == len(whole) + len(parts)
+
+
+def test_texts_without_an_id_or_with_the_same_one_are_told_apart(spark):
+    rng = random.Random(16)
+    item = prose(rng, 40)
+    texts = [(i, prose(rng, 60), "a") for i in (None, None, None, 7, 7)]
+    assert keep_one_of_each(docs_of(spark, texts)).count() == 5
+    rows = texts + [(None, f"{item} one", "a"), (7, f"{item} two", "a")]
+    kept = drop_leaked_documents(docs_of(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.text for r in kept.collect()} == {text for _, text, _ in texts}
