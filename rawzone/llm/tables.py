@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rawzone.session import new_work_dir, ship_package
 
@@ -16,7 +17,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 BATCH_BYTES = 16 << 20
 
 
-def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function, schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` with this package sent to the executors first.
 
     Where the session has Spark's default of 64 MB for a batch, which each core holds in

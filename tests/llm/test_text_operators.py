@@ -212,3 +212,13 @@ def test_texts_without_an_id_or_with_the_same_one_are_told_apart(spark):
     rows = texts + [(None, f"{item} one", "a"), (7, f"{item} two", "a")]
     kept = drop_leaked_documents(docs_of(spark, rows), spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert {r.text for r in kept.collect()} == {text for _, text, _ in texts}
+
+
+def test_texts_are_cut_without_being_sent_to_all_executors(spark):
+    rng = random.Random(17)
+    shared = prose(rng, 80)
+    docs = docs_of(spark, [(i, f"{prose(rng, 60)} {shared}", "a") for i in range(3)])
+    cut = cut_repeated_passages(docs)
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(shared.split()[60] in r.text for r in cut.collect()) == 1
+    assert "spans" in plan and plan.count("Join") == 1
