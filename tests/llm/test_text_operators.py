@@ -160,6 +160,14 @@ def test_short_line_with_enough_of_a_notice(spark):
     assert row.labels == "cc-by,cc-by-nc" and other.labels == ""
 
 
+def test_notice_wrapped_over_lines(spark):
+    notice = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+              "that the following conditions\nare met:")
+    rows = [(1, f"x\n{notice}\ny", "a"), (2, notice.replace(" ", "\n\n"), "a"), (3, notice[:70], "a")]
+    got = {r.doc_id: r.labels for r in license_labels(docs_of(spark, rows)).collect()}
+    assert got == {1: "bsd", 2: "bsd", 3: ""}
+
+
 def test_main_text_leaves_out_what_stands_beside_the_article():
     page = ('<html><head><title>T</title><script>var t="</p>";</script></head><body><div class="cookie-notice">Accept</div>'
             '<nav><a href=x>Home</a></nav><article><h1>Title &amp; more</h1><p><b>First <i>par</i>agraph<br><p>Second'
