@@ -20,10 +20,10 @@ from rawzone.llm.tables import map_batches, read_table
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp "
                     "small span strike strong sub sup time tt u var wbr".split())
-#: Elements that never hold article text.
-_SKIPPED = frozenset("head script style noscript template iframe object svg canvas nav footer aside form button select "
-                     "textarea menu dialog".split())
-#: Words in class, id or role that mark something beside the article.
+#: Elements without readable text.
+_SKIPPED = frozenset("head script style noscript template iframe object svg canvas button select textarea".split())
+#: Elements, and words in class, id or role, that mark something beside the article, unless they hold the article itself.
+_ASIDE = frozenset("nav footer aside form menu dialog".split())
 _BESIDE = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|advertising|banner|breadcrumbs?|comments?|"
                      r"commentlist|complementary|consent|contentinfo|cookies?|disqus|footer|gdpr|menu|modal|nav|"
                      r"navbar|navigation|newsletter|notice|overlay|popup|promo|promoted|related|respond|share|sharing|"
@@ -35,12 +35,13 @@ _ARTICLE = frozenset(("article", "main"))
 
 
 class _Page(HTMLParser):
-    """Nodes in page order with their own characters and blocks; what stands beside the article is left out."""
+    """Nodes in page order with their own characters and blocks; ``beside``: marked as standing beside the article."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.stack = ["body"], [-1], [0]
         self.chars, self.link_chars, self.link_tags = [0], [0], [0]
+        self.beside = [False]
         self.blocks = [(0, [])]
         self.skipped = None  # depth of the stack at which an omitted element began
 
@@ -71,8 +72,9 @@ class _Page(HTMLParser):
         inside = any(self.tags[n] in _ARTICLE for n in self.stack)
         values = dict(attrs)
         named = " ".join(filter(None, (values.get("class"), values.get("id"), values.get("role"))))
-        omitted = (tag in _SKIPPED or tag == "header" and not inside or "hidden" in values
-                   or values.get("aria-hidden") == "true" or tag not in _ARTICLE and bool(_BESIDE.search(named)))
+        omitted = tag in _SKIPPED or "hidden" in values or values.get("aria-hidden") == "true"
+        self.beside.append(tag in _ASIDE or tag == "header" and not inside
+                           or tag not in _ARTICLE and bool(_BESIDE.search(named)))
         self.tags.append(tag)
         self.parents.append(self.stack[-1])
         for counts in (self.chars, self.link_chars, self.link_tags):
@@ -122,13 +124,59 @@ def _densities(page: _Page) -> tuple[list[float], list[float]]:
     return density, sums
 
 
+def _core(density: list[float], sums: list[float]) -> int:
+    return max(range(len(sums)), key=lambda i: (sums[i], density[i], -i))
+
+
+def _drop_beside(page: _Page) -> None:
+    """Empty the nodes marked as beside the article, except those around it.
+
+    Such a node holds the core or most of the page's text, and no text block outside
+    of it is half as long as its longest one: beside long comments stands an article.
+    """
+    if not any(page.beside):
+        return
+    n, parents = len(page.tags), page.parents
+    around, node = set(), _core(*_densities(page))
+    while node >= 0:
+        around.add(node)
+        node = parents[node]
+    chars, mark = page.chars[:], [-1] * n
+    for i in range(n - 1, 0, -1):
+        chars[parents[i]] += chars[i]
+    for i in range(1, n):
+        mark[i] = i if page.beside[i] else mark[parents[i]]
+    lengths = [(node, len(" ".join("".join(text).split()))) for node, text in page.blocks]
+
+    def holds_article(i: int) -> bool:
+        if i not in around and 2 * chars[i] <= chars[0]:
+            return False
+        above, up = {-1}, parents[i]
+        while up >= 0:
+            above.add(up)
+            up = parents[up]
+        within = [False] * n
+        for k in range(i, n):
+            within[k] = k == i or within[parents[k]]
+        longest = max((size for node, size in lengths if within[node]), default=0)
+        return 2 * max((size for node, size in lengths if not within[node] and mark[node] in above), default=0) < longest
+
+    gone = [False] * n
+    for i in range(1, n):
+        gone[i] = gone[parents[i]] or page.beside[i] and not holds_article(i)
+        if gone[i]:
+            page.chars[i] = page.link_chars[i] = page.link_tags[i] = 0
+    page.blocks = [(node, text) for node, text in page.blocks if not gone[node]]
+
+
 def main_text(html: str | None) -> str:
     """The article's text in page order; empty if there is none."""
     page = _Page()
     page.feed(html or "")
     page.close()
+    _drop_beside(page)
     density, sums = _densities(page)
-    core = max(range(len(sums)), key=lambda i: (sums[i], density[i], -i))
+    core = _core(density, sums)
     path = [core]
     while page.parents[path[-1]] >= 0:
         path.append(page.parents[path[-1]])

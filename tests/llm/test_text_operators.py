@@ -175,6 +175,13 @@ def test_main_text_leaves_out_what_stands_beside_the_article():
     assert main_text(page) == "Title & more First paragraph Second one."
     body = "<p>" + "Long enough sentences of an article. " * 5 + "</p>"
     assert main_text(f"<div><ul class=menu><li>a<li>b</ul><div>{body * 3}</div></div>").count("sentences") == 15
+    story = f'<h1>Title</h1>{body * 3}<div class="sidebar"><p>Other news</p></div>'
+    for start, end in (("<form>", "</form>"), ('<div class="content with-sidebar">', "</div>"), ("<form><div id=menu-page>", "</div></form>")):
+        text = main_text(f"<nav><a href=x>Home</a></nav>{start}{story}{end}<footer>F</footer>")
+        assert text.count("sentences") == 15 and "Other" not in text and "Home" not in text
+    talk = '<div id="comments">' + "<p>I agree with all of this, thank you very much.</p>" * 40 + "</div>"
+    for page in (f"<div>{body * 2}</div>{talk}", f"<form><div>{body * 2}</div>{talk}</form>"):
+        assert main_text(page).count("sentences") == 10 and "agree" not in main_text(page)
     assert main_text(None) == main_text("") == main_text("<p>") == ""
 
 
