@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from rawzone.plans.feeds import FeedSpec
+from rawzone.streaming.feed_tables import compact_table
 from rawzone.streaming.ingest import ingest_feed
 
 REPORT_SCHEMA = "feed string, domain string, target_table string, rows bigint, error string"
@@ -49,3 +50,13 @@ def run_domain(spark: SparkSession, specs: list[FeedSpec], domain: str, landing_
                checkpoint_root: str, **ingest_options) -> DataFrame:
     return run_feeds(spark, [s for s in specs if s.domain == domain], landing_root, table_root, checkpoint_root,
                      **ingest_options)
+
+
+def compact_feeds(spark: SparkSession, specs: list[FeedSpec], table_root: str, parallel: int = 8) -> list[str]:
+    """Merge the small files that loads left in each feed's table; the tables that had any.
+
+    Run it after :func:`run_feeds`, on the same feeds.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+        merged = list(pool.map(lambda spec: compact_table(spark, spec, table_root), specs))
+    return [spec.target_table for spec, had_new in zip(specs, merged) if had_new]

@@ -7,7 +7,8 @@ source is told to keep files of any age (late files whose modification time is
 months old still load) and to look into subfolders.
 
 Each micro-batch is loaded by :func:`rawzone.operators.loading.load_files` and
-written to its own ``batch_id=<n>`` folder of the table with overwrite.  If a
+written to its own ``batch_id=<n>`` folder of the table with overwrite
+(:mod:`rawzone.streaming.feed_tables`).  If a
 run dies after writing a batch but before the checkpoint commits it, the
 restart replays the same files under the same batch id and overwrites that
 folder, so nothing is lost and nothing doubles.  Text feeds stream only file
@@ -24,10 +25,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
+from rawzone.functions.envelope import ENVELOPE_COLUMNS
 from rawzone.functions.paths import escape_glob, relative_path
 from rawzone.operators.loading import BINARY_FILE_SCHEMA, folder_of, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
+from rawzone.streaming.feed_tables import (files_location, live_generation, publish_table, quarantine_location,
+                                           read_batches, table_location)
 from rawzone.streaming.stored import read_if_written
 
 # The file source forgets files older than this relative to the newest one it
@@ -48,43 +51,6 @@ class IngestResult:
     batches: list[int] = field(default_factory=list)
 
 
-def table_location(table_root: str, spec: FeedSpec) -> str:
-    return f"{table_root.rstrip('/')}/{spec.database}/{spec.table}"
-
-
-def quarantine_location(table_root: str, spec: FeedSpec) -> str:
-    return f"{table_root.rstrip('/')}/{spec.database}/{spec.table}__quarantine"
-
-
-def _table_location(spark: SparkSession, name: str) -> str | None:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
-    return rows[0]["data_type"] if rows else None
-
-
-def register_table(spark: SparkSession, spec: FeedSpec, location: str) -> None:
-    """Create the feed's database and its bronze table over ``location``.
-
-    The table is external: if the name already points elsewhere, the entry is
-    replaced (the old files stay where they are).
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{spec.database}`")
-    name = f"`{spec.database}`.`{spec.table}`"
-    if spark.catalog.tableExists(f"{spec.database}.{spec.table}"):
-        current = _table_location(spark, name) or ""
-        if current.rstrip("/").replace("file:", "") != location.rstrip("/").replace("file:", ""):
-            spark.sql(f"DROP TABLE {name}")
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS `{spec.database}`.`{spec.table}` ({ENVELOPE_DDL}, batch_id BIGINT) "
-        f"USING parquet PARTITIONED BY (batch_id) LOCATION '{location}'"
-    )
-
-
-def read_bronze(spark: SparkSession, location: str) -> DataFrame:
-    """The five envelope columns of a bronze table folder (batch folders hidden)."""
-    df = read_if_written(spark, location, f"{ENVELOPE_DDL}, batch_id BIGINT")
-    return spark.createDataFrame([], ENVELOPE_DDL) if df is None else df.select(*ENVELOPE_COLUMNS)
-
-
 def file_stream(spark: SparkSession, folder: str, with_content: bool, max_files_per_trigger: int) -> DataFrame:
     stream = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true")
@@ -95,11 +61,6 @@ def file_stream(spark: SparkSession, folder: str, with_content: bool, max_files_
     return stream.select(*cols)
 
 
-def files_location(table_root: str, spec: FeedSpec) -> str:
-    """Log of the files each batch loaded (path, modification time, batch)."""
-    return f"{table_root.rstrip('/')}/{spec.database}/{spec.table}__files"
-
-
 def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_root: str, checkpoint: str, *,
                 max_files_per_trigger: int = 1000, stamp_per: str = "run", register: bool = True,
                 fail_after_write_of_batch: int | None = None, skip_paths: DataFrame | None = None,
@@ -122,24 +83,35 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     """
     location = table_location(table_root, spec)
     qlocation = quarantine_location(table_root, spec)
-    if register:
-        register_table(spark, spec, location)
     result = IngestResult(feed=spec.feed, table=spec.target_table)
     run_at = dt.datetime.now() if stamp_per == "run" else None
 
+    def write_rows(rows: DataFrame, load_id: int, generation: int) -> int:
+        target = f"{location}/generation={generation}/batch_id={load_id}"
+        rows.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
+        return spark.read.parquet(target).count()
+
     def write_load(batch: DataFrame, load_id: int) -> None:
         cached: list = []
         rows, bad = load_files(spark, spec, batch, cached=cached)
         out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq", "source_path"])
         if on_batch is not None:
             out = out.persist()
-        target = f"{location}/batch_id={load_id}"
-        out.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
+        log = f"{files_location(table_root, spec)}/batch_id={load_id}"
+        generation = live_generation(spark, location)
+        logged = read_if_written(spark, log)
+        if logged is None or logged.agg(F.max("generation")).first()[0] == generation:
+            written = write_rows(out, load_id, generation)
+            while (now_live := live_generation(spark, location)) != generation:  # the table was rewritten meanwhile
+                generation = now_live
+                written = write_rows(out, load_id, generation)
+        else:  # a replay of a load whose rows were merged into the rewritten table
+            written = 0
         if spec.file_format != "csv" and spec.file_format != "json":
-            bad.withColumn("batch_id", F.lit(load_id).cast("bigint")).write.mode("overwrite").parquet(f"{qlocation}/batch_id={load_id}")
-        (batch.select("path", "modificationTime", "length").withColumn("batch_id", F.lit(load_id).cast("bigint"))
-         .write.mode("overwrite").parquet(f"{files_location(table_root, spec)}/batch_id={load_id}"))
-        written = spark.read.parquet(target).count()
+            bad.write.mode("overwrite").parquet(f"{qlocation}/batch_id={load_id}")
+        if logged is None or written:
+            (batch.select("path", "modificationTime", "length", F.lit(generation).alias("generation"))
+             .write.mode("overwrite").parquet(log))
         result.rows += written
         result.batches.append(load_id)
         if on_batch is not None:
@@ -174,6 +146,8 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
     except AnalysisException as exc:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
+        if register:
+            publish_table(spark, spec, table_root)
         return result  # nothing has landed yet; a later run starts the stream
     query = (files.writeStream.foreachBatch(write_batch)
              .option("checkpointLocation", checkpoint)
@@ -181,7 +155,7 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
              .start())
     query.awaitTermination()
     if register:
-        spark.sql(f"ALTER TABLE `{spec.database}`.`{spec.table}` RECOVER PARTITIONS")
+        publish_table(spark, spec, table_root)
     return result
 
 
@@ -189,7 +163,7 @@ def rows_by_run(spark: SparkSession, spec: FeedSpec, table_root: str, runs: list
     """The table's rows with the 1-based number of the run that appended them."""
     batches = spark.createDataFrame([(b, i + 1) for i, r in enumerate(runs) for b in r.batches],
                                     "batch_id bigint, run int")
-    rows = spark.read.parquet(table_location(table_root, spec))
+    rows = read_batches(spark, table_location(table_root, spec))
     return rows.join(F.broadcast(batches), "batch_id").select("run", *ENVELOPE_COLUMNS)
 
 

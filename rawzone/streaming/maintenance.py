@@ -1,75 +1,56 @@
-"""Keeping bronze tables right after the fact: seeding, rewrites, appends.
+"""Keeping bronze tables right after the fact: seeding, corrected files, appends.
 
-Bronze tables are folders of ``batch_id=<n>`` Parquet partitions written by
-:mod:`rawzone.streaming.ingest`.  Changes never rewrite old partitions in
-place:
-
-* a **seed** (rows carried over from an archive) is written as batch ``-1``;
-* a **reload** of files that senders rewrote under the same path is a new
-  batch plus *tombstones* -- (path, batch) pairs saying "rows of this path
-  written before this batch are superseded".  Reads drop superseded rows with
-  an anti join (merge on read), so a reload touches only the files it replaces.
+A **seed** (rows carried over from an archive) is a batch of its own.  A **reload** of
+files that senders rewrote under the same path replaces their rows: the table is written
+anew without the old ones (:mod:`rawzone.streaming.feed_tables`), so corrections are best
+collected and applied together, when small files are due to be merged anyway.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawzone.functions.envelope import ENVELOPE_COLUMNS, ENVELOPE_DDL
+from rawzone.functions.envelope import ENVELOPE_COLUMNS
 from rawzone.functions.paths import plain_path, strip_scheme_col
 from rawzone.operators.loading import folder_of, list_files, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
-from rawzone.streaming.ingest import LOADS_PER_BATCH, files_location, table_location
+from rawzone.streaming.feed_tables import (SEED_BATCH, files_location, live_folder, live_generation, read_bronze,
+                                           read_files_log, rewrite_table, table_location)
+from rawzone.streaming.ingest import LOADS_PER_BATCH
 from rawzone.streaming.stored import read_if_written
 
-SEED_BATCH = -1
-
-
-def tombstone_location(table_root: str, spec: FeedSpec) -> str:
-    return f"{table_location(table_root, spec)}__tombstones"
-
-
 def seed_table(spark: SparkSession, spec: FeedSpec, rows: DataFrame, table_root: str) -> int:
     """Write envelope rows (e.g. from an archive) as the table's seed batch, unchanged."""
-    target = f"{table_location(table_root, spec)}/batch_id={SEED_BATCH}"
+    target = f"{live_folder(spark, table_location(table_root, spec))}/batch_id={SEED_BATCH}"
     rows.select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target).count()
 
 
-def _read_or_empty(spark: SparkSession, location: str, ddl: str) -> DataFrame:
-    df = read_if_written(spark, location, ddl)
-    return spark.createDataFrame([], ddl) if df is None else df
+def current_rows(spark: SparkSession, spec: FeedSpec, table_root: str) -> DataFrame:
+    """The rows of a feed's table, with the latest reload of every file."""
+    return read_bronze(spark, table_location(table_root, spec))
 
 
-def current_rows(spark: SparkSession, spec: FeedSpec, table_root: str) -> DataFrame:
-    """The table's live rows: every batch, minus rows superseded by a later reload."""
-    rows = _read_or_empty(spark, table_location(table_root, spec), f"{ENVELOPE_DDL}, batch_id BIGINT")
-    tombs = _read_or_empty(spark, tombstone_location(table_root, spec), "path string, batch_id bigint")
-    keyed = rows.withColumn("_plain", plain_path(F.col("file_path")) if spec.is_text
-                            else strip_scheme_col(F.col("file_path")))
-    dead = tombs.select(F.col("path").alias("_plain"), F.col("batch_id").alias("_tomb_batch"))
-    live = keyed.join(dead, (keyed["_plain"] == dead["_plain"]) & (keyed["batch_id"] < dead["_tomb_batch"]), "left_anti")
-    return live.select(*ENVELOPE_COLUMNS)
+def _file_key(spec: FeedSpec) -> Column:
+    """Plain path of the file that a row's ``file_path`` names."""
+    return plain_path(F.col("file_path")) if spec.is_text else strip_scheme_col(F.col("file_path"))
 
 
 def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: str, table_root: str,
                            at: dt.datetime | None = None) -> int:
     """Reload files whose modification time moved past the version the table holds.
 
-    Compares the folder's listing with the table's log of loaded files; the
-    changed files are loaded as a new batch and their older rows tombstoned.
-    Returns the number of files reloaded.
+    Compares the folder's listing with the log of loaded files and replaces the rows of
+    changed files.  The log comes last: a reload that stops earlier finds the same files
+    changed again and replaces their rows once more.  Returns the number of files reloaded.
     """
     listing = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime", "length")
-    loaded = _read_or_empty(spark, files_location(table_root, spec),
-                            "path string, modificationTime timestamp, length bigint, batch_id bigint")
-    latest_loaded = loaded.groupBy("path").agg(F.max("modificationTime").alias("_loaded_time"),
-                                               F.max("batch_id").alias("_last_batch"))
-    changed = (listing.join(latest_loaded, "path")
-               .where(F.col("modificationTime") > F.col("_loaded_time")).select("path", "modificationTime", "length"))
+    loaded = read_files_log(spark, spec, table_root)
+    known = loaded.groupBy("path").agg(F.max("modificationTime").alias("loaded_time"))
+    changed = listing.join(known, "path").where("modificationTime > loaded_time").drop("loaded_time").persist()
     paths = [r["path"] for r in changed.select("path").collect()]
     if not paths:
         return 0
@@ -77,13 +58,17 @@ def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: st
     batch_id = max(last + 1, last // LOADS_PER_BATCH * LOADS_PER_BATCH + LOADS_PER_BATCH // 2)
     content = changed if spec.is_text else list_files(spark, folder_of(landing_root, spec)).join(
         changed.select("path"), "path")
-    rows, _ = load_files(spark, spec, content, paths=paths if spec.is_text else None)
-    stamp(rows, at=at).select(*ENVELOPE_COLUMNS).write.mode("overwrite").parquet(
-        f"{table_location(table_root, spec)}/batch_id={batch_id}")
-    changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
+    new, _ = load_files(spark, spec, content, paths=paths if spec.is_text else None)
+    stale = changed.select(strip_scheme_col(F.col("path")).alias("_file"))
+
+    def replace(rows: DataFrame) -> DataFrame:
+        kept = rows.withColumn("_file", _file_key(spec)).join(stale, "_file", "left_anti")
+        return kept.select(*ENVELOPE_COLUMNS).unionByName(stamp(new, at=at).select(*ENVELOPE_COLUMNS))
+
+    rewrite_table(spark, spec, table_root, replace)
+    changed.withColumn("generation", F.lit(live_generation(spark, table_location(table_root, spec)))).write.parquet(
         f"{files_location(table_root, spec)}/batch_id={batch_id}")
-    (changed.select(strip_scheme_col(F.col("path")).alias("path")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-     .write.mode("append").parquet(tombstone_location(table_root, spec)))
+    changed.unpersist()
     return len(paths)
 
 
@@ -173,11 +158,9 @@ def feed_table_rows(spark: SparkSession, spec: FeedSpec, table_root: str, landin
     from rawzone.functions.paths import relative_path
 
     rows = current_rows(spark, spec, table_root)
-    key = plain_path(F.col("file_path")) if spec.is_text else strip_scheme_col(F.col("file_path"))
-    files = _read_or_empty(spark, files_location(table_root, spec),
-                           "path string, modificationTime timestamp, length bigint, batch_id bigint")
+    files = read_files_log(spark, spec, table_root)
     latest = (files.select(strip_scheme_col(F.col("path")).alias("_plain"), "modificationTime")
               .groupBy("_plain").agg(F.max("modificationTime").alias("modification_time")))
-    return (rows.withColumn("_plain", key).join(latest, "_plain", "left")
+    return (rows.withColumn("_plain", _file_key(spec)).join(latest, "_plain", "left")
             .select(F.lit(spec.folder_name).alias("feed"), *ENVELOPE_COLUMNS,
                     relative_path(F.col("_plain"), landing_root, encoded=False).alias("path"), "modification_time"))

@@ -9,7 +9,8 @@ from rawzone.operators.profiling import first_seen_hashes
 from rawzone.plans.domains import run_feeds
 from rawzone.plans.feeds import FeedSpec
 from rawzone.sources.text_files import scan_csv_declared
-from rawzone.streaming.ingest import ingest_feed, read_bronze, run_with_restart, table_location
+from rawzone.streaming.feed_tables import read_bronze, table_location
+from rawzone.streaming.ingest import ingest_feed, run_with_restart
 from rawzone.streaming.maintenance import current_rows, merge_snapshot, reload_rewritten_files, seed_table
 from rawzone.streaming.state_tables import ClaimsCurrent, FirstSeenHashes
 from rawzone.streaming.stored import read_if_written
@@ -243,7 +244,7 @@ def test_rows_are_attributed_to_the_run_that_loaded_them(spark, workdir):
 
 def test_mixed_folder_loads_both_kinds_and_quarantines_the_rest(spark, workdir):
     from rawzone.plans.feeds import with_format
-    from rawzone.streaming.ingest import quarantine_location
+    from rawzone.streaming.feed_tables import quarantine_location
     base = os.path.join(workdir, "landing/books/inbox")
     write_file(base, "a.CSV", b"Insured,Prem\nAlder,1\n")
     write_file(base, "b.xlsx", make_xlsx({"S": [["Insured", "Prem"], ["Birch", 2]]}))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from rawzone.functions.paths import uri_to_plain
 from rawzone.operators.loading import feed_rows
 from rawzone.plans.feeds import FeedSpec
-from rawzone.streaming.ingest import ingest_feed, read_bronze, table_location
+from rawzone.streaming.feed_tables import read_bronze, table_location
+from rawzone.streaming.ingest import ingest_feed
 from tests.helpers import csv_payloads, write_file
 
 CSV_SPEC = FeedSpec("feed_test_csv", "testing", "/landing/testing/statements", "csv", None, "compact",
