@@ -2,8 +2,7 @@
 
 Layouts are found without a declared schema: CSV names come from each file's
 header line (Spark's naming rules), JSON Lines keys from every complete-object
-line.  Only distinct header lines reach the driver; everything per file stays
-in DataFrames.
+line.  A feed's store remembers them, so that a later run opens new files only.
 """
 
 from __future__ import annotations
@@ -11,69 +10,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rawzone.functions.paths import plain_path, strip_scheme
-from rawzone.sources.text_files import _case_sensitive, _read_paths, header_lines, header_names, parse_header_line
+from rawzone.functions.paths import relative_path, strip_scheme_col
+from rawzone.sources.text_files import COLUMNS_DDL, csv_columns, json_columns
+from rawzone.streaming.stored import read_if_written
 
-COLUMNS_SCHEMA = "source_path string, columns array<string>"
+STORE_DDL = "source_path string, modificationTime timestamp, columns array<string>"
 
 
-def csv_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``source_path`` (plain) and the header's column names in file order.
+def remembered_columns(spark: SparkSession, file_format: str, files: DataFrame, store: str) -> DataFrame:
+    """``source_path`` and ``columns`` of ``files`` (``path``, ``modificationTime``), from the feed's layout store.
 
-    One short header line per file comes back to the driver (file metadata,
-    like Spark's own file listing); each distinct line is named once.
+    Only files that the store lacks, or has in an older version, are opened; their columns
+    join the store.  A file without a header or a complete object has no columns.
     """
-    if not paths:
-        return spark.createDataFrame([], COLUMNS_SCHEMA)
-    cs = _case_sensitive(spark)
-    named: dict[str, list[str]] = {}
-    rows = []
-    for r in header_lines(spark, paths).collect():
-        line = r["header_line"]
-        if line not in named:
-            named[line] = header_names(parse_header_line(line), cs)
-        rows.append((r["source_path"], named[line]))
-    return spark.createDataFrame(rows, COLUMNS_SCHEMA)
-
-
-def json_file_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``source_path`` (plain) and the distinct keys of its complete-object lines, code-point order."""
-    if not paths:
-        return spark.createDataFrame([], COLUMNS_SCHEMA)
-    keys = (spark.read.text(_read_paths(paths))
-            .select(plain_path(F.col("_metadata.file_path")).alias("source_path"),
-                    F.explode(F.json_object_keys("value")).alias("k")))
-    return keys.groupBy("source_path").agg(F.array_sort(F.collect_set("k")).alias("columns"))
-
-
-def text_file_columns(spark: SparkSession, specs, landing_root: str, file_times: DataFrame | None = None) -> DataFrame:
+    files = files.select(strip_scheme_col(F.col("path")).alias("source_path"), "modificationTime")
+    key = ["source_path", "modificationTime"]
+    known = read_if_written(spark, store, STORE_DDL)
+    new = files if known is None else files.join(known, key, "left_anti")
+    paths = [r["source_path"] for r in new.select("source_path").collect()]
+    if paths:
+        found = csv_columns(spark, paths) if file_format == "csv" else json_columns(spark, paths)
+        (new.join(found, "source_path", "left")
+         .select(*key, F.coalesce("columns", F.array().cast("array<string>")).alias("columns"))
+         .coalesce(1).write.mode("append").parquet(store))
+    if known is None and not paths:
+        return spark.createDataFrame([], COLUMNS_DDL)
+    stored = spark.read.schema(STORE_DDL).parquet(store).dropDuplicates(key)
+    return stored.join(files.distinct(), key, "left_semi").drop("modificationTime")
+
+
+def text_file_columns(spark: SparkSession, specs, landing_root: str, store_of,
+                      file_times: DataFrame | None = None) -> DataFrame:
     """Column lists of every visible file of the given text feeds.
 
-    Columns: ``feed`` (folder name), ``path`` (below the landing root),
-    ``kind`` (csv or json), ``columns`` and ``modification_time`` -- from the
-    listing, or from ``file_times`` (``path``, ``modification_time``) when given.
+    Columns: ``feed`` (folder name), ``path`` (below the landing root), ``kind`` (csv or
+    json), ``columns`` and ``modification_time`` -- from the listing, or from ``file_times``
+    (``path``, ``modification_time``) when given.  ``store_of(spec)`` is the location of the
+    feed's layout store, such as the one its loads write.
     """
-    from rawzone.functions.paths import relative_path
     from rawzone.operators.loading import folder_of, list_files
 
-    parts = []
+    out = None
     for spec in specs:
-        listed = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime").collect()
-        paths = [r["path"] for r in listed]
-        cols = csv_file_columns(spark, paths) if spec.file_format == "csv" else json_file_columns(spark, paths)
-        # Every listed file appears; one without a header or a complete object has no columns.
-        files = spark.createDataFrame([(strip_scheme(r["path"]), r["modificationTime"]) for r in listed],
-                                      "source_path string, modificationTime timestamp")
-        part = (files.join(cols, "source_path", "left").select(
+        files = list_files(spark, folder_of(landing_root, spec)).select("path", "modificationTime")
+        columns = remembered_columns(spark, spec.file_format, files, store_of(spec))
+        listed = files.select(strip_scheme_col(F.col("path")).alias("source_path"), "modificationTime")
+        part = listed.join(columns, "source_path").select(
             F.lit(spec.folder_name).alias("feed"),
             relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"),
-            F.lit(spec.file_format).alias("kind"),
-            F.coalesce("columns", F.array().cast("array<string>")).alias("columns"),
-            F.col("modificationTime").alias("modification_time")))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+            F.lit(spec.file_format).alias("kind"), "columns", F.col("modificationTime").alias("modification_time"))
+        out = part if out is None else out.unionByName(part)
     if file_times is not None:
         out = out.drop("modification_time").join(file_times.select("path", "modification_time"), "path", "left")
     return out

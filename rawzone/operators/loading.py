@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import ENVELOPE_COLUMNS, envelope
 from rawzone.functions.paths import escape_glob, extension, relative_path, strip_scheme, strip_scheme_col
+from rawzone.operators.layouts import remembered_columns
 from rawzone.plans.feeds import FeedSpec
 from rawzone.sources.text_files import load_csv_files, load_jsonl_files
 from rawzone.sources.workbooks import parse_workbook_rows
@@ -42,15 +43,6 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
             .load(escape_glob(folder)))
 
 
-def load_text_files(spark: SparkSession, spec: FeedSpec, paths: list[str],
-                    sizes: dict[str, int] | None = None) -> DataFrame:
-    if spec.file_format == "csv":
-        return load_csv_files(spark, paths, sizes=sizes)
-    if spec.file_format == "json":
-        return load_jsonl_files(spark, paths)
-    raise ValueError(f"not a text feed: {spec.feed}")
-
-
 def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None = None,
                         cached: list | None = None) -> tuple[DataFrame, DataFrame]:
     """Workbook rows and unreadable files from a binary file DataFrame.
@@ -74,7 +66,7 @@ def load_workbook_files(files: DataFrame, spec: FeedSpec, dialect: str | None =
 
 
 def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: list[str] | None = None,
-               cached: list | None = None) -> tuple[DataFrame, DataFrame]:
+               cached: list | None = None, layouts: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Loaded rows (``LOADED_COLUMNS``) and quarantined files (``path``,
     ``error``) for the given binary file listing.
 
@@ -89,7 +81,10 @@ def load_files(spark: SparkSession, spec: FeedSpec, files: DataFrame, paths: lis
         sizes = {r["path"]: r["length"] for r in listed}
         if paths is None:
             paths = [r["path"] for r in listed]
-        return load_text_files(spark, spec, paths, sizes), empty_bad
+        columns = remembered_columns(spark, spec.file_format, files, layouts) if layouts else None
+        if spec.file_format == "csv":
+            return load_csv_files(spark, paths, sizes=sizes, columns=columns), empty_bad
+        return load_jsonl_files(spark, paths, columns), empty_bad
     if spec.is_workbook:
         return load_workbook_files(files, spec, cached=cached)
     if spec.file_format == "mixed":

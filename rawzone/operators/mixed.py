@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import source_row_hash
 from rawzone.functions.paths import extension, relative_path
-from rawzone.operators.layouts import csv_file_columns
-from rawzone.sources.text_files import load_csv_files
+from rawzone.sources.text_files import csv_columns, load_csv_files
 from rawzone.sources.workbooks import parse_workbook_rows, workbook_inventory
 
 
@@ -47,7 +46,7 @@ def cross_format_matches(rows: DataFrame) -> DataFrame:
 def header_inventory(spark: SparkSession, files: DataFrame, landing_root: str, file_times: DataFrame | None = None) -> DataFrame:
     """Header names used across the folder: files per kind, their data rows, first file."""
     csv_paths = _csv_paths(files)
-    csv_cols = csv_file_columns(spark, csv_paths).select(
+    csv_cols = csv_columns(spark, csv_paths).select(
         relative_path(F.col("source_path"), landing_root, encoded=False).alias("path"), "columns")
     csv_counts = (load_csv_files(spark, csv_paths)
                   .select(relative_path(F.col("file_path"), landing_root).alias("path"))

@@ -22,7 +22,6 @@ from __future__ import annotations
 
 import csv
 import io
-from collections import OrderedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,6 +44,8 @@ CSV_READ_OPTIONS = {
 
 BOM = "\ufeff"
 
+COLUMNS_DDL = "source_path string, columns array<string>"
+
 LOADED_DDL = ("file_path string, raw_row_variant string, modification_time timestamp, "
               "split_start bigint, row_seq bigint, source_path string")
 
@@ -177,22 +178,37 @@ def header_lines(spark: SparkSession, paths: list[str], method: str = "auto") ->
     return discover_csv_headers(spark, paths).select(plain_path(F.col("file_path")).alias("source_path"), "header_line")
 
 
-def csv_layout_groups(spark: SparkSession, paths: list[str], method: str = "auto") -> "OrderedDict[tuple, list[str]]":
-    """Map of column-name tuple -> plain paths of the files using that layout.
+def csv_columns(spark: SparkSession, paths: list[str], method: str = "auto") -> DataFrame:
+    """``source_path`` (plain) and the ``columns`` that each file's header names, in file order.
 
-    ``method='ranged'`` reads only each file's first bytes through Arrow's
-    file systems; ``'scan'`` uses Spark's text reader over whole files (works
-    on any storage Spark can read); ``'auto'`` picks ranged reads when Arrow can
-    open the files.
+    Each distinct header line is named once; files without one are left out.
     """
-    cs = _case_sensitive(spark)
-    groups: "OrderedDict[tuple, list[str]]" = OrderedDict()
     if not paths:
-        return groups
-    found = [(r["source_path"], r["header_line"]) for r in header_lines(spark, paths, method).collect()]
-    for plain, line in sorted(found):
-        names = tuple(header_names(parse_header_line(line), cs))
-        groups.setdefault(names, []).append(plain)
+        return spark.createDataFrame([], COLUMNS_DDL)
+    lines = header_lines(spark, paths, method).persist()
+    case_sensitive = _case_sensitive(spark)
+    named = [(r["header_line"], header_names(parse_header_line(r["header_line"]), case_sensitive))
+             for r in lines.select("header_line").distinct().collect()]
+    names = spark.createDataFrame(named, "header_line string, columns array<string>")
+    return lines.join(F.broadcast(names), "header_line").select("source_path", "columns")
+
+
+def json_columns(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``source_path`` (plain) and the distinct keys of the file's complete-object lines, in code-point order."""
+    if not paths:
+        return spark.createDataFrame([], COLUMNS_DDL)
+    keys = (spark.read.text(_read_paths(paths))
+            .select(plain_path(F.col("_metadata.file_path")).alias("source_path"),
+                    F.explode(F.json_object_keys("value")).alias("k")))
+    return keys.groupBy("source_path").agg(F.array_sort(F.collect_set("k")).alias("columns"))
+
+
+def csv_layout_groups(columns: DataFrame) -> "dict[tuple, list[str]]":
+    """Column names -> plain paths of the files that have them, from a table like ``csv_columns``."""
+    groups: dict[tuple, list[str]] = {}
+    for r in columns.orderBy("source_path").collect():
+        if r["columns"]:
+            groups.setdefault(tuple(r["columns"]), []).append(r["source_path"])
     return groups
 
 
@@ -219,45 +235,51 @@ def _with_file_columns(df: DataFrame, payload) -> DataFrame:
     )
 
 
-# Files larger than this are read with the splittable reader of
-# rawzone.sources.split_csv instead of one task per file.
-LARGE_CSV_BYTES = 256 * 1024 * 1024
+#: Files from this size on are split over tasks if each of their lines is a whole record.
+SPLIT_BYTES = 256 << 20
+
+# A line that reads the same alone as within its file: fields without quotes, or quoted
+# from end to end, no carriage return but before the line feed, and not only white space.
+_FIELD = r'(?:"[^"\r]*+(?:""[^"\r]*+)*+"|[^",\r]*+)'
+WHOLE_RECORD = rf"^(?=\r?$|.*[^\s]){_FIELD}(?:,{_FIELD})*+\r?$"
+
+
+def splittable(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of the files in which no record spans lines, so that tasks can share them."""
+    if not paths:
+        return set()
+    odd = (spark.read.option("lineSep", "\n").text([escape_glob(p) for p in paths])
+           .where(~F.col("value").rlike(WHOLE_RECORD)).select(plain_path(F.col("_metadata.file_path")).alias("p"))
+           .distinct())
+    return set(paths) - {r["p"] for r in odd.collect()}
 
 
 def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None = None,
-                   sizes: dict[str, int] | None = None, large_bytes: int = LARGE_CSV_BYTES) -> DataFrame:
+                   sizes: dict[str, int] | None = None, split_bytes: int = SPLIT_BYTES,
+                   columns: DataFrame | None = None) -> DataFrame:
     """Compact payloads of every data record of the given CSV files.
 
     Columns: ``file_path`` (percent-encoded URI), ``raw_row_variant``,
     ``modification_time`` and the row-order columns.  Files without a header
-    line give no rows.  ``sizes`` (plain path -> bytes, e.g. from the file
-    listing) routes files of ``large_bytes`` or more to the splittable reader.
+    line give no rows.  A file is read by one task, because a quoted field may
+    span lines; with ``sizes`` (plain path -> bytes, e.g. from the file listing),
+    files of ``split_bytes`` or more are looked through first, and those in
+    which none does are split.  The rows are the same.  ``columns`` holds the files'
+    layouts if they are known (see ``csv_columns``).
     """
-    plain_sizes = {strip_scheme(k): v for k, v in (sizes or {}).items()}
+    sizes = {strip_scheme(k): v for k, v in (sizes or {}).items()}
     parts = []
-    for names, group_paths in csv_layout_groups(spark, paths).items():
-        big = [p for p in group_paths if plain_sizes.get(strip_scheme(p), 0) >= large_bytes]
-        small = [p for p in group_paths if p not in set(big)]
-        if small:
-            parts.append(_with_file_columns(read_csv_layout(spark, small, names, options), pack_row_json(names)))
-        if big:
-            parts.append(load_large_csv(spark, big, names, options))
+    groups = csv_layout_groups(csv_columns(spark, paths) if columns is None else columns)
+    split = splittable(spark, [p for group in groups.values() for p in group if sizes.get(p, 0) >= split_bytes])
+    for names, group_paths in groups.items():
+        for multi_line, some in (("true", [p for p in group_paths if p not in split]),
+                                 ("false", [p for p in group_paths if p in split])):
+            if some:
+                rows = read_csv_layout(spark, some, names, {"multiLine": multi_line, **(options or {})})
+                parts.append(_with_file_columns(rows, pack_row_json(names)))
     return _union_all(spark, parts)
 
 
-def load_large_csv(spark: SparkSession, paths: list[str], names, options: dict | None = None) -> DataFrame:
-    """Large files of one layout through the splittable reader, packed like the native path."""
-    from rawzone.sources.split_csv import read_csv_records
-
-    opts = dict(CSV_READ_OPTIONS)
-    opts.update(options or {})
-    ddl = ", ".join(f"`{n.replace('`', '``')}` STRING" for n in names)
-    recs = read_csv_records(spark, [escape_glob(p) for p in paths], ddl, opts)
-    payload = F.to_json(F.struct(*[F.col("rec").getField(n).alias(n) for n in sorted(names)]))
-    return recs.select("file_path", payload.alias("raw_row_variant"), "modification_time", "split_start", "row_seq",
-                       plain_path(F.col("file_path")).alias("source_path"))
-
-
 def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], LOADED_DDL)
@@ -267,23 +289,16 @@ def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def discover_json_keys(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Distinct top-level keys of all complete-object lines, in code-point order."""
-    keys = (spark.read.text(_read_paths(paths))
-            .select(F.explode(F.json_object_keys("value")).alias("k"))
-            .distinct().collect())
-    return sorted(r["k"] for r in keys)
-
-
-def load_jsonl_files(spark: SparkSession, paths: list[str], keys: list[str] | None = None) -> DataFrame:
+def load_jsonl_files(spark: SparkSession, paths: list[str], columns: DataFrame | None = None) -> DataFrame:
     """Compact payloads of every non-blank line of the given JSON Lines files.
 
     A line that is not a complete JSON object reads as all nulls and packs to
-    ``{}``.  Same columns as :func:`load_csv_files`.
+    ``{}``.  Same columns and ``columns`` as :func:`load_csv_files`.
     """
     if not paths:
         return _union_all(spark, [])
-    keys = discover_json_keys(spark, paths) if keys is None else keys
+    columns = json_columns(spark, paths) if columns is None else columns
+    keys = sorted(r["k"] for r in columns.select(F.explode("columns").alias("k")).distinct().collect())
     df = spark.read.schema(all_text_schema(keys)).option("mode", "PERMISSIVE").json(_read_paths(paths))
     payload = pack_row_json(keys) if keys else F.lit("{}")
     return _with_file_columns(df, payload)
@@ -299,7 +314,7 @@ def scan_csv_declared(spark: SparkSession, paths: list[str], declared: list[str]
     ``file_path`` (URI).
     """
     parts = []
-    for names, group_paths in csv_layout_groups(spark, paths).items():
+    for names, group_paths in csv_layout_groups(csv_columns(spark, paths)).items():
         by_lower: dict[str, str] = {}
         for n in names:
             by_lower.setdefault(n.lower(), n)

@@ -34,6 +34,11 @@ def quarantine_location(table_root: str, spec: FeedSpec) -> str:
     return f"{table_location(table_root, spec)}__quarantine"
 
 
+def layouts_location(table_root: str, spec: FeedSpec) -> str:
+    """Columns of every text file that a load has opened."""
+    return f"{table_location(table_root, spec)}__layouts"
+
+
 def files_location(table_root: str, spec: FeedSpec) -> str:
     """Log of the files each load read (path, modification time, size), written after its rows."""
     return f"{table_location(table_root, spec)}__files"

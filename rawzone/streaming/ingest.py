@@ -29,8 +29,8 @@ from rawzone.functions.envelope import ENVELOPE_COLUMNS
 from rawzone.functions.paths import escape_glob, relative_path
 from rawzone.operators.loading import BINARY_FILE_SCHEMA, folder_of, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
-from rawzone.streaming.feed_tables import (files_location, live_generation, publish_table, quarantine_location,
-                                           read_batches, table_location)
+from rawzone.streaming.feed_tables import (files_location, layouts_location, live_generation, publish_table,
+                                           quarantine_location, read_batches, table_location)
 from rawzone.streaming.stored import read_if_written
 
 # The file source forgets files older than this relative to the newest one it
@@ -93,7 +93,7 @@ def ingest_feed(spark: SparkSession, spec: FeedSpec, landing_root: str, table_ro
 
     def write_load(batch: DataFrame, load_id: int) -> None:
         cached: list = []
-        rows, bad = load_files(spark, spec, batch, cached=cached)
+        rows, bad = load_files(spark, spec, batch, cached=cached, layouts=layouts_location(table_root, spec))
         out = stamp(rows, at=run_at, keep=["modification_time", "split_start", "row_seq", "source_path"])
         if on_batch is not None:
             out = out.persist()

@@ -17,8 +17,9 @@ from rawzone.functions.envelope import ENVELOPE_COLUMNS
 from rawzone.functions.paths import plain_path, strip_scheme_col
 from rawzone.operators.loading import folder_of, list_files, load_files, stamp
 from rawzone.plans.feeds import FeedSpec
-from rawzone.streaming.feed_tables import (SEED_BATCH, files_location, live_folder, live_generation, read_bronze,
-                                           read_files_log, rewrite_table, table_location)
+from rawzone.streaming.feed_tables import (SEED_BATCH, files_location, layouts_location, live_folder,
+                                           live_generation, read_bronze, read_files_log, rewrite_table,
+                                           table_location)
 from rawzone.streaming.ingest import LOADS_PER_BATCH
 from rawzone.streaming.stored import read_if_written
 
@@ -58,7 +59,8 @@ def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: st
     batch_id = max(last + 1, last // LOADS_PER_BATCH * LOADS_PER_BATCH + LOADS_PER_BATCH // 2)
     content = changed if spec.is_text else list_files(spark, folder_of(landing_root, spec)).join(
         changed.select("path"), "path")
-    new, _ = load_files(spark, spec, content, paths=paths if spec.is_text else None)
+    new, _ = load_files(spark, spec, content, paths=paths if spec.is_text else None,
+                        layouts=layouts_location(table_root, spec))
     stale = changed.select(strip_scheme_col(F.col("path")).alias("_file"))
 
     def replace(rows: DataFrame) -> DataFrame:

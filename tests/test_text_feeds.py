@@ -111,14 +111,14 @@ def test_jsonl_feed_keeps_source_text(spark, workdir):
 
 
 def test_both_header_discovery_methods_agree_on_odd_names(spark, workdir):
-    from rawzone.sources.text_files import csv_layout_groups
+    from rawzone.sources.text_files import csv_columns, csv_layout_groups
     base = os.path.join(workdir, "odd names")
     paths = [write_file(base, "a%20b.csv", b"\xef\xbb\xbf\n\nid,amt\n1,2\n"),
              write_file(base, "q[1] c.csv", b"\"id\",\"amt\"\r\n1,2\r\n"),
              write_file(base, "other.csv", b"x,,x\n1,2,3\n"),
              write_file(base, "empty.csv", b"")]
-    ranged = csv_layout_groups(spark, paths, method="ranged")
-    scanned = csv_layout_groups(spark, paths, method="scan")
+    ranged = csv_layout_groups(csv_columns(spark, paths, method="ranged"))
+    scanned = csv_layout_groups(csv_columns(spark, paths, method="scan"))
     assert ranged == scanned
     assert ranged == {("id", "amt"): sorted(paths[:2]), ("x0", "_c1", "x2"): [paths[2]]}
 
