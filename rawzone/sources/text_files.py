@@ -23,7 +23,7 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -280,9 +280,9 @@ def load_csv_files(spark: SparkSession, paths: list[str], options: dict | None =
     return _union_all(spark, parts)
 
 
-def _union_all(spark: SparkSession, parts: list[DataFrame]) -> DataFrame:
+def _union_all(spark: SparkSession, parts: list[DataFrame], ddl: str = LOADED_DDL) -> DataFrame:
     if not parts:
-        return spark.createDataFrame([], LOADED_DDL)
+        return spark.createDataFrame([], ddl)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -304,6 +304,46 @@ def load_jsonl_files(spark: SparkSession, paths: list[str], columns: DataFrame |
     return _with_file_columns(df, payload)
 
 
+# Quoted fields, whose commas separate nothing.
+_QUOTED_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"'
+
+
+def csv_records(spark: SparkSession, columns: DataFrame) -> DataFrame:
+    """Every data record of the files in ``columns`` (see ``csv_columns``), with what the reader found broken.
+
+    ``source_path``; ``row_seq``, which grows within a file; ``lines``, how many non-empty
+    lines it takes; ``header_fields``; for a record with fewer or more fields than the
+    header also ``fields`` and ``record``, its text.
+    """
+    parts = []
+    for names, paths in csv_layout_groups(columns).items():
+        broken = "_record"
+        while broken in names:
+            broken += "_"
+        schema = all_text_schema([*names, broken])
+        rows = (spark.read.schema(schema).options(**CSV_READ_OPTIONS, columnNameOfCorruptRecord=broken)
+                .csv([escape_glob(p) for p in paths]))
+        text = F.coalesce(F.col(broken), F.concat(F.lit('"'), F.concat_ws('","', *[
+            F.coalesce(quote_name(n), F.lit("")) for n in names]), F.lit('"')))
+        commas = F.regexp_count(F.regexp_replace(broken, _QUOTED_FIELD, ""), F.lit(","))
+        parts.append(rows.select(
+            plain_path(F.col("_metadata.file_path")).alias("source_path"), F.monotonically_increasing_id().alias("row_seq"),
+            F.regexp_count(text, F.lit(r"[^\r\n]+")).alias("lines"), F.lit(len(names)).alias("header_fields"),
+            (commas + 1).alias("fields"), F.col(broken).alias("record")))
+    return _union_all(spark, parts, "source_path string, row_seq bigint, lines int, header_fields int, fields int, record string")
+
+
+def file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line of text files: ``source_path``, ``line_number`` from 1 and ``line``, without its end."""
+    if not paths:
+        return spark.createDataFrame([], "source_path string, line_number int, line string")
+    lines = spark.read.option("lineSep", "\n").text([escape_glob(p) for p in paths]).select(
+        plain_path(F.col("_metadata.file_path")).alias("source_path"), F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("at"), F.regexp_replace("value", "\r$", "").alias("line"))
+    order = Window.partitionBy("source_path").orderBy("split", "at")
+    return lines.select("source_path", F.row_number().over(order).alias("line_number"), "line")
+
+
 def scan_csv_declared(spark: SparkSession, paths: list[str], declared: list[str],
                       options: dict | None = None) -> DataFrame:
     """CSV files read under a declared all-text schema, fields bound by header name.
