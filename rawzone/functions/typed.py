@@ -7,7 +7,7 @@ which never fail a query (ANSI mode stays on for everything else):
   optional point followed by digits.  ``N/A``, ``1,250.00``, ``$12``, ``7.5%``
   and the empty string are null.  Decimals round half up to the target scale.
 * whole numbers: the same without a point.
-* dates: ``yyyy-MM-dd`` only (``03/14/2024`` is null), impossible dates null.
+* dates: ``yyyy-MM-dd`` only (``03/14/2024`` and spaces around are null), impossible dates null.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def to_bigint(c: Column) -> Column:
 
 
 def to_date(c: Column, allow_midnight_time: bool = False) -> Column:
-    t = F.trim(c)
+    t = c
     if allow_midnight_time:
         t = F.regexp_replace(t, r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) 00:00:00$", "$1")
     return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))

@@ -77,8 +77,8 @@ def policy_rows(landing_rows: DataFrame, archive: DataFrame) -> DataFrame:
         "*", F.lit(1).alias("origin_rank"), F.col("modification_time").alias("file_time"))
     arch = policy_view(archive_rows(archive, "policy_extracts"), extra=["source_row_hash", "extracted_at"]).select(
         "*", F.lit(0).alias("origin_rank"), F.col("extracted_at").alias("file_time"))
-    cols = ["carrier_policy_id", "extract_month", "agency_code", "policy_status", "effective_date",
-            "written_premium", "file_path", "source_row_hash", "origin_rank", "file_time"]
+    cols = ["carrier_policy_id", "extract_month", "agency_code", "line_of_business", "policy_status", "effective_date",
+            "expiration_date", "written_premium", "file_path", "source_row_hash", "origin_rank", "file_time"]
     return landing.select(*cols).unionByName(arch.select(*cols))
 
 

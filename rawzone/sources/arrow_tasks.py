@@ -1,12 +1,15 @@
 """Running a per-file Python helper inside Spark tasks with Arrow batches.
 
-Used where a file's bytes need a parser Spark does not have (workbooks) or a
-record-level check its readers do not report (CSV and JSON lint).  Files stay
+Used where a file's bytes need a parser Spark does not have (workbooks).  Files stay
 spread over tasks; each task streams its output in bounded batches.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
+from rawzone.session import ship_package
+
 OUTPUT_BATCH_ROWS = 4096
 
 
@@ -53,3 +56,9 @@ def file_mapper(row_fn, schema_ddl):
             yield pa.RecordBatch.from_pydict(buf, schema=arrow_schema)
 
     return mapper
+
+
+def map_files(files: DataFrame, row_fn, schema_ddl: str) -> DataFrame:
+    """Rows that ``row_fn`` gives for each of ``files`` (``path``, ``content``), a batch or a stream."""
+    ship_package(files.sparkSession)
+    return files.select("path", "content").mapInArrow(file_mapper(row_fn, schema_ddl), schema_ddl)

@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from rawzone.functions.envelope import pack_row_json, quote_name
 from rawzone.functions.paths import escape_glob, plain_path, strip_scheme
+from rawzone.session import ship_package
 
 # Reader options every CSV feed shares: a header line, every value text,
 # RFC 4180 quoting (doubled quotes inside quoted fields), and quoted fields that
@@ -159,6 +160,7 @@ def _ranged_reads_work(path: str) -> bool:
 def discover_csv_headers_ranged(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Header lines read from each file's first bytes in executor tasks (no full scan)."""
     n = max(1, min(len(paths), spark.sparkContext.defaultParallelism))
+    ship_package(spark)
     listing = spark.createDataFrame([(p,) for p in paths], "path string").repartition(n)
     return listing.mapInArrow(_first_lines, "plain_path string, header_line string").where("header_line IS NOT NULL")
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import pack_entries_json
-from rawzone.sources.arrow_tasks import file_mapper
+from rawzone.sources.arrow_tasks import map_files
 
 RECORD_SCHEMA = (
     "path string, readable boolean, error string, row_number int, "
@@ -66,8 +66,7 @@ def parse_workbook_rows(files: DataFrame, header_rule: str = "null", dialect: st
     ``dialect='compact'`` packs like the text feeds (nulls omitted, literal
     UTF-8), so a workbook row can be matched with the same row sent as CSV.
     """
-    parsed = files.select("path", "content").mapInArrow(file_mapper(_record_rows(header_rule, dialect), RECORD_SCHEMA),
-                                                        RECORD_SCHEMA)
+    parsed = map_files(files, _record_rows(header_rule, dialect), RECORD_SCHEMA)
     payload = F.col("spaced") if dialect == "spaced" else pack_entries_json(F.col("entries"))
     return parsed.select("path", "readable", "error", "row_number",
                          F.when(F.col("readable"), payload).alias("raw_row_variant"))
@@ -93,7 +92,7 @@ def _inventory_rows(path, content):
 
 def workbook_inventory(files: DataFrame) -> DataFrame:
     """One row per file: readability, sheet names, active sheet, size and header names."""
-    return files.select("path", "content").mapInArrow(file_mapper(_inventory_rows, INVENTORY_SCHEMA), INVENTORY_SCHEMA)
+    return map_files(files, _inventory_rows, INVENTORY_SCHEMA)
 
 
 def _cell_rows(header_rule: str, last_per_name: bool):
@@ -101,10 +100,11 @@ def _cell_rows(header_rule: str, last_per_name: bool):
         from rawzone.sources import xlsx
 
         try:
-            sheet = xlsx.read_active_sheet(content or b"")
-        except xlsx.NotAWorkbook:
+            # as in a load, a damaged workbook gives no rows at all
+            rows = list(xlsx.data_rows(xlsx.read_active_sheet(content or b""), header_rule))
+        except xlsx.BROKEN:
             return
-        for r, headers, values, formulas in xlsx.data_rows(sheet, header_rule):
+        for r, headers, values, formulas in rows:
             positions = range(len(headers))
             if last_per_name:
                 positions = sorted({name: j for j, name in enumerate(headers)}.values())
@@ -123,5 +123,4 @@ def workbook_cell_table(files: DataFrame, header_rule: str = "null", last_per_na
     name used at several positions, only its last position -- the cell a
     row's record holds -- decided in the parsing task, without a shuffle.
     """
-    mapper = file_mapper(_cell_rows(header_rule, last_per_name), CELL_SCHEMA)
-    return files.select("path", "content").mapInArrow(mapper, CELL_SCHEMA)
+    return map_files(files, _cell_rows(header_rule, last_per_name), CELL_SCHEMA)

@@ -1,5 +1,7 @@
 import datetime as dt
+import io
 import json
+import zipfile
 
 import pytest
 
@@ -104,3 +106,15 @@ def test_damaged_workbook_keeps_no_row_and_does_not_stop_the_others(spark):
     rows = parse_workbook_rows(_files(spark, [("good.xlsx", good), ("broken.xlsx", broken)])).collect()
     assert [(r["path"], r["readable"]) for r in sorted(rows, key=lambda r: r["path"])] == [
         ("broken.xlsx", False), ("good.xlsx", True)]
+
+
+def test_damaged_cell_leaves_the_cell_report_running(spark):
+    good = make_xlsx({"S": [["x"], [1], [2]]})
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():  # deliberately corrupted: a number that is none
+            new.writestr(name, old.read(name).replace(b"<v>2</v>", b'<v>two</v>').replace(b'r="A3"', b'r="A3" t="s"'))
+    files = _files(spark, [("good.xlsx", good), ("broken.xlsx", out.getvalue())])
+    cells = [tuple(r) for r in workbook_reports.workbook_cells(files).collect()]
+    assert sorted(cells) == [("good.xlsx", 2, "x", "1"), ("good.xlsx", 3, "x", "2")]
+    assert workbook_reports.formula_gaps(files).collect() == []
