@@ -2,7 +2,7 @@
 
 Everything is DataFrame expressions.  A line is boilerplate of its source when
 many different texts hold it; documents that consist mostly of such lines are
-rejected.  Copies and near copies of one text don't make its lines boilerplate.
+rejected.  Copies and edited copies of one text don't make its lines boilerplate.
 """
 
 from __future__ import annotations
@@ -10,13 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rawzone.llm.tables import read_table, save
+from rawzone.llm.tables import join_few, read_table, save
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 _WINDOW = 8
-#: Shingles of a text by which near copies are told.
-_SAMPLE = 64
 
 
 def _let(value: Column, body) -> Column:
@@ -77,51 +75,31 @@ def measures(text: Column) -> Column:
         _repeated_words(words).alias("n_repeat_words")))
 
 
-def _sample(text: Column) -> Column:
-    """The five-word shingles of smallest hash, ``_SAMPLE`` at most: texts that share shingles share them here too."""
-    shingles = lambda h: F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - 5, F.lit(0))),
-                                     lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(5)]))
-    return F.slice(F.sort_array(F.array_distinct(_let(F.transform(_words(text), lambda w: F.xxhash64(w)), shingles))),
-                   1, _SAMPLE)
-
-
-def _shares(texts: DataFrame) -> DataFrame:
-    """``source, text_key, share``: one divided by the number of near copies that a text has in its source, itself included.
-
-    Texts are near copies if at most a seventh of the shingles of each is its own, which
-    is a similarity of 75 %.  So of a text's shingles, from rare to common, the one
-    after the first seventh stands in as many texts as there are copies.
-    """
-    held = save(texts.select("source", "text_key", F.explode("sample").alias("shingle")), "shingles")
-    several = save(held.groupBy("source", "shingle").agg(F.count("*").alias("n")).where("n > 1"), "shared-shingles")
-    counts = F.sort_array(F.collect_list(F.coalesce("n", F.lit(1).cast("long"))))
-    return (held.join(several, ["source", "shingle"], "left").groupBy("source", "text_key").agg(counts.alias("counts"))
-            .select("source", "text_key", (1 / F.get("counts", F.expr("int(size(counts) div 7)"))).alias("share")))
-
-
 def boilerplate_lines(docs: DataFrame, min_texts: int = 50) -> DataFrame:
     """``source, text_key, removed, removed_words``: per text, the boilerplate lines it holds.
 
-    A line (lower case, trimmed) is boilerplate of a source if ``min_texts`` or
-    more different texts of that source hold it.  A family of near copies counts as one text.
+    A line (lower case, trimmed) is boilerplate of a source if ``min_texts`` or more
+    different texts of that source hold it beside lines of their own, and at least half of
+    all texts that hold it do.  Edited copies of one text share all their lines, or nearly:
+    lines that agree in the smallest hash of their words count as the same here.  So they
+    don't make each other's lines boilerplate.
     """
     text = F.col("text")
-    line = lambda x: F.struct(_line_key(x).alias("line"), F.size(_words(x)).alias("n"))
-    texts = save(docs.select("source", "text_key", F.transform(_lines(text), line).alias("lines"), _sample(text).alias("sample"))
+    line = lambda x: _let(_words(x), lambda words: F.struct(
+        _line_key(x).alias("line"), F.array_min(F.transform(words, lambda w: F.xxhash64(w))).alias("about"),
+        F.size(words).alias("n")))
+    texts = save(docs.select("source", "text_key", F.transform(_lines(text), line).alias("lines"))
                  .where(F.size("lines") > 0).dropDuplicates(["source", "text_key"]), "texts")
-    held = texts.select("source", "text_key", F.explode(F.array_distinct("lines.line")).alias("line"))
-    often = save(held.groupBy("source", "line").agg(F.count("*").alias("n")).where(F.col("n") >= min_texts), "often")
-    held = save(held.join(often, ["source", "line"], "left_semi"), "held")
-    shares = _shares(texts.join(held, ["source", "text_key"], "left_semi"))
-    # sums of fractions such as 50 times 1/1 or 150 times 1/3 must not miss the limit by rounding
-    common = (held.join(shares, ["source", "text_key"]).groupBy("source", "line").agg(F.sum("share").alias("different"))
-              .where(F.col("different") >= min_texts - 1e-6).select("source", "line"))
-    removed = save(held.join(common, ["source", "line"], "left_semi").groupBy("source", "text_key")
-                   .agg(F.collect_set("line").alias("removed")), "removed")
-    words = F.aggregate(F.filter("lines", lambda x: F.array_contains("removed", x["line"])), F.lit(0).cast("long"),
-                        lambda n, x: n + x["n"])
-    return (texts.select("source", "text_key", "lines").join(removed, ["source", "text_key"])
-            .select("source", "text_key", "removed", words.alias("removed_words")))
+    own = (texts.select("source", "text_key", F.explode(F.array_distinct("lines.about")).alias("about"))
+           .groupBy("source", "about").agg(F.count("*").alias("n"), F.min("text_key").alias("text_key")).where("n = 1")
+           .select("source", "text_key").distinct().withColumn("has_own", F.lit(1)))
+    held = (texts.select("source", "text_key", F.array_distinct("lines.line").alias("lines"))
+            .join(own, ["source", "text_key"], "left").select("source", "has_own", F.explode("lines").alias("line")))
+    common = save(held.groupBy("source", "line").agg(F.count("*").alias("n"), F.count("has_own").alias("n_own"))
+                  .where((F.col("n_own") >= min_texts) & (2 * F.col("n_own") >= F.col("n"))).select("source", "line"), "common")
+    lines = texts.select("source", "text_key", F.inline("lines"))
+    return save(join_few(lines, common, ["source", "line"]).groupBy("source", "text_key")
+                .agg(F.collect_set("line").alias("removed"), F.sum("n").alias("removed_words")), "removed")
 
 
 def assess(docs: DataFrame, min_texts: int = 50, min_left: float = 1 / 3) -> DataFrame:

@@ -45,7 +45,7 @@ def save(df: DataFrame, label: str) -> DataFrame:
 BROADCAST_VALUES = 500_000
 
 
-def join_few(rows: DataFrame, few: DataFrame, on: str, how: str = "inner", array: str | None = None) -> DataFrame:
+def join_few(rows: DataFrame, few: DataFrame, on: str | list[str], how: str = "inner", array: str | None = None) -> DataFrame:
     """Join wide ``rows`` with a stored narrow table, without shuffling ``rows`` if that table is small.
 
     Its size is counted in rows, or in elements of the column ``array``.

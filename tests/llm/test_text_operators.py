@@ -140,6 +140,16 @@ def test_several_boilerplate_lines_in_the_same_texts(spark):
     assert all(got[i].removed is None and got[i].kept for i in range(100, 180))
 
 
+def test_texts_of_mostly_boilerplate_are_rejected(spark):
+    rng = random.Random(25)
+    lines = [prose(rng, 20) for _ in range(5)]
+    rows = [(i, "\n".join([*lines, prose(rng, 10)]), "a") for i in range(100)]
+    rows += [(i, "\n".join([lines[0], prose(rng, 100)]), "a") for i in range(100, 110)]
+    got = {r.doc.doc_id: r for r in assess(docs_of(spark, rows)).collect()}
+    assert not any(got[i].kept for i in range(100))
+    assert all(got[i].kept and len(got[i].removed) == 1 for i in range(100, 110))
+
+
 def test_one_document_of_each_family_stays(spark):
     text = prose(random.Random(6), 80)
     rows = [(5, text, "a"), (3, text + " more", "a"), (3, text + " more", "a"), (9, "other words here", "b"), *odd_rows()]
