@@ -12,6 +12,7 @@
    together here with a number of pairs that grows in line with their size.
 4. Of the same runs, all pairs of groups still in different components that can
    be similar by size are verified too.  So no link between components is missed.
+   Runs that hold the same groups count once.
 """
 
 from __future__ import annotations
@@ -194,6 +195,18 @@ def _mixed_runs(runs: DataFrame, found: DataFrame) -> DataFrame:
     return save(members.join(mixed, "shingle", "left_semi"), "members")
 
 
+def _different_runs(members: DataFrame) -> DataFrame:
+    """One of the runs that hold the same groups, the one whose shingle comes first in the common order.
+
+    A passage gives all texts that share it the same run for each of its shingles.  If two sets
+    can be similar by what follows a later shared shingle, they can by what follows an earlier one.
+    """
+    of = [F.bit_xor(F.xxhash64("x.grp", F.lit(k))) for k in (0, 1)]
+    runs = members.groupBy("shingle").agg(F.struct(*of, F.count("*")).alias("groups"), F.sum("x.place").alias("place"))
+    return members.join(runs.groupBy("groups").agg(F.min_by("shingle", F.struct("place", "shingle")).alias("shingle")),
+                        "shingle", "left_semi")
+
+
 def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, row_key`` for every row of ``docs`` (columns ``doc_id``, ``text``).
 
@@ -235,6 +248,7 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     for every_pair in (False, True):
         members = _mixed_runs(runs, found)
         if every_pair:
+            members = save(_different_runs(members), "members")
             others = members.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
             rest = members.join(others, "shingle").where("component <> other and x.grp < y.grp")
         else:
