@@ -25,6 +25,8 @@ from rawzone.llm.tables import join_few, map_batches, read_table, save
 
 LENGTH = 400
 _GRAM = 32
+#: Bytes of text that a task hashes at a time.
+STRETCH = 1 << 20
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -48,6 +50,21 @@ def _next_place(values: np.ndarray, wanted: np.ndarray, since: np.ndarray) -> np
     return keys[np.searchsorted(keys, np.searchsorted(known, wanted) * n + since)] % n
 
 
+def _stretches(column, length: int):
+    """Texts of an Arrow column, about ``STRETCH`` bytes at a time, each with the place where its first row begins.
+
+    A longer text comes in pieces that overlap, so that every window stands whole in one of
+    them.  Hashing takes some 80 bytes of memory for each byte of a stretch.
+    """
+    for texts in W.text_slices(column, STRETCH):
+        if len(texts.data) <= STRETCH:
+            yield texts, 0
+        else:
+            for place in range(0, len(texts.data) - length + 1, STRETCH):
+                data = texts.data[place:place + STRETCH + length - 1]
+                yield W.Texts(texts.first_row, data, np.array([0, len(data)])), place
+
+
 def _segments(length: int):
     """A row for each run of windows with one representative: the first place of their least hash.
 
@@ -62,7 +79,7 @@ def _segments(length: int):
 
         for batch in batches:
             docs = batch.column(0).to_numpy()
-            for texts in W.text_slices(batch.column(1)):
+            for texts, place in _stretches(batch.column(1), length):
                 sizes = np.diff(texts.bounds)
                 if not (sizes >= length).any():
                     continue
@@ -88,8 +105,8 @@ def _segments(length: int):
                     np.concatenate(x) for x in zip(*out))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(W.as_long(held)), pa.array(W.as_long(hashes)), pa.array(W.as_long(ahead), mask=no_ahead),
-                     pa.array(W.as_long(behind), mask=no_behind), pa.array(doc, pa.int64()), pa.array(first, pa.int64()),
-                     pa.array(last, pa.int64()), pa.array(gram, pa.int64())],
+                     pa.array(W.as_long(behind), mask=no_behind), pa.array(doc, pa.int64()), pa.array(first + place),
+                     pa.array(last + place), pa.array(gram + place)],
                     ["least", "hash", "ahead", "behind", "doc", "first", "last", "gram"])
 
     return run
@@ -103,19 +120,21 @@ def _windows(length: int):
 
         for batch in batches:
             docs, parts = batch.column(0).to_numpy(), batch.column(2)
-            for texts in W.text_slices(batch.column(1)):
+            for texts, place in _stretches(batch.column(1), length):
                 sums = W.prefix_sums(texts.data)
                 starts, rows = [], []
                 for row in range(len(texts)):
-                    spans = parts[texts.first_row + row].as_py()
-                    own = np.unique(np.concatenate([np.arange(s["first"], s["last"] + 1) for s in spans]))
-                    starts.append(own)
-                    rows.append(np.full(len(own), row))
+                    windows = texts.bounds[row + 1] - texts.bounds[row] - length + 1
+                    wanted = np.zeros(windows, bool)
+                    for span in parts[texts.first_row + row].as_py():
+                        wanted[max(span["first"] - place, 0):max(span["last"] + 1 - place, 0)] = True
+                    starts.append(np.flatnonzero(wanted))
+                    rows.append(np.full(len(starts[-1]), row))
                 starts, rows = np.concatenate(starts), np.concatenate(rows)
                 at = starts + texts.bounds[rows]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(W.as_long(W.span_hashes(sums, at, at + length))),
-                     pa.array(docs[texts.first_row + rows], pa.int64()), pa.array(starts, pa.int64())],
+                     pa.array(docs[texts.first_row + rows], pa.int64()), pa.array(starts + place)],
                     ["window", "doc", "start"])
 
     return run

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pytest
 
+from rawzone.llm import repeated_bytes
 from rawzone.llm.leaks import drop_leaked_documents, find_leaks
 from rawzone.llm.licenses import license_labels
 from rawzone.llm.packing import pack_documents
@@ -26,6 +28,17 @@ def docs_of(spark, rows):
     return spark.createDataFrame([(i, t, s, len(t or ""), "x", 1, 2) for i, t, s in rows], SCHEMA).repartition(3)
 
 
+def _in_stretches(make, stretch):
+    """The task function that ``make`` gives, with texts cut every ``stretch`` bytes."""
+    def made(length):
+        def run(batches):
+            from rawzone.llm import repeated_bytes as module
+            module.STRETCH = stretch
+            yield from make(length)(batches)
+        return run
+    return made
+
+
 def prose(rng, n, prefix="w"):
     return " ".join(f"{prefix}{rng.randrange(10**6)}" for _ in range(n))
 
@@ -34,7 +47,10 @@ def odd_rows():
     return [(None, None, None), (901, "", "a"), (901, "", "a"), (902, " \n\t", None), (903, "ß é 😀 " * 9, "a")]
 
 
-def test_repeated_bytes_equal_a_count_of_all_windows(spark):
+@pytest.mark.parametrize("stretch", [700, 1 << 20])
+def test_repeated_bytes_equal_a_count_of_all_windows(spark, monkeypatch, stretch):
+    monkeypatch.setattr(repeated_bytes, "_segments", _in_stretches(repeated_bytes._segments, stretch))
+    monkeypatch.setattr(repeated_bytes, "_windows", _in_stretches(repeated_bytes._windows, stretch))
     rng = random.Random(1)
     shared = prose(rng, 70)
     texts = [(1, prose(rng, 90) + shared + prose(rng, 90), "a"), (2, shared, "a"), (3, "é" + shared + "ü", "b"),
