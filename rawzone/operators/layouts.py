@@ -7,6 +7,8 @@ line.  A feed's store remembers them, so that a later run opens new files only.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,10 +34,10 @@ def remembered_columns(spark: SparkSession, file_format: str, files: DataFrame,
         found = csv_columns(spark, paths) if file_format == "csv" else json_columns(spark, paths)
         (new.join(found, "source_path", "left")
          .select(*key, F.coalesce("columns", F.array().cast("array<string>")).alias("columns"))
-         .coalesce(1).write.mode("append").parquet(store))
+         .coalesce(1).write.parquet(f"{store}/added={uuid4().hex}"))  # a folder of its own: several may add at once
     if known is None and not paths:
         return spark.createDataFrame([], COLUMNS_DDL)
-    stored = spark.read.schema(STORE_DDL).parquet(store).dropDuplicates(key)
+    stored = spark.read.schema(STORE_DDL).parquet(store).dropDuplicates(key).drop("added")
     return stored.join(files.distinct(), key, "left_semi").drop("modificationTime")
 
 
