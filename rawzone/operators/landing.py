@@ -62,10 +62,12 @@ def visible(files: DataFrame) -> DataFrame:
 
 
 def scan_binary(files: DataFrame) -> DataFrame:
-    """Path, time, size and SHA-256 of every visible file (first version per path)."""
-    return visible(first_versions(files)).select(
-        "path", F.col("modificationTime").alias("modification_time"), "length",
-        F.sha2("content", 256).alias("content_sha256"))
+    """Path, time, size and SHA-256 of every visible file (first version per path).
+
+    Contents are hashed where they are read; only the hashes are shuffled.
+    """
+    hashed = visible(files).select("path", "modificationTime", "length", F.sha2("content", 256).alias("content_sha256"))
+    return first_versions(hashed).withColumnRenamed("modificationTime", "modification_time")
 
 
 def feed_freshness(files: DataFrame, config: DataFrame, as_of: dt.datetime, stale_hours: int = 840) -> DataFrame:
