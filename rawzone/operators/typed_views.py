@@ -81,7 +81,7 @@ PERIOD_FIELDS = [
 ]
 
 
-def _typed(raw: Column, kind: str) -> Column:
+def typed_column(raw: Column, kind: str) -> Column:
     if kind == "text":
         return raw
     if kind == "date":
@@ -99,7 +99,7 @@ def _typed(raw: Column, kind: str) -> Column:
 def typed_view(rows: DataFrame, fields, keep=("ingestion_id", "file_path"), extra=()) -> DataFrame:
     """Project payload keys to typed columns; ``keep``/``extra`` columns are carried."""
     parsed = rows.select(*keep, *extra, payload_entries(F.col("raw_row_variant")).alias("_kv"))
-    cols = [_typed(field_ci(F.col("_kv"), key), kind).alias(name) for name, key, kind in fields]
+    cols = [typed_column(field_ci(F.col("_kv"), key), kind).alias(name) for name, key, kind in fields]
     return parsed.select(*cols, *keep, *extra)
 
 
