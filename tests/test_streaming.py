@@ -275,3 +275,26 @@ def test_backfill_seeds_archive_rows_and_skips_archived_files(spark, workdir):
     assert got == [("claims", "2023-12/c.jsonl", '{"claim_id":"C1"}'),
                    ("statements", "2024-01/old.csv", '{"id":"1"}'),
                    ("statements", "2024-02/new.csv", '{"id":"2"}')]
+
+
+@pytest.fixture
+def jobs_loaded(monkeypatch):
+    """How often files were read and written, however many loads that made."""
+    from rawzone.streaming import ingest
+    calls = []
+    monkeypatch.setattr(ingest, "load_files", lambda *args, _load=ingest.load_files, **kw: calls.append(1) or _load(*args, **kw))
+    return calls
+
+
+def test_loads_of_single_files_are_written_together(spark, workdir, jobs_loaded):
+    base = os.path.join(workdir, "landing/testing/statements")
+    for i in range(5):
+        write_file(base, f"{i}.csv", f"id\n{i}\n".encode(), mtime=1_700_000_000 - i)
+    write_file(base, "header.csv", b"id\n", mtime=1_700_000_001)
+    tables = f"{workdir}/tables"
+    result = ingest_feed(spark, CSV, workdir, tables, f"{workdir}/ckpt", stamp_per="batch", files_per_load=1)
+    assert len(jobs_loaded) == 1 and (result.rows, len(result.batches)) == (5, 6)
+    rows = spark.read.parquet(table_location(tables, CSV)).orderBy("batch_id").collect()
+    assert [os.path.basename(r["file_path"]) for r in rows] == [f"{i}.csv" for i in (4, 3, 2, 1, 0)]
+    assert len({r["extracted_at"] for r in rows}) == 5
+    assert [r["extracted_at"] for r in rows] == sorted(r["extracted_at"] for r in rows)
