@@ -298,3 +298,13 @@ def test_loads_of_single_files_are_written_together(spark, workdir, jobs_loaded)
     assert [os.path.basename(r["file_path"]) for r in rows] == [f"{i}.csv" for i in (4, 3, 2, 1, 0)]
     assert len({r["extracted_at"] for r in rows}) == 5
     assert [r["extracted_at"] for r in rows] == sorted(r["extracted_at"] for r in rows)
+
+
+def test_first_seen_state_takes_many_small_files_at_once(spark, workdir, jobs_loaded):
+    from rawzone.streaming.state_tables import run_first_seen
+    base = os.path.join(workdir, "landing/testing/statements")
+    for i in range(12):
+        write_file(base, f"{i:02}.csv", b"id\nsame\n", mtime=1_700_000_000 + i)
+    seen = run_first_seen(spark, [CSV], workdir, f"{workdir}/state").result().collect()
+    assert len(jobs_loaded) == 1
+    assert [(os.path.basename(r["first_path"]), r["copies"], r["files"]) for r in seen] == [("00.csv", 12, 12)]
