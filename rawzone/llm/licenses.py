@@ -9,6 +9,7 @@ that name the license, all within a stretch hardly longer than the notice.
 
 from __future__ import annotations
 
+from fractions import Fraction
 from functools import reduce
 from math import ceil
 
@@ -93,7 +94,7 @@ def notice_matches(texts: DataFrame, notices: dict[str, str] = NOTICES, naming:
     rows = []
     for label, words in sets.items():
         words = [w for w in order if w in words]
-        need = ceil(share * len(words))
+        need = ceil(Fraction(str(share)) * len(words))  # 0.56 of 25 words are 14, not a little more
         rows += [(w, i, label, words, need, names[label], spans[label]) for i, w in enumerate(words[:len(words) - need + 1])]
     prefixes = spark.createDataFrame(rows, "word string, place int, label string, notice array<string>, need int, "
                                            "names array<string>, span int")

@@ -42,3 +42,10 @@ def test_notices_found_equal_those_of_every_stretch(spark):
     got = {r["text_key"]: set(r["found"]) for r in notice_matches(rows).collect()}
     assert got == {key: found for key, text in texts.items() if (found := _by_brute_force(text))}
     assert 20 < len(got) < len(texts)
+
+
+def test_a_text_with_exactly_the_share_of_a_notice_is_found(spark):
+    words = [f"w{chr(97 + i)}" for i in range(25)]
+    texts = spark.createDataFrame([(1, " ".join(words[:14])), (2, " ".join(words[:13]))], "text_key long, text string")
+    got = notice_matches(texts, {"made-up": " ".join(words)}, {}, share=0.56).collect()
+    assert [(r["text_key"], r["found"], r["score"]) for r in got] == [(1, ["made-up"], 0.56)]
