@@ -207,3 +207,14 @@ def test_largest_payloads_count_a_row_in_archive_and_landing_once(spark):
                                  "feed string, origin string, file_path string, source_row_hash string, raw_row_variant string")
     got = [(r["rank"], r["origin"], r["file_path"], r["bytes"]) for r in payload_size_outliers(rows, top=3).collect()]
     assert got == [(1, "archive", "/a", 3), (2, "landing", "/b", 3), (3, "landing", "/a", 2)]
+
+
+def test_sampling_sorts_places_and_not_payloads(spark, capsys):
+    rows = spark.range(50).selectExpr(
+        "'f' feed", "id ingestion_id", "'x' file_path", "now() extracted_at", "'h' source_row_hash",
+        "repeat('p', 9) raw_row_variant", "concat('/', id % 2) path", "0L split_start", "id row_seq")
+    sample = sample_rows_per_file(rows, k=5)
+    sample.explain("formatted")
+    sorts = [node for node in capsys.readouterr().out.split("\n\n") if ") Sort\n" in node]
+    assert sorts and not any("raw_row_variant" in node for node in sorts)
+    assert sample.count() == 10
