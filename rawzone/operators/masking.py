@@ -35,9 +35,10 @@ def mask_payload(payload: Column, secret: str) -> Column:
         shown = pair["value"].isNull() | pair["value"].rlike(PLAIN)
         return F.concat(pair["key"], pair["colon"], F.when(shown, pair["stored"]).otherwise(hidden))
 
-    comma = F.when(F.get(pairs, 0)["colon"] == ": ", ", ").otherwise(",")
-    after_first = F.transform(pairs, lambda pair, i: F.concat(F.when(i > 0, comma).otherwise(""), masked(pair)))
-    return F.concat(F.lit("{"), F.concat_ws("", after_first), F.lit("}"))
+    # Taken from the payload, not from ``pairs``: a function of array elements would extract them all again for each.
+    comma = F.when(F.regexp_extract(payload, _PAIR, 2) == ": ", ", ").otherwise(",")
+    members = F.call_function("array_join", F.transform(pairs, masked), comma)
+    return F.concat(F.lit("{"), F.coalesce(members, F.lit("")), F.lit("}"))
 
 
 def mask_rows(rows: DataFrame, secret: str) -> DataFrame:

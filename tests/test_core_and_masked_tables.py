@@ -2,9 +2,12 @@ import datetime as dt
 import glob
 import hashlib
 import json
+import time
+
+from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import source_row_hash
-from rawzone.operators.masking import write_masked_tables
+from rawzone.operators.masking import mask_payload, write_masked_tables
 from rawzone.streaming.core_tables import CoreTables
 
 # All names, ids and amounts here are made up for the tests.
@@ -38,6 +41,14 @@ def test_only_plain_values_stay_readable(spark, workdir):
     assert {f.rsplit("/", 1)[1] for f in glob.glob(f"{workdir}/masked/feed=*")} == {"feed=claims", "feed=new"}
 
 
+def test_masking_a_row_of_many_fields_takes_time_by_its_width(spark):
+    payload = json.dumps({f"k{i}": f"v{i}" for i in range(2000)})
+    one = spark.createDataFrame([(payload,), (None,)], "p string").select(mask_payload(F.col("p"), SECRET).alias("p"))
+    began = time.monotonic()
+    assert [r["p"] for r in one.collect()] == [json.dumps({f"k{i}": _hidden(f"v{i}") for i in range(2000)}), "{}"]
+    assert time.monotonic() - began < 5
+
+
 ENTRIES = [
     ("claims", {"claim_id": "C1", "paid_amount": "5"}, 2, 0), ("claims", {"claim_id": "C1", "paid_amount": "n/a"}, 2, 1),
     ("claims", {"claim_id": "C1", "paid_amount": "9"}, 1, 7), ("claims", {"paid_amount": "1"}, 3, 0), ("claims", "{}", 3, 1),
