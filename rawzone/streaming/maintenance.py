@@ -64,7 +64,7 @@ def reload_rewritten_files(spark: SparkSession, spec: FeedSpec, landing_root: st
     stale = changed.select(strip_scheme_col(F.col("path")).alias("_file"))
 
     def replace(rows: DataFrame) -> DataFrame:
-        kept = rows.withColumn("_file", _file_key(spec)).join(stale, "_file", "left_anti")
+        kept = rows.withColumn("_file", _file_key(spec)).join(F.broadcast(stale), "_file", "left_anti")
         return kept.select(*ENVELOPE_COLUMNS).unionByName(stamp(new, at=at).select(*ENVELOPE_COLUMNS))
 
     rewrite_table(spark, spec, table_root, replace)
