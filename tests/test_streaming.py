@@ -10,7 +10,7 @@ from rawzone.plans.domains import run_feeds
 from rawzone.plans.feeds import FeedSpec
 from rawzone.sources.text_files import scan_csv_declared
 from rawzone.streaming.feed_tables import read_bronze, table_location
-from rawzone.streaming.ingest import ingest_feed, run_with_restart
+from rawzone.streaming.ingest import file_stream, ingest_feed, run_with_restart
 from rawzone.streaming.maintenance import current_rows, merge_snapshot, reload_rewritten_files, seed_table
 from rawzone.streaming.state_tables import ClaimsCurrent, FirstSeenHashes
 from rawzone.streaming.stored import read_if_written
@@ -308,3 +308,17 @@ def test_first_seen_state_takes_many_small_files_at_once(spark, workdir, jobs_lo
     seen = run_first_seen(spark, [CSV], workdir, f"{workdir}/state").result().collect()
     assert len(jobs_loaded) == 1
     assert [(os.path.basename(r["first_path"]), r["copies"], r["files"]) for r in seen] == [("00.csv", 12, 12)]
+
+
+def test_a_stream_lists_files_with_brackets_in_few_tasks(spark, workdir):
+    for i in range(60):
+        write_file(f"{workdir}/in", f"claims_{i}{'[1]' if i % 3 == 0 else ''}.jsonl", b'{"claim_id": "C1"}')
+    counts = []
+    query = (file_stream(spark, f"{workdir}/in", False, 1000).writeStream
+             .foreachBatch(lambda batch, _: counts.append(batch.count()))
+             .option("checkpointLocation", f"{workdir}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
+    assert counts == [60]
+    assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
