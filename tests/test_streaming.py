@@ -322,3 +322,15 @@ def test_a_stream_lists_files_with_brackets_in_few_tasks(spark, workdir):
     stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(str(query.runId)) for s in tracker.getJobInfo(j).stageIds]
     assert counts == [60]
     assert max(s.numTasks for s in stages if s) <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_rows_of_a_workbook_need_not_meet_in_one_task(spark, workdir):
+    write_file(workdir, "/landing/books/inbox/a.xlsx", make_xlsx({"S": [["a"], ["1"], ["2"]]}))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the folder were too large to send
+    try:
+        rows = feed_rows(spark, BOOKS, workdir)
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
