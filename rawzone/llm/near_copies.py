@@ -11,8 +11,8 @@
    another component, a different one in each run.  Large families of copies fall
    together here with a number of pairs that grows in line with their size.
 4. Of the same runs, all pairs of groups still in different components that can
-   be similar by size are verified too.  So no link between components is missed.
-   Runs that hold the same groups count once.
+   be similar by size and by a bitmap of their sets are verified too.  So no link
+   between components is missed.  Runs that hold the same groups count once.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from rawzone.llm.tables import connected_components, join_few, map_batches, read
 #: Common shingles that get a place at the end of the order. It bounds what is
 #: broadcast; whichever shingles are among them, the result is the same.
 COMMON_SHINGLES = 1 << 17
+#: 64-bit words of the smallest bitmap of a set. With fewer, sets that are half alike often look similar.
+BITMAP_WORDS = 16
 
 
 def _set_key(values: np.ndarray) -> np.uint64:
@@ -36,12 +38,12 @@ def _set_key(values: np.ndarray) -> np.uint64:
 
 
 def _parities(values: np.ndarray) -> np.ndarray:
-    """Bitmap of a power of two, at least as many bits as values: whether an odd number of them falls on each.
+    """Bitmap whose size is a power of two, with a bit or more for each value: whether an odd number of them falls on it.
 
     Each value that only one of two sets holds changes one bit, so the number of
     differing bits never exceeds the number of such values.
     """
-    bits = 1 << max(6, (len(values) - 1).bit_length())
+    bits = max(64 * BITMAP_WORDS, 1 << (len(values) - 1).bit_length() if len(values) else 0)
     counts = np.bincount((values & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits(counts & 1).view(np.int64)
 
@@ -207,6 +209,25 @@ def _different_runs(members: DataFrame) -> DataFrame:
                         "shingle", "left_semi")
 
 
+def _pairs_left(members: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``x``, ``y`` of groups in one run but different components that can be similar.
+
+    Many texts can share a passage and yet be too different.  Each entry has a bitmap of
+    its whole set, folded to ``BITMAP_WORDS``, so the join itself leaves out most such pairs.
+    """
+    folded = F.transform(F.sequence(F.lit(0), F.lit(BITMAP_WORDS - 1)), lambda i: F.aggregate(
+        F.filter("parities", lambda p, k: k % BITMAP_WORDS == i), F.lit(0).cast("long"), lambda s, p: s.bitwiseXOR(p)))
+    words = [f"w{i}" for i in range(BITMAP_WORDS)]  # columns of their own: arrays take the join ten times as long
+    of = bitmaps.select("set_key", folded.alias("bits"))
+    members = save(members.join(of, F.col("x.grp") == F.col("set_key")).select(
+        "shingle", "x", "component", *[F.col("bits")[i].alias(w) for i, w in enumerate(words)]), "members")
+    others = members.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"),
+                            *[F.col(w).alias(f"of_y_{w}") for w in words])
+    differ = " + ".join(f"bit_count({w} ^ of_y_{w})" for w in words)
+    return (members.join(others, "shingle").where("component <> other and x.grp < y.grp").where(_can_be_similar(percent))
+            .where(f"{100 + percent} * ({differ}) <= {100 - percent} * (x.n + y.n)").select("x", "y"))
+
+
 def near_copy_components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     """``doc_id, n_shingles, component_id, row_key`` for every row of ``docs`` (columns ``doc_id``, ``text``).
 
@@ -248,15 +269,13 @@ def _components(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
     for every_pair in (False, True):
         members = _mixed_runs(runs, found)
         if every_pair:
-            members = save(_different_runs(members), "members")
-            others = members.select("shingle", F.col("x").alias("y"), F.col("component").alias("other"))
-            rest = members.join(others, "shingle").where("component <> other and x.grp < y.grp")
+            rest = _pairs_left(_different_runs(members), bitmaps, percent)
         else:
             by_chance = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "x.grp"))
             rest = members.select("x", "component", F.lag("x").over(by_chance).alias("y"),
-                                  F.lag("component").over(by_chance).alias("other")).where("component <> other")
-        rest = save(rest.where(_can_be_similar(percent))
-                    .select(F.least("x.grp", "y.grp").alias("a"), F.greatest("x.grp", "y.grp").alias("b")).distinct()
+                                  F.lag("component").over(by_chance).alias("other"))
+            rest = rest.where("component <> other").where(_can_be_similar(percent))
+        rest = save(rest.select(F.least("x.grp", "y.grp").alias("a"), F.greatest("x.grp", "y.grp").alias("b")).distinct()
                     .join(pairs, ["a", "b"], "left_anti"), "pairs")
         more = _similar(rest, docs, bitmaps, size, percent)
         if not more.isEmpty():

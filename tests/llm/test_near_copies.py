@@ -3,6 +3,9 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from rawzone.llm import near_copies
 from rawzone.llm.near_copies import near_copy_components
 
 SCHEMA = "doc_id long, text string, extra int"
@@ -79,3 +82,18 @@ def test_small_vocabulary_repeats_shingles(spark):
 
 def test_empty_table(spark):
     assert near_copy_components(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_that_share_half_their_words_are_no_candidates(spark):
+    rng = random.Random(8)
+    word = lambda: f"w{rng.randrange(10**9)}"
+    shared = [word() for _ in range(80)]
+    rows = [(i, " ".join(shared + [word() for _ in range(80)])) for i in range(60)]
+    rows.append((60, rows[0][1] + " more"))
+    sets = near_copies.shingle_profiles(spark.createDataFrame(rows, "doc_id long, text string")).persist()
+    run = sets.select(F.lit(1).alias("shingle"), F.struct(
+        F.col("set_key").alias("grp"), F.col("n_shingles").cast("int").alias("n"), F.lit(0).alias("place")).alias("x"),
+        F.col("set_key").alias("component"))
+    pairs = near_copies._pairs_left(run, sets.select("set_key", "parities"), 75).collect()
+    of = {r.set_key: r.doc_id for r in sets.collect()}
+    assert [{of[p.x.grp], of[p.y.grp]} for p in pairs] == [{0, 60}]
