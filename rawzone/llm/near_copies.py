@@ -57,7 +57,7 @@ def _profiles(size: int):
         for batch in batches:
             for texts in W.text_slices(batch.column(2)):
                 counts, keys, bitmaps, sets, known = [], [], [], [], set()
-                for row in W.row_shingles(W.words_of(texts), size):
+                for row in W.text_shingles(texts, size):
                     values = np.unique(row)
                     key = _set_key(values)
                     counts.append(len(values))
@@ -102,7 +102,7 @@ def _prefixes(size: int, percent: int, common):
         for batch in batches:
             for texts in W.text_slices(batch.column(0)):
                 out, keys, sizes = [], [], []
-                for row in W.row_shingles(W.words_of(texts), size):
+                for row in W.text_shingles(texts, size):
                     values = np.unique(row)
                     n = len(values)
                     key = _set_key(values)
@@ -133,7 +133,7 @@ def _sets(size: int):
 
         for batch in batches:
             for texts in W.text_slices(batch.column(0)):
-                sets = [np.unique(row) for row in W.row_shingles(W.words_of(texts), size)]
+                sets = [np.unique(row) for row in W.text_shingles(texts, size)]
                 offsets = np.concatenate([[0], np.cumsum([len(x) for x in sets])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(W.as_long(np.array([_set_key(x) for x in sets], np.uint64))),

@@ -2,7 +2,9 @@
 
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from rawzone.llm import near_copies
@@ -97,3 +99,17 @@ def test_texts_that_share_half_their_words_are_no_candidates(spark):
     pairs = near_copies._pairs_left(run, sets.select("set_key", "parities"), 75).collect()
     of = {r.set_key: r.doc_id for r in sets.collect()}
     assert [{of[p.x.grp], of[p.y.grp]} for p in pairs] == [{0, 60}]
+
+
+def test_hashing_a_slice_takes_bounded_memory():
+    rng = random.Random(9)
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(1000))
+    rows = pa.record_batch({"doc_id": range(500), "row_key": range(500), "text": [f"{i} {text}" for i in range(500)]})
+    run = near_copies._profiles(5)
+    list(run([rows]))  # tables of powers are kept from here on
+    tracemalloc.start()
+    found = list(run([rows]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(x.num_rows for x in found) == 500
+    assert peak < 40 << 20
