commission_amount_check: a filter on typed columns parses each payload once

Symptom: Checking commission lines cost more CPU for filtering than for loading them, and that cost grew fastest with the table.
Evidence: The filter moves below the parse, and every field lookup in it held a lambda, so Spark could not share the parse. The stage took 39 CPU seconds for 580,823 rows.
Fix: A field is looked up by its key's position instead of by a filter with a lambda, so all conditions on a row share one parse. All typed views use this lookup.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1108 -> 887 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 5657 -> 3299 s, shuffle 3.03 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 12.78 -> 12.78 GB, longest task 36 -> 7 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1198 -> 778 s, shuffle 0.51 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 2.13 -> 2.13 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -63,7 +63,8 @@ def payload_entries(payload: Column) -> Column:
 def field_ci(entries: Column, name: str) -> Column:
     """Value of the first key equal to ``name`` ignoring case, else null.
 
-    ``entries`` come from :func:`payload_entries` (keys already lower-cased).
+    ``entries`` come from :func:`payload_entries` (keys already lower-cased).  Where a filter on
+    several fields moves below the parse, Spark parses a row once for all of them; inside a
+    function with a lambda, such as ``filter``, it would parse the row again for each use.
     """
-    hit = F.filter(entries, lambda e: e["key"] == F.lit(name.lower()))
-    return F.get(hit, 0)["value"]
+    return F.get(entries, F.array_position(entries["key"], name.lower()) - 1)["value"]

@@ -42,6 +42,19 @@ def test_keys_match_ignoring_case_and_commission_check(spark):
     assert rollup == {42: (1, 0), 7: (2, 0)}
 
 
+def test_first_of_repeated_keys_counts_and_odd_payloads_give_nulls(spark):
+    # Payloads made up for the test; the broken one is meant to be.
+    rows = _rows(spark, ['{"Policy_ID":"first","policy_id":"second"}', '{"policy_id":null,"POLICY_ID":"x"}', "{}", '{"policy_id', "", None])
+    assert [r["policy_id"] for r in typed_views.commission_view(rows).orderBy("ingestion_id").collect()] == ["first"] + [None] * 5
+
+
+def test_filters_on_typed_columns_share_one_parse(spark):
+    typed = typed_views.commission_view(_rows(spark, ["{}"]))
+    plan = business.commission_amount_check(typed)._jdf.queryExecution().optimizedPlan().toString()
+    # Spark evaluates an expression once for all its uses, but not inside functions with a lambda.
+    assert "array_position(" in plan and " filter(" not in plan and "(filter(" not in plan
+
+
 def test_status_runs(spark):
     def pol(month, status, origin=1):
         return ("P1", month, status, origin, dt.datetime(2024, 1, 1), "h" + str(month))
