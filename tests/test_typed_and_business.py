@@ -153,6 +153,19 @@ def test_latest_policy_version_ordering(spark):
     assert chosen.where("carrier_policy_id = 'P1'").count() == 1
 
 
+def test_latest_policies_parse_each_payload_once(spark):
+    # Made-up policies, some without an id.
+    landed = _rows(spark, ['{"CarrierPolicyID":"P1","ExtractMonth":"2024-01"}', '{"CarrierPolicyID":"P1","ExtractMonth":"2024-02"}',
+                           '{"CarrierPolicyID":"","ExtractMonth":"2024-01"}', '{"ExtractMonth":"2024-03"}', '{"CarrierPolicyID":null}', None])
+    archive = landed.withColumn("extracted_at", F.col("modification_time")).withColumn(
+        "file_path", F.lit("/landing/core_carriers/policy_extracts/a.csv"))
+    latest = business.latest_policy_version(business.policy_rows(landed, archive))
+    assert sorted((r["carrier_policy_id"], r["extract_month"]) for r in latest.collect()) == [("", "2024-01"), ("P1", "2024-02")]
+    plan = latest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2  # one for landed rows, one for archived ones
+    assert "WindowGroupLimit" in plan  # only the best row of a policy leaves a task
+
+
 def test_period_rollforward_and_endorsement_running_totals(spark):
     period = spark.createDataFrame([
         ("mtd ", "0042", Decimal("10.00"), dt.date(2024, 1, 31)), ("YTD", "42", Decimal("30.00"), dt.date(2024, 1, 31)),
