@@ -68,16 +68,20 @@ def typed_records(rows: DataFrame, table: CoreTable, landed: bool) -> DataFrame:
                        F.lit(landed).alias("landed"), F.col("_time").alias("time"), F.col("_order").alias("place"),
                        _smallest_first(F.col("source_row_hash")).alias("content"))
     record_id = F.col(table.record_id) if table.record_id else F.lit(None).cast("string")
-    records = typed.select(record_id.alias("record_id"), "source_row_hash", *names,
-                           unreadable.alias("unreadable"), version.alias("version"))
-    return records.where("record_id is not null") if table.record_id else records
+    return typed.select(record_id.alias("record_id"), "source_row_hash", *names,
+                        unreadable.alias("unreadable"), version.alias("version"))
 
 
 def current_records(records: DataFrame, table: CoreTable) -> DataFrame:
-    """The row with the greatest ``version`` of each record."""
+    """The row with the greatest ``version`` of each record; rows that lack their table's id are none.
+
+    Rows without an id are counted out after the grouping: a filter on the id itself would move
+    below the parse of the payload, and parse every row once more.
+    """
     key = "record_id" if table.record_id else "source_row_hash"
-    best = records.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*records.columns), "version").alias("of"))
-    return best.select("of.*")
+    best = records.groupBy(F.col(key).alias("_key")).agg(F.max_by(F.struct(*records.columns), "version").alias("of"),
+                                                         F.count("record_id").alias("_ids"))
+    return (best.where("_ids > 0") if table.record_id else best).select("of.*")
 
 
 class CoreTables:
@@ -98,14 +102,17 @@ class CoreTables:
                 records = records.union(typed_records(archive_rows(archive, feed), table, landed=False))
             current_records(records, table).write.mode("overwrite").parquet(f"{self.location}/{feed}/load={load}")
 
-    def table(self, feed: str) -> DataFrame:
-        """The current records of one feed."""
-        written = read_if_written(self.spark, f"{self.location}/{feed}")
-        return current_records(written.drop("load"), CORE_TABLES[feed])
+    def table(self, feed: str, *columns: str) -> DataFrame:
+        """The current records of one feed; of ``columns`` only, if given, which then are all that is read and shuffled."""
+        written = read_if_written(self.spark, f"{self.location}/{feed}").drop("load")
+        if columns:
+            written = written.select(*dict.fromkeys(["record_id", "source_row_hash", *columns, "version"]))
+        current = current_records(written, CORE_TABLES[feed])
+        return current.select(*columns) if columns else current
 
     def records(self) -> DataFrame:
         """``feed, record_id, source_row_hash, unreadable`` of every current record."""
-        parts = [self.table(feed).select(F.lit(feed).alias("feed"), "record_id", "source_row_hash", "unreadable")
+        parts = [self.table(feed, "record_id", "source_row_hash", "unreadable").select(F.lit(feed).alias("feed"), "*")
                  for feed in CORE_TABLES]
         out = parts[0]
         for part in parts[1:]:

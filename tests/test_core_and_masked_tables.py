@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rawzone.functions.envelope import source_row_hash
 from rawzone.operators.masking import mask_payload, write_masked_tables
-from rawzone.streaming.core_tables import CoreTables
+from rawzone.streaming.core_tables import CORE_TABLES, CoreTables, current_records, typed_records
 
 # All names, ids and amounts here are made up for the tests.
 ROWS = ("feed string, raw_row_variant string, modification_time timestamp, path string, split_start long, row_seq long, "
@@ -86,3 +86,14 @@ def test_core_tables_hold_each_record_once_however_it_was_loaded(spark, workdir)
     assert _records(in_two) == expected
     claim = in_two.table("claims").where("record_id = 'C1'").first()
     assert claim["claim_id"] == "C1" and claim["paid_amount"] is None
+
+
+def test_core_tables_parse_a_payload_once_and_read_only_wanted_columns(spark, workdir):
+    landed = _rows(spark, ENTRIES)
+    policies = current_records(typed_records(landed, CORE_TABLES["policy_extracts"], landed=True), CORE_TABLES["policy_extracts"])
+    assert policies._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
+    tables = CoreTables(spark, f"{workdir}/core")
+    tables.refresh(1, landed)
+    read = tables.records()._jdf.queryExecution().executedPlan().toString()
+    assert "unreadable" in read and "paid_amount" not in read
+    assert tables.table("claims").where("record_id is null").count() == 0
